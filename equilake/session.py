@@ -66,3 +66,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from it.
+
+    Used after Python-worker stages (HTML parsing) whose output feeds several
+    branches of a plan: the parse runs once, later stages read the written
+    files, and a lost executor's share is re-read rather than re-parsed.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)

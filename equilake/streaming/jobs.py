@@ -133,63 +133,89 @@ def _bar_columns(df: DataFrame) -> DataFrame:
 
 
 def tick_bars_stream_job(spark: SparkSession, source: str, bars_table: str, open_table: str,
-                         late_table: str, checkpoint: str, allowed_lateness_seconds: int = 86400,
+                         late_table: str, seen_table: str, checkpoint: str,
+                         allowed_lateness_seconds: int = 86400,
                          max_files_per_trigger: int | None = None) -> None:
     """Daily bars from the trade stream, leaving out trades that arrive later
-    than allowed (a property of ts and received_at alone).
-
-    Redelivered prints are dropped with Spark's de-duplication state, kept for
-    as long as a copy could still be kept by the lateness rule. Open bars are
-    partial aggregates (first/last trade by (ts, trade_id), high, low, volume,
-    count) folded per batch; a bar is appended to ``bars_table`` once the
-    stream's arrival time has passed the end of its day plus the allowed
-    lateness, when no kept trade can change it. Late trades are counted in a
-    side table per batch.
+    than allowed (a property of ts and received_at alone, never of arrival
+    order).
+
+    Per micro-batch:
+
+    * late prints go to ``late_table`` (symbol, trade_date, trade_id, ts,
+      received_at), so they can be counted per symbol and day;
+    * kept prints are de-duplicated against ``seen_table`` (trade ids stamped
+      with the batch that first kept them, partitioned by bar date so only the
+      touched days are read); a replayed batch ignores its own stamps, so it
+      neither loses nor double-counts trades;
+    * open bars are partial aggregates (first/last trade by (ts, trade_id),
+      high, low, volume, count) folded into the previous version;
+    * a bar is appended to ``bars_table`` once the stream's arrival time has
+      passed the end of its day plus the allowed lateness, when no kept trade
+      can change it. Should a kept print still arrive for it, the print opens a
+      partial bar again and the next append is an amendment; readers combine
+      rows per (symbol, bar_date) (see :func:`read_bars`).
     """
     lateness_us = allowed_lateness_seconds * 1_000_000
     stream = read_stream(spark, source, TICKS, max_files_per_trigger)
-    valid = stream.where(to.trade_problem().isNull())
-    deduped = (valid.withWatermark("received_at", f"{allowed_lateness_seconds} seconds")
-               .dropDuplicatesWithinWatermark(["trade_id"]))
     state = VersionedTable(open_table)
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        from equilake.functions.numbers import scalar_join
+        valid = (df.where(to.trade_problem().isNull()).dropDuplicates(["trade_id"])
+                 .withColumn("bar_date", utc_date(F.col("ts"))))
         delay = F.unix_micros("received_at") - F.unix_micros("ts")
-        late = df.where(delay > lateness_us)
-        (late.groupBy("symbol", utc_date(F.col("ts")).alias("trade_date"))
-         .agg(F.count(F.lit(1)).alias("late_trades"))
+        (valid.where(delay > lateness_us)
+         .select("symbol", F.col("bar_date").alias("trade_date"), "trade_id", "ts", "received_at")
          .write.mode("overwrite").parquet(f"{late_table}/batch_id={batch_id}"))
-        kept = df.where(delay <= lateness_us)
-        horizon = df.agg(F.max("received_at").alias("__h"))
+        kept = valid.where(delay <= lateness_us)
+        if _table_exists(spark, seen_table):
+            seen = (spark.read.parquet(seen_table)
+                    .join(kept.select("bar_date").distinct(), "bar_date", "left_semi")
+                    .where(F.col("batch_id") < batch_id).select("trade_id", "bar_date"))
+            kept = kept.join(seen, ["trade_id", "bar_date"], "left_anti")
+        kept = kept.persist()
+        horizon = valid.agg(F.max("received_at").alias("__h"))
         prev = state.latest(spark, before=batch_id)
         partial = _partial_bars(kept)
         if prev is not None:
             partial = prev.select(*_PARTIAL_BAR).unionByName(partial)
-            horizon = horizon.unionByName(prev.select(F.col("__h")).limit(1)).agg(F.max("__h").alias("__h"))
-        merged = _combine_bars(partial)
-        from equilake.functions.numbers import scalar_join
-        merged = scalar_join(merged, horizon)
+            horizon = horizon.unionByName(prev.select("__h")).agg(F.max("__h").alias("__h"))
+        merged = scalar_join(_combine_bars(partial), horizon)
         end_plus = F.unix_micros(F.to_timestamp(F.date_add("bar_date", 1))) + lateness_us
-        closed = merged.where(F.unix_micros("__h") > end_plus)
-        _bar_columns(closed).write.mode("overwrite").parquet(f"{bars_table}/batch_id={batch_id}")
-        state.write(merged.where(F.unix_micros("__h") <= end_plus), batch_id)
+        closed = F.unix_micros("__h") > end_plus
+        merged.where(closed).select(*_PARTIAL_BAR).write.mode("overwrite").parquet(
+            f"{bars_table}/batch_id={batch_id}")
+        state.write(merged.where(~closed), batch_id)
+        (kept.select("trade_id", "bar_date", F.lit(batch_id).alias("batch_id"))
+         .write.mode("append").partitionBy("bar_date").parquet(seen_table))
+        kept.unpersist()
 
-    run_to_completion(deduped, checkpoint, batch)
+    run_to_completion(stream, checkpoint, batch)
 
 
-def tick_bars_stream(spark: SparkSession, base_dir: str, allowed_lateness_seconds: int = 86400) -> DataFrame:
-    """Daily bars after streaming every landed print: appended (closed) bars
-    plus the bars still open at the end of the landed data."""
-    root = new_work_path(spark, "tick_bars_stream")
-    tick_bars_stream_job(spark, table_path(base_dir, "ticks"), f"{root}/bars", f"{root}/open",
-                         f"{root}/late", f"{root}/checkpoint", allowed_lateness_seconds)
-    closed = spark.read.parquet(f"{root}/bars").drop("batch_id") if _table_exists(spark, f"{root}/bars") else None
-    still_open = VersionedTable(f"{root}/open").latest(spark)
-    parts = [p for p in (closed, None if still_open is None else _bar_columns(still_open)) if p is not None]
+def read_bars(spark: SparkSession, bars_table: str, open_table: str) -> DataFrame:
+    """Final daily bars: appended bars (with any amendments) and still-open
+    bars, combined per (symbol, bar_date)."""
+    parts = []
+    if _table_exists(spark, bars_table):
+        parts.append(spark.read.parquet(bars_table).select(*_PARTIAL_BAR))
+    still_open = VersionedTable(open_table).latest(spark)
+    if still_open is not None:
+        parts.append(still_open.select(*_PARTIAL_BAR))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("symbol", "bar_date", "open", "high", "low", "close", "volume", "trades")
+    return _bar_columns(_combine_bars(out))
+
+
+def tick_bars_stream(spark: SparkSession, base_dir: str, allowed_lateness_seconds: int = 86400) -> DataFrame:
+    """Daily bars after streaming every landed print."""
+    root = new_work_path(spark, "tick_bars_stream")
+    tick_bars_stream_job(spark, table_path(base_dir, "ticks"), f"{root}/bars", f"{root}/open",
+                         f"{root}/late", f"{root}/seen", f"{root}/checkpoint", allowed_lateness_seconds)
+    return read_bars(spark, f"{root}/bars", f"{root}/open").select(
+        "symbol", "bar_date", "open", "high", "low", "close", "volume", "trades")
 
 
 # ---------------------------------------------------------------- summary metrics

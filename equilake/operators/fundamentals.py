@@ -121,7 +121,7 @@ def screen_filter(fund: DataFrame, presets: dict[str, Column] | None = None,
     presets = presets or screen_presets()
     passed = F.filter(F.array(*[F.when(F.coalesce(p, F.lit(False)), F.lit(name))
                                 for name, p in presets.items()]), lambda x: x.isNotNull())
-    return (fund.select(F.explode(passed).alias("preset"), *KEY, *keep))
+    return fund.select(F.explode(passed).alias("preset"), "snapshot_date", "ticker", *keep)
 
 
 def exclude_sectors(df: DataFrame, sectors: Sequence[str] = tuple(EXCLUDED_SECTORS)) -> DataFrame:

@@ -236,7 +236,8 @@ def rank_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_rank_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated percentile of each ticker's ROA within its snapshot."""
     df = load_fundamentals(spark, base_dir).select("ticker", "snapshot_date", "roa")
-    return sketches.approx_percentile_rank(df, "roa", SNAP, "pct_roa")
+    return sketches.approx_percentile_rank(df, "roa", SNAP, "pct_roa").select(
+        "ticker", "snapshot_date", "roa", "pct_roa")
 
 
 def approx_sector_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equilake.functions.numbers import is_finite, scalar_join
+from equilake.functions.ranking import RankSpec, rank_table
 
 
 def approx_percentile_rank(df: DataFrame, value: str, by: Sequence[str], out: str,
@@ -37,16 +38,25 @@ def approx_percentile_rank(df: DataFrame, value: str, by: Sequence[str], out: st
             .drop("__sketch"))
 
 
-def approx_quartiles(df: DataFrame, value: str, by: Sequence[str],
-                     accuracy: int = 10000) -> DataFrame:
-    """Per group: exact count ``n`` of finite values and their approximate
-    25th, 50th and 75th percentiles (each an actual value of the group)."""
-    v = F.col(value)
-    q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
-    return (df.where(is_finite(v)).groupBy(*by)
-            .agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
-            .select(*by, "n", F.col("__q")[0].alias("q25"), F.col("__q")[1].alias("q50"),
-                    F.col("__q")[2].alias("q75")))
+def quartiles(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Per group: count ``n`` of finite values and the values at nearest ranks
+    round(n/4), round(n/2), round(3n/4) (at least 1) as q25, q50, q75.
+
+    The order statistics come from the distributed rank table (pre-counted
+    distinct values in quantile buckets), so they are exact without a
+    single-task window, and every quartile is an actual value of its group.
+    """
+    by = list(by)
+    finite = df.where(is_finite(F.col(value)))
+    table = rank_table(finite, [([RankSpec(value, "__r", True)], by)])
+    picks = []
+    for x in (25, 50, 75):
+        r = F.greatest(F.lit(1.0), F.round(F.col("n") * (x / 100.0)))
+        hit = (F.col("c_le") - F.col("cnt") < r) & (r <= F.col("c_le"))
+        picks.append(F.max(F.when(hit, F.col("value"))).alias(f"q{x}"))
+    return (table.groupBy(*[f"g_{b}" for b in by])
+            .agg(F.max("n").alias("n"), *picks)
+            .select(*[F.col(f"g_{b}").alias(b) for b in by], "n", "q25", "q50", "q75"))
 
 
 def approx_distinct(df: DataFrame, value: str, by: Sequence[str], out: str,

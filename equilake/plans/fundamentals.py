@@ -241,6 +241,7 @@ def approx_rank_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_sector_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate earnings-yield quartiles per snapshot and sector key."""
-    return sketches.approx_quartiles(magic_formula(spark, base_dir), "earnings_yield",
+    """Earnings-yield quartiles per snapshot and sector key (nearest-rank
+    order statistics of the finite yields)."""
+    return sketches.quartiles(magic_formula(spark, base_dir), "earnings_yield",
                                      ["snapshot_date", "sector_key"])

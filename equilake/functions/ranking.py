@@ -28,6 +28,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from equilake.session import materialize
+
 
 @dataclass(frozen=True)
 class RankSpec:
@@ -141,7 +143,9 @@ def average_ranks(df: DataFrame, scopes: Sequence[Scope], method: str = "distrib
         return _window_ranks(df, scopes)
     if method != "distributed":
         raise ValueError(f"unknown rank method {method!r}")
-    table = rank_table(df, scopes, buckets=buckets)
+    # The table (one row per distinct value) feeds one join per rank column;
+    # writing it once keeps each join from re-deriving it from the input.
+    table = materialize(rank_table(df, scopes, buckets=buckets))
     out = df
     metric = 0
     for specs, by in scopes:

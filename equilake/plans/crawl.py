@@ -12,6 +12,7 @@ from equilake.operators import screener as sc
 from equilake.operators import summary as su
 from equilake.operators.company import norm_ticker
 from equilake.operators.fundamentals import EXCLUDED_SECTORS
+from equilake.session import materialize
 from equilake.sources.tables import read_table
 
 
@@ -213,9 +214,10 @@ def ranked_screener(spark: SparkSession, base_dir: str) -> DataFrame:
     financial and utility sectors excluded."""
     wide = sc.wide_columns(_merged(spark, base_dir), {
         "sector": "sector", "industry": "industry", "roa": "__roa", "p/fcf": "__p_fcf"})
-    wide = (wide.where(F.col("sector").isNull() | ~F.col("sector").isin(EXCLUDED_SECTORS))
-            .withColumn("roa", sc.clean_number(F.col("__roa"))[1])
-            .withColumn("p_fcf", sc.clean_number(F.col("__p_fcf"))[1]))
+    wide = materialize(
+        wide.where(F.col("sector").isNull() | ~F.col("sector").isin(EXCLUDED_SECTORS))
+        .withColumn("roa", sc.clean_number(F.col("__roa"))[1])
+        .withColumn("p_fcf", sc.clean_number(F.col("__p_fcf"))[1]))
     ranked = average_ranks(wide, [
         ([RankSpec("roa", "rank_roa", False), RankSpec("p_fcf", "rank_p_fcf", True)], sc.SCREEN),
         ([RankSpec("roa", "industry_rank_roa", False), RankSpec("p_fcf", "industry_rank_p_fcf", True)],

@@ -58,7 +58,7 @@ def ticks_stream_ingest_job(spark: SparkSession, source: str, table: str, quaran
             seen = (spark.read.schema(_trade_table_schema()).parquet(table)
                     .join(dates, "trade_date", "left_semi").select("trade_id", "trade_date"))
             valid = valid.join(seen, ["trade_id", "trade_date"], "left_anti")
-        valid.write.mode("append").partitionBy("trade_date").parquet(table)
+        valid.repartition("trade_date").write.mode("append").partitionBy("trade_date").parquet(table)
 
     run_to_completion(stream, checkpoint, batch)
 
@@ -144,9 +144,9 @@ def tick_bars_stream_job(spark: SparkSession, source: str, bars_table: str, open
 
     * late prints go to ``late_table`` (symbol, trade_date, trade_id, ts,
       received_at), so they can be counted per symbol and day;
-    * kept prints are de-duplicated against ``seen_table`` (trade ids stamped
-      with the batch that first kept them, partitioned by bar date so only the
-      touched days are read); a replayed batch ignores its own stamps, so it
+    * kept prints are de-duplicated against ``seen_table`` (trade ids
+      stamped with the batch that first kept them, partitioned by month so only the
+      touched months are read); a replayed batch ignores its own stamps, so it
       neither loses nor double-counts trades;
     * open bars are partial aggregates (first/last trade by (ts, trade_id),
       high, low, volume, count) folded into the previous version;
@@ -169,11 +169,12 @@ def tick_bars_stream_job(spark: SparkSession, source: str, bars_table: str, open
          .select("symbol", F.col("bar_date").alias("trade_date"), "trade_id", "ts", "received_at")
          .write.mode("overwrite").parquet(f"{late_table}/batch_id={batch_id}"))
         kept = valid.where(delay <= lateness_us)
+        kept = kept.withColumn("bar_month", F.trunc("bar_date", "month"))
         if _table_exists(spark, seen_table):
             seen = (spark.read.parquet(seen_table)
-                    .join(kept.select("bar_date").distinct(), "bar_date", "left_semi")
-                    .where(F.col("batch_id") < batch_id).select("trade_id", "bar_date"))
-            kept = kept.join(seen, ["trade_id", "bar_date"], "left_anti")
+                    .join(kept.select("bar_month").distinct(), "bar_month", "left_semi")
+                    .where(F.col("batch_id") < batch_id).select("trade_id", "bar_month"))
+            kept = kept.join(seen, ["trade_id", "bar_month"], "left_anti")
         kept = kept.persist()
         horizon = valid.agg(F.max("received_at").alias("__h"))
         prev = state.latest(spark, before=batch_id)
@@ -187,8 +188,8 @@ def tick_bars_stream_job(spark: SparkSession, source: str, bars_table: str, open
         merged.where(closed).select(*_PARTIAL_BAR).write.mode("overwrite").parquet(
             f"{bars_table}/batch_id={batch_id}")
         state.write(merged.where(~closed), batch_id)
-        (kept.select("trade_id", "bar_date", F.lit(batch_id).alias("batch_id"))
-         .write.mode("append").partitionBy("bar_date").parquet(seen_table))
+        (kept.select("trade_id", "bar_month", F.lit(batch_id).alias("batch_id"))
+         .repartition("bar_month").write.mode("append").partitionBy("bar_month").parquet(seen_table))
         kept.unpersist()
 
     run_to_completion(stream, checkpoint, batch)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equilake.functions.numbers import nans_to_nulls, signed_ratio
+from equilake.functions.ordering import positions
 from equilake.functions.ranking import RankSpec, average_ranks
 from equilake.sources.tables import FUNDAMENTALS_DOUBLES
 
@@ -148,9 +149,9 @@ def composite_score(df: DataFrame, by: Sequence[str], group: str = "industry",
 
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column],
                 name: str = "position") -> DataFrame:
-    """Add a 1-based ``name`` numbering each group's rows in ``order``."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
+    """Add a 1-based ``name`` numbering each group's rows in ``order``
+    (range-partitioned, so no group is numbered in a single task)."""
+    return positions(df, by, order, name)
 
 
 def top_n(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int,
@@ -163,5 +164,7 @@ def top_n(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int,
     """
     if n < 0:
         raise ValueError("n must be >= 0")
-    out = number_rows(df, by, order, name)
-    return out if n == 0 else out.where(F.col(name) <= n)
+    if n == 0:
+        return number_rows(df, by, order, name)
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equilake.functions.ordering import positions
 from equilake.functions.ranking import RankSpec, average_ranks
 from equilake.operators import crawl as cr
 from equilake.operators import screener as sc
@@ -226,9 +227,8 @@ def ranked_screener(spark: SparkSession, base_dir: str) -> DataFrame:
     z = F.lit(0.0)
     scored = (ranked.withColumn("score", F.coalesce("rank_roa", z) + F.coalesce("rank_p_fcf", z))
               .withColumn("industry_score", F.coalesce("industry_rank_roa", z) + F.coalesce("industry_rank_p_fcf", z)))
-    from pyspark.sql import Window
-    w = Window.partitionBy(*sc.SCREEN).orderBy("industry_score", "score", "ticker")
-    return scored.withColumn("position", F.row_number().over(w)).select(
+    order = [F.col("industry_score"), F.col("score"), F.col("ticker")]
+    return positions(scored, sc.SCREEN, order).select(
         *sc.SCREEN, "ticker", "sector", "industry", "roa", "p_fcf", "rank_roa", "rank_p_fcf",
         "industry_rank_roa", "industry_rank_p_fcf", "score", "industry_score", "position")
 

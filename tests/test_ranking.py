@@ -62,3 +62,16 @@ def test_result_independent_of_partitioning(spark):
     a = average_rank(df.repartition(1), spec, ["grp"]).orderBy("id").collect()
     b = average_rank(df.repartition(13), spec, ["grp"]).orderBy("id").collect()
     assert [x.r for x in a] == [x.r for x in b]
+
+
+def test_distributed_positions_match_row_number(spark):
+    from pyspark.sql import Window
+
+    from equilake.functions.ordering import positions
+    # One crowded group and a few small ones, with ties broken by the key.
+    rows = [(i, "big" if i % 5 else f"g{i % 3}", float(i % 7)) for i in range(700)]
+    df = spark.createDataFrame(rows, "id int, grp string, v double")
+    order = [F.col("v").desc(), F.col("id")]
+    got = positions(df, ["grp"], order, num_partitions=7).select("id", "position")
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("grp").orderBy(*order)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("id", "position").collect()))

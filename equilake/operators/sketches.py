@@ -78,3 +78,20 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame
     return (scalar_join(per_key, total)
             .select(key, (F.col("__n") / F.col("__total")).alias("share"))
             .where(F.col("share") >= min_share))
+
+
+def medians(df: DataFrame, value: str, by: Sequence[str], out: str = "median") -> DataFrame:
+    """Exact median of the finite ``value`` per group (mean of the two middle
+    values for an even count), from the distributed rank table rather than an
+    in-memory percentile of each whole group."""
+    by = list(by)
+    table = rank_table(df.where(is_finite(F.col(value))), [([RankSpec(value, "__r", True)], by)])
+    lo = F.floor((F.col("n") + 1) / 2)
+    hi = F.ceil((F.col("n") + 1) / 2)
+
+    def at(r):
+        return F.max(F.when((F.col("c_le") - F.col("cnt") < r) & (r <= F.col("c_le")), F.col("value")))
+
+    return (table.groupBy(*[f"g_{b}" for b in by])
+            .agg(((at(lo) + at(hi)) / 2).alias(out))
+            .select(*[F.col(f"g_{b}").alias(b) for b in by], out))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from equilake.functions.ordering import positions
 from equilake.functions.ranking import RankSpec, average_ranks
+from equilake.functions.urls import summary_ticker
 from equilake.operators import crawl as cr
 from equilake.operators import screener as sc
 from equilake.operators import summary as su
@@ -90,8 +91,8 @@ def summary_metric_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label and raw value pairs of landed, unblocked summary pages."""
     pages = _pages(spark, base_dir)
     pairs = cr.summary_pairs(pages)
-    keys = cr.summary_pages(pages).select(
-        "page_id", "snapshot_date", F.upper(F.regexp_extract(F.col("url"), r"/stock/([^/?#]+)/summary", 1)).alias("ticker"))
+    keys = cr.summary_pages(pages).select("page_id", "snapshot_date",
+                                          summary_ticker(F.col("url")).alias("ticker"))
     return pairs.join(keys, "page_id").select("page_id", "ticker", "snapshot_date", "cell_pos", "label", "raw")
 
 

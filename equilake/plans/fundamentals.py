@@ -145,18 +145,19 @@ def sector_valuation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per snapshot and sector key: count, median yield, mean return on
     capital and the best ticker by sector rank."""
     mf = magic_formula(spark, base_dir)
-    ey = F.when(is_finite(F.col("earnings_yield")), F.col("earnings_yield"))
+    keys = ["snapshot_date", "sector_key"]
     roc = F.when(is_finite(F.col("return_on_capital")), F.col("return_on_capital"))
     # min_by skips NULL orderings, so a NULL sector rank never wins.
     best = F.min_by(F.col("ticker"),
                     F.when(F.col("total_sector_rank").isNotNull(),
                            F.struct(F.col("total_sector_rank"), F.col("ticker"))))
-    return (mf.groupBy("snapshot_date", "sector_key").agg(
+    stats = mf.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_tickers"),
-        F.percentile(ey, 0.5).alias("median_earnings_yield"),
         F.avg(roc).alias("mean_return_on_capital"),
-        best.alias("best_ticker"),
-    ))
+        best.alias("best_ticker"))
+    med = sketches.medians(mf, "earnings_yield", keys, "median_earnings_yield")
+    return stats.join(med, keys, "left").select(
+        *keys, "n_tickers", "median_earnings_yield", "mean_return_on_capital", "best_ticker")
 
 
 def screen_filter(spark: SparkSession, base_dir: str, mega_cap_min: float = 200000.0,

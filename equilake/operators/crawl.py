@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from equilake.functions import html as H
 from equilake.functions.urls import page_kind, query_param, summary_ticker, url_host
+from equilake.session import spread
 
 CHALLENGE_MARKERS = ["Just a moment...", "cf-browser-verification"]
 SCREEN_VIEW = ["snapshot_date", "view", "filters", "order_by"]
@@ -87,7 +88,7 @@ def screener_pages(pages: DataFrame) -> DataFrame:
 
 def screener_cells(pages: DataFrame) -> DataFrame:
     """(page_id, row_pos, cell_pos, header, raw) of every data cell."""
-    return (screener_pages(pages).select("page_id", "html")
+    return (spread(screener_pages(pages).select("page_id", "html"))
             .mapInArrow(H.extract_screener_cells, H.CELL_DDL))
 
 
@@ -99,12 +100,12 @@ def summary_pairs(pages: DataFrame) -> DataFrame:
     """(page_id, cell_pos, label, raw) of every unblocked summary page given."""
     usable = summary_pages(pages).where((F.col("status") == 200) & ~has_challenge(F.col("html"))
                                         & F.col("html").isNotNull())
-    return usable.select("page_id", "html").mapInArrow(H.extract_summary_pairs, H.PAIR_DDL)
+    return spread(usable.select("page_id", "html")).mapInArrow(H.extract_summary_pairs, H.PAIR_DDL)
 
 
 def page_counts(pages: DataFrame) -> DataFrame:
     """(page_id, n_pages) from each given page's pager links."""
-    return pages.select("page_id", "html").mapInArrow(H.extract_pager, H.PAGER_DDL)
+    return spread(pages.select("page_id", "html")).mapInArrow(H.extract_pager, H.PAGER_DDL)
 
 
 def coverage(pages: DataFrame) -> DataFrame:

@@ -77,24 +77,46 @@ def _price_ratio(price: Column, value: Column) -> Column:
     return F.when(value.isNotNull(), signed_ratio(price, value))
 
 
-def graham_number(fund: DataFrame) -> DataFrame:
-    """sqrt(22.5 * EPS * book value) and price over it, for complete rows."""
+def _complete(columns: Sequence[str]) -> Column:
+    ok = F.lit(True)
+    for c in columns:
+        ok = ok & F.col(c).isNotNull()
+    return ok
+
+
+def with_graham(df: DataFrame) -> DataFrame:
+    """Add graham_number = sqrt(22.5 * EPS * book value) (NULL for a negative
+    product) and current_price_graham_comparison; both NULL when an input is
+    missing."""
     product = F.lit(22.5) * F.col("trailing_eps") * F.col("book_value")
-    gn = F.when(product >= 0, F.sqrt(product))
-    return (require_complete(fund, GRAHAM_INPUTS)
-            .select(*KEY, "trailing_eps", "book_value", "current_price", gn.alias("graham_number"))
+    ok = _complete(GRAHAM_INPUTS)
+    return (df.withColumn("graham_number", F.when(ok & (product >= 0), F.sqrt(product)))
             .withColumn("current_price_graham_comparison",
-                        _price_ratio(F.col("current_price"), F.col("graham_number"))))
+                        F.when(ok, _price_ratio(F.col("current_price"), F.col("graham_number")))))
 
 
-def lynch_value(fund: DataFrame) -> DataFrame:
-    """EPS * (growth + 1) as fair value and price over it, for complete rows."""
-    return (require_complete(fund, LYNCH_INPUTS)
-            .select(*KEY, F.col("earnings_growth").alias("growth_rate"), "trailing_eps",
-                    "current_price")
-            .withColumn("peter_lynch_value", F.col("trailing_eps") * (F.col("growth_rate") + 1))
+def with_lynch(df: DataFrame) -> DataFrame:
+    """Add peter_lynch_value = EPS * (growth + 1) and
+    current_price_lynch_comparison; both NULL when an input is missing."""
+    ok = _complete(LYNCH_INPUTS)
+    return (df.withColumn("peter_lynch_value",
+                          F.when(ok, F.col("trailing_eps") * (F.col("earnings_growth") + 1)))
             .withColumn("current_price_lynch_comparison",
-                        _price_ratio(F.col("current_price"), F.col("peter_lynch_value"))))
+                        F.when(ok, _price_ratio(F.col("current_price"), F.col("peter_lynch_value")))))
+
+
+def graham_number(fund: DataFrame) -> DataFrame:
+    """Graham number and price comparison for rows with all inputs."""
+    return with_graham(require_complete(fund, GRAHAM_INPUTS)).select(
+        *KEY, "trailing_eps", "book_value", "current_price", "graham_number",
+        "current_price_graham_comparison")
+
+
+def lynch_value(fund: DataFrame) -> DataFrame:
+    """Peter Lynch value and price comparison for rows with all inputs."""
+    return with_lynch(require_complete(fund, LYNCH_INPUTS)).select(
+        *KEY, F.col("earnings_growth").alias("growth_rate"), "trailing_eps", "current_price",
+        "peter_lynch_value", "current_price_lynch_comparison")
 
 
 def screen_presets(mega_cap_min: float = 200000.0, small_cap_min: float = 50.0) -> dict[str, Column]:

@@ -91,23 +91,9 @@ def lynch_value(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _valuation_columns(fund: DataFrame) -> DataFrame:
-    """Graham and Lynch results as columns of the row (both are row-local, so
+    """Graham and Lynch results as columns of each row (both are row-local, so
     no join is needed); NULL where a model lacks inputs."""
-    has_g = F.lit(True)
-    for c in fo.GRAHAM_INPUTS:
-        has_g = has_g & F.col(c).isNotNull()
-    has_l = F.lit(True)
-    for c in fo.LYNCH_INPUTS:
-        has_l = has_l & F.col(c).isNotNull()
-    product = F.lit(22.5) * F.col("trailing_eps") * F.col("book_value")
-    gn = F.when(has_g & (product >= 0), F.sqrt(product))
-    lv = F.when(has_l, F.col("trailing_eps") * (F.col("earnings_growth") + 1))
-    out = fund.withColumn("graham_number", gn).withColumn("peter_lynch_value", lv)
-    return (out
-            .withColumn("current_price_graham_comparison",
-                        F.when(has_g, fo._price_ratio(F.col("current_price"), F.col("graham_number"))))
-            .withColumn("current_price_lynch_comparison",
-                        F.when(has_l, fo._price_ratio(F.col("current_price"), F.col("peter_lynch_value")))))
+    return fo.with_lynch(fo.with_graham(fund))
 
 
 def valuation_report(spark: SparkSession, base_dir: str) -> DataFrame:

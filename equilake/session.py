@@ -80,3 +80,16 @@ def materialize(df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
+
+    Used before Python-worker stages: a small landed file is one split, which
+    would otherwise be parsed by a single task. Inputs that already have
+    enough partitions are left alone, so large inputs pay no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,14 +42,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage, keep streaming checkpoints or land intermediate
     tables write below this folder, so every executor sees the same files and a
-    lost executor's work can be recomputed or re-read. The setting must be
-    present; it is the deployer's choice, never a machine-local guess.
+    lost executor's work can be recomputed or re-read. On a cluster the
+    setting must be present (it is the deployer's choice, never a machine-local
+    guess); only a local-mode session without it gets a fresh temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="equilake-"))
     return path.rstrip("/")
 
 

@@ -74,14 +74,6 @@ class _TreeBuilder(HTMLParser):
         self.root = Node("#root", {}, None)
         self.cur = self.root
 
-    def _open(self):
-        node = self.cur
-        chain = []
-        while node is not None:
-            chain.append(node)
-            node = node.parent
-        return chain
-
     def _close_until(self, tags, stop=("table",)):
         """Close the innermost open element in ``tags`` unless a ``stop`` element comes first."""
         node = self.cur

@@ -26,8 +26,11 @@ def is_blocked(status: Column = None, html: Column = None) -> Column:
     return (status != 200) | has_challenge(html)
 
 
-def request_index(pages: DataFrame) -> DataFrame:
-    """Key each page by the request its URL encodes (all JVM-side)."""
+def request_columns() -> list[Column]:
+    """Request keys of a page row as columns: kind, view, filters, order_by,
+    page_offset, ticker, valid. Computed on the row itself, so callers add
+    them to any projection of the pages without joining on page_id (which
+    would shuffle page bodies)."""
     url = F.col("url")
     kind = page_kind(url)
     screener = kind == "screener"
@@ -36,15 +39,20 @@ def request_index(pages: DataFrame) -> DataFrame:
     offset = F.when(offset_text.isNull(), F.lit(0)).otherwise(offset_text.try_cast("int"))
     filters = query_param(url, "f")
     valid_screener = filters.isNotNull() & view.isNotNull() & offset.isNotNull()
-    return pages.select(
-        "page_id", kind.alias("kind"),
+    return [
+        kind.alias("kind"),
         F.when(screener, view).alias("view"),
         F.when(screener, filters).alias("filters"),
         F.when(screener, F.coalesce(query_param(url, "o"), F.lit("-roa"))).alias("order_by"),
         F.when(screener, offset).alias("page_offset"),
         F.when(kind == "summary", summary_ticker(url)).alias("ticker"),
         F.when(screener, valid_screener).when(kind == "summary", F.lit(True))
-        .otherwise(F.lit(False)).alias("valid"))
+        .otherwise(F.lit(False)).alias("valid")]
+
+
+def request_index(pages: DataFrame) -> DataFrame:
+    """Key each page by the request its URL encodes (all JVM-side)."""
+    return pages.select("page_id", *request_columns())
 
 
 def page_status(pages: DataFrame) -> DataFrame:
@@ -111,9 +119,9 @@ def page_counts(pages: DataFrame) -> DataFrame:
 def coverage(pages: DataFrame) -> DataFrame:
     """Expected offsets 1, 21, ... per screen view from its latest pager page,
     and whether a page of that view landed at each."""
-    idx = request_index(pages)
     ok = (pages.where((F.col("status") == 200) & ~has_challenge(F.col("html")))
-          .join(idx.where((F.col("kind") == "screener") & F.col("valid")), "page_id"))
+          .select("page_id", "snapshot_date", "fetched_at", *request_columns())
+          .where((F.col("kind") == "screener") & F.col("valid")))
     pager = (ok.where(F.col("page_offset") == 0)
              .groupBy(*SCREEN_VIEW)
              .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")))
@@ -128,10 +136,12 @@ def coverage(pages: DataFrame) -> DataFrame:
 
 def blocked_report(pages: DataFrame) -> DataFrame:
     """Fetches, blocked and challenged counts and blocked share per snapshot, kind and host."""
-    st = page_status(pages).select("page_id", "blocked", "reason")
-    return (pages.select("page_id", "snapshot_date", page_kind(F.col("url")).alias("kind"),
-                         url_host(F.col("url")).alias("host"))
-            .join(st, "page_id")
+    status_bad = F.col("status") != 200
+    challenge = has_challenge(F.col("html"))
+    return (pages.select("snapshot_date", page_kind(F.col("url")).alias("kind"),
+                         url_host(F.col("url")).alias("host"),
+                         (status_bad | challenge).alias("blocked"),
+                         F.when(status_bad, F.lit("status")).when(challenge, F.lit("challenge")).alias("reason"))
             .groupBy("snapshot_date", "kind", "host").agg(
                 F.count(F.lit(1)).alias("fetches"),
                 F.count_if("blocked").alias("blocked"),

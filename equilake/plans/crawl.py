@@ -59,11 +59,10 @@ def crawl_retry_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chosen fetches that were blocked or empty, and offsets that never landed."""
     pages = _pages(spark, base_dir)
     chosen, _ = cr.choose_fetches(pages)
-    idx = cr.request_index(pages)
     failed = (chosen.where(F.col("state").isin("blocked", "empty"))
-              .join(idx.drop("valid"), "page_id")
-              .select("snapshot_date", F.col("state").alias("reason"), idx["kind"], "url", "view",
-                      "filters", "order_by", "page_offset", "ticker"))
+              .select("snapshot_date", F.col("state").alias("reason"), "url", *cr.request_columns())
+              .select("snapshot_date", "reason", "kind", "url", "view", "filters", "order_by",
+                      "page_offset", "ticker"))
     missing = (cr.coverage(pages).where(~F.col("landed"))
                .select("snapshot_date", F.lit("missing").alias("reason"), F.lit("screener").alias("kind"),
                        F.lit(None).cast("string").alias("url"), "view", "filters", "order_by",

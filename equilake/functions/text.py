@@ -33,7 +33,7 @@ def metric_key(label: Column) -> Column:
 
 def strip_ws(text: Column) -> Column:
     """Trim all outer white space (tabs and newlines too, unlike ``trim``)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def vendor_value(raw: Column) -> Column:

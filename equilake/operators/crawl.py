@@ -66,7 +66,7 @@ def page_status(pages: DataFrame) -> DataFrame:
 
 def fetch_state(status: Column, html: Column) -> Column:
     return (F.when(is_blocked(status, html), F.lit("blocked"))
-            .when(html.isNull() | (F.regexp_replace(html, r"\s", "") == ""), F.lit("empty"))
+            .when(html.isNull() | (F.regexp_replace(html, r"(?U)\s", "") == ""), F.lit("empty"))
             .otherwise(F.lit("ok")))
 
 

@@ -162,8 +162,9 @@ def tick_bars_stream_job(spark: SparkSession, source: str, bars_table: str, open
 
     def batch(df: DataFrame, batch_id: int) -> None:
         from equilake.functions.numbers import scalar_join
+        # Used for the late side output, the kept trades and the horizon.
         valid = (df.where(to.trade_problem().isNull()).dropDuplicates(["trade_id"])
-                 .withColumn("bar_date", utc_date(F.col("ts"))))
+                 .withColumn("bar_date", utc_date(F.col("ts"))).persist())
         delay = F.unix_micros("received_at") - F.unix_micros("ts")
         (valid.where(delay > lateness_us)
          .select("symbol", F.col("bar_date").alias("trade_date"), "trade_id", "ts", "received_at")
@@ -175,7 +176,6 @@ def tick_bars_stream_job(spark: SparkSession, source: str, bars_table: str, open
                     .join(kept.select("bar_month").distinct(), "bar_month", "left_semi")
                     .where(F.col("batch_id") < batch_id).select("trade_id", "bar_month"))
             kept = kept.join(seen, ["trade_id", "bar_month"], "left_anti")
-        kept = kept.persist()
         horizon = valid.agg(F.max("received_at").alias("__h"))
         prev = state.latest(spark, before=batch_id)
         partial = _partial_bars(kept)
@@ -190,7 +190,7 @@ def tick_bars_stream_job(spark: SparkSession, source: str, bars_table: str, open
         state.write(merged.where(~closed), batch_id)
         (kept.select("trade_id", "bar_month", F.lit(batch_id).alias("batch_id"))
          .repartition("bar_month").write.mode("append").partitionBy("bar_month").parquet(seen_table))
-        kept.unpersist()
+        valid.unpersist()
 
     run_to_completion(stream, checkpoint, batch)
 

@@ -142,9 +142,10 @@ def row_cells(row: Node):
     return [c for c in row.elements() if c.tag in _CELL]
 
 
-def screener_table(root: Node):
+def screener_table(root: Node, min_rows: int = 0):
     """(headers, data rows as lists of cell texts) of the first table inside
-    the element with id 'screener-table' whose first row has a 'Ticker' cell."""
+    the element with id 'screener-table' whose first row has a 'Ticker' cell
+    and at least ``min_rows`` data rows."""
     holder = next((n for n in root.iter() if n.attrs.get("id") == "screener-table"), None)
     if holder is None:
         return None
@@ -155,7 +156,7 @@ def screener_table(root: Node):
         if not rows:
             continue
         first = [c.text().strip() for c in row_cells(rows[0])]
-        if "Ticker" in first:
+        if "Ticker" in first and len(rows) - 1 >= min_rows:
             return first, [[c.text().strip() for c in row_cells(r)] for r in rows[1:]]
     return None
 
@@ -215,25 +216,29 @@ def _pages(batches):
         yield list(zip(cols["page_id"], cols["html"]))
 
 
-def extract_screener_cells(batches):
+def screener_cells_extractor(min_rows: int = 0):
     """mapInArrow body: (page_id, html) batches to screener cell rows."""
-    for rows in _pages(batches):
-        out = {k: [] for k in CELL_SCHEMA.names}
-        for page_id, html in rows:
-            if html is None:
-                continue
-            found = screener_table(parse(html))
-            if found is None:
-                continue
-            headers, data = found
-            for r, cells in enumerate(data, start=1):
-                for c, raw in enumerate(cells, start=1):
-                    out["page_id"].append(page_id)
-                    out["row_pos"].append(r)
-                    out["cell_pos"].append(c)
-                    out["header"].append(headers[c - 1] if c <= len(headers) else None)
-                    out["raw"].append(raw)
-        yield pa.RecordBatch.from_pydict(out, schema=CELL_SCHEMA)
+
+    def extract(batches):
+        for rows in _pages(batches):
+            out = {k: [] for k in CELL_SCHEMA.names}
+            for page_id, html in rows:
+                if html is None:
+                    continue
+                found = screener_table(parse(html), min_rows)
+                if found is None:
+                    continue
+                headers, data = found
+                for r, cells in enumerate(data, start=1):
+                    for c, raw in enumerate(cells, start=1):
+                        out["page_id"].append(page_id)
+                        out["row_pos"].append(r)
+                        out["cell_pos"].append(c)
+                        out["header"].append(headers[c - 1] if c <= len(headers) else None)
+                        out["raw"].append(raw)
+            yield pa.RecordBatch.from_pydict(out, schema=CELL_SCHEMA)
+
+    return extract
 
 
 def extract_summary_pairs(batches):

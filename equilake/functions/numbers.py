@@ -26,12 +26,17 @@ def nans_to_nulls(df: DataFrame, columns) -> DataFrame:
                        for c in df.columns])
 
 
-def signed_ratio(num: Column, den: Column) -> Column:
+def signed_ratio(num: Column, den: Column, on_zero: str = "inf") -> Column:
     """``num / den`` where a non-zero number over zero is +/-infinity by the
-    numerator's sign and 0/0 (or any NaN result) is NULL."""
+    numerator's sign (``on_zero='null'`` makes it NULL instead) and 0/0 (or any
+    NaN result) is NULL."""
+    if on_zero not in ("inf", "null"):
+        raise ValueError("on_zero must be 'inf' or 'null'")
     q = F.when(den != 0, F.try_divide(num, den))
+    over_zero = (F.when(num > 0, F.lit(POS_INF)).when(num < 0, F.lit(NEG_INF))
+                 if on_zero == "inf" else F.lit(None).cast("double"))
     q = (F.when(num.isNull() | den.isNull(), F.lit(None).cast("double"))
-         .when(den == 0, F.when(num > 0, F.lit(POS_INF)).when(num < 0, F.lit(NEG_INF)))
+         .when(den == 0, over_zero)
          .otherwise(q))
     return nan_to_null(q)
 

@@ -94,10 +94,13 @@ def screener_pages(pages: DataFrame) -> DataFrame:
                        & ~has_challenge(F.col("html")) & F.col("html").isNotNull())
 
 
-def screener_cells(pages: DataFrame) -> DataFrame:
-    """(page_id, row_pos, cell_pos, header, raw) of every data cell."""
+def screener_cells(pages: DataFrame, min_rows: int = 0) -> DataFrame:
+    """(page_id, row_pos, cell_pos, header, raw) of every data cell.
+
+    The table is the first one with a 'Ticker' header at any row count;
+    ``min_rows=2`` skips tables with fewer data rows, as some crawlers do."""
     return (spread(screener_pages(pages).select("page_id", "html"))
-            .mapInArrow(H.extract_screener_cells, H.CELL_DDL))
+            .mapInArrow(H.screener_cells_extractor(min_rows), H.CELL_DDL))
 
 
 def summary_pages(pages: DataFrame) -> DataFrame:

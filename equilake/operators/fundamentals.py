@@ -45,18 +45,20 @@ def require_complete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def magic_formula(fund: DataFrame, by: Sequence[str] = ("snapshot_date",),
-                  method: str = "distributed") -> DataFrame:
+                  method: str = "distributed", on_zero: str = "inf") -> DataFrame:
     """Earnings yield, return on capital, their ranks and the two totals.
 
     Ranks are descending (higher yield is better) over each snapshot and again
     within each ``sector_key`` of a snapshot; totals add a row's two ranks.
+    A non-zero EBIT over a zero denominator is +/-infinity (ranked beyond every
+    finite yield) unless ``on_zero='null'``.
     """
     by = list(by)
     df = (require_complete(fund, MAGIC_FORMULA_INPUTS)
           .select(*KEY, "sector_key",
-                  signed_ratio(F.col("ebit"), F.col("enterprise_value")).alias("earnings_yield"),
+                  signed_ratio(F.col("ebit"), F.col("enterprise_value"), on_zero).alias("earnings_yield"),
                   signed_ratio(F.col("ebit"),
-                               F.col("working_capital") + F.col("net_tangible_assets")
+                               F.col("working_capital") + F.col("net_tangible_assets"), on_zero
                                ).alias("return_on_capital")))
     df = average_ranks(df, [
         ([RankSpec("earnings_yield", "earnings_yield_rank", False),
@@ -153,20 +155,25 @@ def exclude_sectors(df: DataFrame, sectors: Sequence[str] = tuple(EXCLUDED_SECTO
 
 
 def composite_score(df: DataFrame, by: Sequence[str], group: str = "industry",
-                    method: str = "distributed") -> DataFrame:
+                    method: str = "distributed", missing: str = "zero") -> DataFrame:
     """Overall and in-group average ranks of ROA (descending) and P/FCF
-    (ascending), summed into ``score`` and ``industry_score``; a missing rank
-    counts as 0. ``by`` names the independent universes (e.g. snapshot)."""
+    (ascending), summed into ``score`` and ``industry_score``. A missing rank
+    counts as 0 (so a row without ranks scores 0 and sorts first); with
+    ``missing='null'`` a score with a missing rank is NULL instead.
+    ``by`` names the independent universes (e.g. snapshot)."""
+    if missing not in ("zero", "null"):
+        raise ValueError("missing must be 'zero' or 'null'")
     by = list(by)
     df = average_ranks(df, [
         ([RankSpec("roa", "rank_roa", False), RankSpec("p_fcf", "rank_p_fcf", True)], by),
         ([RankSpec("roa", "industry_rank_roa", False),
           RankSpec("p_fcf", "industry_rank_p_fcf", True)], by + [group]),
     ], method=method)
-    z = F.lit(0.0)
-    return (df.withColumn("score", F.coalesce("rank_roa", z) + F.coalesce("rank_p_fcf", z))
-            .withColumn("industry_score",
-                        F.coalesce("industry_rank_roa", z) + F.coalesce("industry_rank_p_fcf", z)))
+    def part(c):
+        return F.coalesce(F.col(c), F.lit(0.0)) if missing == "zero" else F.col(c)
+
+    return (df.withColumn("score", part("rank_roa") + part("rank_p_fcf"))
+            .withColumn("industry_score", part("industry_rank_roa") + part("industry_rank_p_fcf")))
 
 
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column],

@@ -132,3 +132,26 @@ def test_page_status_reasons(spark):
     pages = _pages(spark, [(1, "u", 200, None), (2, "u", 404, "x"), (3, "u", 200, "Just a moment...")])
     got = {r.page_id: (r.blocked, r.reason) for r in cr.page_status(pages).collect()}
     assert got == {1: (False, None), 2: (True, "status"), 3: (True, "challenge")}
+
+
+def test_min_rows_skips_single_row_tables():
+    page = screener_html(["Ticker"], [["ONLY"]])
+    assert H.screener_table(H.parse(page)) == (["Ticker"], [["ONLY"]])
+    assert H.screener_table(H.parse(page), min_rows=2) is None
+
+
+def test_strict_typing_and_coalesce(spark):
+    v111 = screener_html(["Ticker", "ROA", "Beta", "Note"],
+                         [["AAA", "5%", "1.2", ""], ["BBB", "-", "-", "x"]])
+    v121 = screener_html(["Ticker", "Note"], [["AAA", "filled"], ["BBB", "y"]])
+    pages = _pages(spark, [(1, URL.format(v=111, r="&r=1"), 200, v111),
+                           (2, URL.format(v=121, r="&r=1"), 200, v121)])
+    merged = sc.merged_cells(pages)
+    strict = {(r.ticker, r.column): (r.num_value, r.text_value)
+              for r in sc.strict_typed_cells(merged).collect()}
+    assert strict[("aaa", "roa")] == (5.0, None) and strict[("bbb", "roa")] == (None, None)
+    assert strict[("aaa", "beta")] == (None, "1.2")   # one '-' keeps a plain column as text
+    plain = {(r.ticker, r.column): r.raw for r in merged.collect()}
+    filled = {(r.ticker, r.column): r.raw for r in sc.merged_cells(pages, coalesce=True).collect()}
+    assert plain[("aaa", "note")] == "" and filled[("aaa", "note")] == "filled"
+    assert filled[("bbb", "note")] == "x"

@@ -90,3 +90,20 @@ def test_clean_fundamentals_turns_nan_to_null_and_dedups(spark):
     df = fo.clean_fundamentals(_fund(spark, [row, row]))
     rows = df.collect()
     assert len(rows) == 1 and rows[0].roa is None and rows[0].p_fcf == 3.0
+
+
+def test_on_zero_null_option(spark):
+    df = _fund(spark, [_mf_row(ticker="C", ebit=5.0, enterprise_value=0.0),
+                       _mf_row(ticker="A", ebit=10.0, enterprise_value=100.0)])
+    out = {r.ticker: r for r in fo.magic_formula(df, on_zero="null").collect()}
+    assert out["C"].earnings_yield is None and out["C"].earnings_yield_rank is None
+    assert out["A"].earnings_yield_rank == 1.0
+
+
+def test_missing_rank_scores(spark):
+    df = _fund(spark, [{"ticker": "A", "industry": "x", "roa": 2.0, "p_fcf": None},
+                       {"ticker": "B", "industry": "x", "roa": None, "p_fcf": None}])
+    zero = {r.ticker: r.score for r in fo.composite_score(df, ["snapshot_date"]).collect()}
+    null = {r.ticker: r.score for r in fo.composite_score(df, ["snapshot_date"], missing="null").collect()}
+    assert zero == {"A": 1.0, "B": 0.0}
+    assert null == {"A": None, "B": None}

@@ -1,7 +1,7 @@
 """equilake: equity screening, valuation, price and macro series jobs on Spark.
 
 Every public operator takes DataFrames (or a SparkSession and a folder of landed
-tables) and returns a DataFrame. Nothing collects data rows to the driver;
+tables) and returns a DataFrame. Nothing collects data rows to the Spark driver;
 work is expressed with the DataFrame API so Catalyst prunes columns, pushes
 filters into Parquet scans and picks join strategies, and adaptive execution
 coalesces or splits shuffle partitions at run time.

@@ -2,7 +2,7 @@
 
 Every operator works per ``snapshot_date`` (and optionally finer groups), so a
 table holding many snapshots is processed in one pass; nothing is looped on
-the driver.
+the Spark driver.
 """
 
 from __future__ import annotations

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (partition coalescing,
@@ -82,17 +83,25 @@ def materialize(df):
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    # Without a persisted copy, writing the checkpoint recomputes the plan a
+    # second time after the eager count.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = df.checkpoint(eager=True)
+    df.unpersist()
+    return written
 
 
-def spread(df):
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
+def spread(df, bytes_per_task: int = 128 * 1024 * 1024):
+    """Round-robin a small ``df`` over the cluster's cores.
 
     Used before Python-worker stages: a small landed file is one split, which
-    would otherwise be parsed by a single task. Inputs that already have
-    enough partitions are left alone, so large inputs pay no extra shuffle.
+    would otherwise be parsed by a single task. The decision uses the
+    optimizer's size estimate (nothing is executed); inputs estimated larger
+    than one split per core are left alone, so large inputs pay no extra
+    shuffle, and the shuffle added to small ones is small by construction.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() < target:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size < target * bytes_per_task:
         return df.repartition(target)
     return df

@@ -25,9 +25,13 @@ def query_param(url: Column, name: str) -> Column:
     non-empty value wins; NULL when absent or empty."""
     query = F.regexp_extract(url, _QUERY, 1)
     pairs = F.split(query, "&")
+    def decode(text):
+        # A malformed escape leaves the text as it is rather than dropping it.
+        return F.coalesce(F.try_url_decode(text), text)
+
     decoded = F.transform(pairs, lambda p: F.struct(
-        F.try_url_decode(F.regexp_extract(p, r"^([^=]*)", 1)).alias("k"),
-        F.try_url_decode(F.regexp_extract(p, r"^[^=]*=?(.*)$", 1)).alias("v")))
+        decode(F.regexp_extract(p, r"^([^=]*)", 1)).alias("k"),
+        decode(F.regexp_extract(p, r"^[^=]*=?(.*)$", 1)).alias("v")))
     hits = F.filter(decoded, lambda kv: (kv["k"] == name) & (kv["v"] != ""))
     return F.try_element_at(hits, F.lit(1))["v"]
 

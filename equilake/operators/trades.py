@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equilake.functions.numbers import nan_to_null, utc_date
+from equilake.functions.numbers import nan_to_null, scalar_join, utc_date
 
 TRADE_COLUMNS = ["trade_id", "symbol", "ts", "price", "size", "venue", "received_at"]
 BAR_COLUMNS = ["symbol", "bar_start", "open", "high", "low", "close", "volume"]
@@ -131,6 +131,5 @@ def aligned_panel(values: DataFrame, selection: DataFrame, date_col: str,
     sel_cols = selection.columns
     picked = selection.agg(F.collect_list(F.struct(*sel_cols)).alias("__sel"))
     dates = values.select(date_col).distinct()
-    from equilake.functions.numbers import scalar_join
     grid = scalar_join(dates, picked).select(date_col, F.inline("__sel"))
     return grid.join(values.select(key_col, date_col, *value_cols), [key_col, date_col], "left")

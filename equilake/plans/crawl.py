@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from equilake.functions.ordering import positions
 from equilake.functions.ranking import RankSpec, average_ranks
-from equilake.functions.urls import summary_ticker
+from equilake.functions.urls import query_param, summary_ticker
 from equilake.operators import crawl as cr
+from equilake.operators import fundamentals as fo
 from equilake.operators import screener as sc
 from equilake.operators import summary as su
 from equilake.operators.company import norm_ticker
 from equilake.operators.fundamentals import EXCLUDED_SECTORS
 from equilake.session import materialize
+from equilake.plans.fundamentals import load_fundamentals
 from equilake.sources.tables import read_table
 
 
@@ -128,10 +130,9 @@ def metric_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def valuation_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vendor price-to-Graham and price-to-Lynch ratios where the summary page
     has them, else the computed ones, with the source recorded."""
-    from equilake.plans.fundamentals import _valuation_columns, load_fundamentals
     fund = load_fundamentals(spark, base_dir)
-    vals = _valuation_columns(fund.select("ticker", "snapshot_date", "trailing_eps", "book_value",
-                                          "current_price", "earnings_growth"))
+    vals = fo.with_lynch(fo.with_graham(fund.select("ticker", "snapshot_date", "trailing_eps", "book_value",
+                                                          "current_price", "earnings_growth")))
     summ = stock_summary(spark, base_dir).where(F.col("error").isNull())
 
     def vendor(key):
@@ -193,7 +194,6 @@ def screener_run_job(spark: SparkSession, base_dir: str, out_path: str, url: str
     count per screen after the limit."""
     if url is not None:
         probe = spark.createDataFrame([(url,)], "url string")
-        from equilake.functions.urls import query_param
         picked = probe.select(query_param(F.col("url"), "f").alias("filters"),
                               F.coalesce(query_param(F.col("url"), "o"), F.lit("-roa")).alias("order_by"))
     else:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equilake.functions.numbers import is_finite, scalar_join
@@ -200,7 +200,6 @@ def snapshot_sequence(fund: DataFrame) -> DataFrame:
     The window runs over the distinct dates only (one row per snapshot), never
     over the rows of a snapshot.
     """
-    from pyspark.sql import Window
     dates = fund.select("snapshot_date").distinct()
     return dates.withColumn("prev_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date")))
 

@@ -6,6 +6,11 @@ crowded group is split across many tasks), numbered inside each
 ``(partition, group)`` slice, and shifted by the count of the group's rows in
 earlier partitions; those counts form a table of at most one row per
 partition and group.
+
+Both the slice numbering and the counts read the partition id of one range
+exchange, which Spark plans once and reuses (``spark.sql.exchange.reuse``);
+a session that turns reuse off gets the numbered rows written once instead,
+so the two never see different range bounds.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from equilake.session import materialize
+
 
 def positions(df: DataFrame, by: Sequence[str], order: Sequence[Column],
               name: str = "position", num_partitions: int | None = None) -> DataFrame:
@@ -27,6 +34,8 @@ def positions(df: DataFrame, by: Sequence[str], order: Sequence[Column],
               .withColumn("__pid", F.spark_partition_id()))
     local = Window.partitionBy("__pid", *by).orderBy(*order)
     numbered = ranged.withColumn("__local", F.row_number().over(local))
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        numbered = materialize(numbered)
     counts = numbered.groupBy("__pid", *by).agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", *[F.col(b).alias(f"__o_{b}") for b in by],

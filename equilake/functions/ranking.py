@@ -88,17 +88,20 @@ def rank_table(df: DataFrame, scopes: Sequence[Scope], buckets: int = 16,
     bucketed = (counts.join(bounds, [F.col(c).eqNullSafe(F.col(f"b_{c}")) for c in gm])
                 .select(*gm, "value", "cnt",
                         F.size(F.filter("bounds", lambda b: b < F.col("value"))).alias("bucket")))
-    per_bucket = bucketed.groupBy(*gm, "bucket").agg(F.sum("cnt").alias("bcnt"))
+    running = (Window.partitionBy(*gm, "bucket").orderBy("value")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Buckets are assigned once, below this exchange; the running counts and
+    # the bucket totals both read it, so an approximate bound can never place
+    # a value in different buckets for the two.
+    local = (bucketed.repartition(*gm, "bucket")
+             .withColumn("c_local", F.sum("cnt").over(running)))
+    per_bucket = local.groupBy(*gm, "bucket").agg(F.max("c_local").alias("bcnt"))
     in_group = Window.partitionBy(*gm)
     below = in_group.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         *[F.col(c).alias(f"o_{c}") for c in gm], F.col("bucket").alias("o_bucket"),
         F.coalesce(F.sum("bcnt").over(below), F.lit(0)).alias("offset"),
         F.sum("bcnt").over(in_group).alias("n"))
-    running = (Window.partitionBy(*gm, "bucket").orderBy("value")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = (bucketed.repartition(*gm, "bucket")
-             .withColumn("c_local", F.sum("cnt").over(running)))
     cond = ([F.col(c).eqNullSafe(F.col(f"o_{c}")) for c in gm]
             + [F.col("bucket") == F.col("o_bucket")])
     return (local.join(offsets, cond)

@@ -213,8 +213,11 @@ def numeric_vote_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def ranked_screener(spark: SparkSession, base_dir: str) -> DataFrame:
     """Screened securities ranked by ROA and P/FCF overall and within industry,
     financial and utility sectors excluded."""
-    wide = sc.wide_columns(_merged(spark, base_dir), {
-        "sector": "sector", "industry": "industry", "roa": "__roa", "p/fcf": "__p_fcf"})
+    views = materialize(sc.view_cells(_pages(spark, base_dir)))
+    tickers = views.select(*sc.SCREEN, "ticker").distinct()
+    wide = tickers.join(sc.wide_columns(sc.merge_views(views), {
+        "sector": "sector", "industry": "industry", "roa": "__roa", "p/fcf": "__p_fcf"}),
+        sc.SCREEN + ["ticker"], "left")
     wide = materialize(
         wide.where(F.col("sector").isNull() | ~F.col("sector").isin(EXCLUDED_SECTORS))
         .withColumn("roa", sc.clean_number(F.col("__roa"))[1])
@@ -236,7 +239,7 @@ def ranked_screener(spark: SparkSession, base_dir: str) -> DataFrame:
 def screen_result_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tickers entering or leaving each screen between consecutive crawls."""
     pages = _pages(spark, base_dir)
-    return sc.result_diff(sc.merged_cells(pages), sc.screen_crawls(pages))
+    return sc.result_diff(sc.screen_tickers(pages), sc.screen_crawls(pages))
 
 
 def ticker_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -244,7 +247,7 @@ def ticker_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
     one flag per source."""
     sources = {
         "in_fundamentals": read_table(spark, base_dir, "fundamentals").select(F.col("ticker").alias("t")),
-        "in_screener": _merged(spark, base_dir).select(F.col("ticker").alias("t")),
+        "in_screener": sc.screen_tickers(_pages(spark, base_dir)).select(F.col("ticker").alias("t")),
         "in_summary": crawl_request_index(spark, base_dir).where(F.col("kind") == "summary")
         .select(F.col("ticker").alias("t")),
         "in_company_info": read_table(spark, base_dir, "company_info").select(F.col("ticker").alias("t")),

@@ -155,3 +155,37 @@ def test_strict_typing_and_coalesce(spark):
     filled = {(r.ticker, r.column): r.raw for r in sc.merged_cells(pages, coalesce=True).collect()}
     assert plain[("aaa", "note")] == "" and filled[("aaa", "note")] == "filled"
     assert filled[("bbb", "note")] == "x"
+
+
+def test_retry_plan_and_result_diff(spark, tmp_path):
+    from equilake.plans import crawl as jobs
+
+    pager = screener_html(["Ticker"], [["AAA"]], pages=["1", "2", "next"])
+    day2 = SNAP + dt.timedelta(days=28)
+    rows = [
+        (1, URL.format(v=111, r=""), 200, pager, SNAP),
+        (2, URL.format(v=111, r="&r=1"), 200, screener_html(["Ticker"], [["AAA"], ["BBB"]]), SNAP),
+        (3, URL.format(v=111, r="&r=1"), 200, screener_html(["Ticker"], [["AAA"], ["CCC"]]), day2),
+        (4, "https://r.example.net/stock/ZZZ/summary", 403, None, SNAP),
+        (5, "https://r.example.net/stock/YYY/summary", 200, "  ", SNAP)]
+    pages = spark.createDataFrame(
+        [(pid, url, st, TS + dt.timedelta(minutes=pid), snap, html) for pid, url, st, html, snap in rows],
+        RAW_PAGES)
+    folder = str(tmp_path)
+    pages.write.parquet(f"{folder}/raw_pages.parquet")
+    plan = {(r.reason, r.kind, r.page_offset, r.ticker) for r in jobs.crawl_retry_plan(spark, folder).collect()}
+    assert plan == {("blocked", "summary", None, "ZZZ"), ("empty", "summary", None, "YYY"),
+                    ("missing", "screener", 21, None)}
+    diff = {(r.snapshot_date, r.ticker, r.change) for r in jobs.screen_result_diff(spark, folder).collect()}
+    assert diff == {(day2, "ccc", "entered"), (day2, "bbb", "exited")}
+
+
+def test_ranked_screener_keeps_ticker_only_screens(spark, tmp_path):
+    from equilake.plans import crawl as jobs
+
+    page = screener_html(["Ticker"], [["AAA"], ["BBB"]])
+    pages = spark.createDataFrame([(1, URL.format(v=111, r="&r=1"), 200, TS, SNAP, page)], RAW_PAGES)
+    pages.write.parquet(f"{tmp_path}/raw_pages.parquet")
+    out = jobs.ranked_screener(spark, str(tmp_path)).orderBy("position").collect()
+    assert [(r.ticker, r.roa, r.rank_roa, r.score, r.position) for r in out] == [
+        ("aaa", None, None, 0.0, 1), ("bbb", None, None, 0.0, 2)]

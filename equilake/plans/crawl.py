@@ -220,8 +220,8 @@ def ranked_screener(spark: SparkSession, base_dir: str) -> DataFrame:
         sc.SCREEN + ["ticker"], "left")
     wide = materialize(
         wide.where(F.col("sector").isNull() | ~F.col("sector").isin(EXCLUDED_SECTORS))
-        .withColumn("roa", sc.clean_number(F.col("__roa"))[1])
-        .withColumn("p_fcf", sc.clean_number(F.col("__p_fcf"))[1]))
+        .withColumn("roa", sc.clean_number(F.col("__roa"), drop_grouping=False)[1])
+        .withColumn("p_fcf", sc.clean_number(F.col("__p_fcf"), drop_grouping=False)[1]))
     ranked = average_ranks(wide, [
         ([RankSpec("roa", "rank_roa", False), RankSpec("p_fcf", "rank_p_fcf", True)], sc.SCREEN),
         ([RankSpec("roa", "industry_rank_roa", False), RankSpec("p_fcf", "industry_rank_p_fcf", True)],

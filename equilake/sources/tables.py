@@ -83,6 +83,28 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read landed table ``name`` from ``base_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+class SchemaMismatch(ValueError):
+    """Landed files whose columns do not match the declared schema."""
+
+
+def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
+    """Reject files missing a declared column or holding it with another type.
+
+    Only the Parquet footers are read. Extra columns are allowed (they are
+    never projected); a missing column would otherwise read as all NULL.
+    """
+    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    problems = [f"{f.name}: expected {f.dataType.simpleString()}, found "
+                f"{found[f.name].simpleString() if f.name in found else 'nothing'}"
+                for f in declared.fields if found.get(f.name) != f.dataType]
+    if problems:
+        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True) -> DataFrame:
+    """Read landed table ``name`` from ``base_dir`` with its declared schema,
+    first rejecting files that do not match it (``check=False`` skips that)."""
+    path = table_path(base_dir, name)
+    if check:
+        check_schema(spark, path, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -124,3 +124,13 @@ def test_company_documents(spark):
     assert split[(T0, "current_price")].kind == "number" and split[(T0, "current_price")].num_value is None
     assert split[(T0, "52_week_change")].section == "statistics"
     assert split[(T0, "company_officers")].section == "profile"
+
+
+def test_landed_files_must_match_declared_schema(spark, tmp_path):
+    import pytest
+
+    from equilake.sources.tables import SchemaMismatch, read_table
+    bad = spark.createDataFrame([(1, "AAA")], "trade_id bigint, symbol string")
+    bad.write.parquet(f"{tmp_path}/ticks.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, str(tmp_path), "ticks")

@@ -76,3 +76,30 @@ def test_tick_bars_stream_matches_batch(spark):
     late = spark.read.parquet(f"{root}/late").select("trade_id").distinct().count()
     assert late == len([i for i in range(80) if i % 7 == 0])
     assert os.path.isdir(f"{root}/ck")
+
+
+def test_macro_stream_restart_matches_batch(spark):
+    import json
+
+    from equilake.operators import macro as mo
+    from equilake.sources.tables import MACRO_PAYLOADS
+
+    def body(obs):
+        return json.dumps({"observations": [{"date": d, "value": v} for d, v in obs]})
+
+    # Made-up payloads: a revision landing before an older fetch, and a truncated body.
+    first = [(1, "S1", T0 + dt.timedelta(days=2), body([("2025-01-01", "2.0"), ("2025-02-01", ".")])),
+             (2, "S2", T0, '{"observations": [')]
+    second = [(3, "S1", T0, body([("2025-01-01", "1.0"), ("2024-12-01", "0.5")]))]
+    root = tempfile.mkdtemp(prefix="run-")
+    for rows in (first, second):
+        spark.createDataFrame(rows, MACRO_PAYLOADS).coalesce(1).write.mode("append").parquet(f"{root}/src")
+        S.macro_observations_stream_job(spark, f"{root}/src", f"{root}/t", f"{root}/q", f"{root}/ck",
+                                        max_files_per_trigger=1)
+    state = VersionedTable(f"{root}/t").latest(spark)
+    got = sorted((r.series_id, r.date, r.latest.value, r.versions) for r in state.collect())
+    obs, _ = mo.parse_payloads(spark.createDataFrame(first + second, MACRO_PAYLOADS))
+    want = sorted((r.series_id, r.date, r.value, r.versions) for r in mo.latest_observations(obs).collect())
+    assert got == want
+    assert got[1][2] == 2.0                      # the later fetch keeps its value
+    assert spark.read.parquet(f"{root}/q").count() == 1

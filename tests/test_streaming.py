@@ -103,3 +103,25 @@ def test_macro_stream_restart_matches_batch(spark):
     assert got == want
     assert got[1][2] == 2.0                      # the later fetch keeps its value
     assert spark.read.parquet(f"{root}/q").count() == 1
+
+
+def test_summary_stream_keeps_latest_fetch(spark):
+    from equilake.sources.tables import RAW_PAGES
+
+    def page(value):
+        return (f"<table><tr><td class='semi-bold'>Price-to-Graham-Number</td><td>{value}</td></tr>"
+                "<tr><td class='semi-bold'>Moat</td><td>Wide</td></tr></table>")
+
+    snap = dt.date(2025, 1, 6)
+    url = "https://r.example.net/stock/aaa/summary"
+    root = tempfile.mkdtemp(prefix="run-")
+    landings = [[(2, url, 200, T0 + dt.timedelta(hours=5), snap, page("0.9"))],
+                [(1, url, 200, T0, snap, page("0.4")),
+                 (3, url, 403, T0 + dt.timedelta(hours=9), snap, None)]]
+    for rows in landings:
+        spark.createDataFrame(rows, RAW_PAGES).coalesce(1).write.mode("append").parquet(f"{root}/src")
+        S.summary_metrics_stream_job(spark, f"{root}/src", f"{root}/t", f"{root}/ck", max_files_per_trigger=1)
+    row = VersionedTable(f"{root}/t").latest(spark).collect()
+    assert len(row) == 1
+    assert (row[0].ticker, row[0].page_id, row[0].n_metrics) == ("AAA", 2, 2)
+    assert row[0].metrics["price_to_graham_number"].num == 0.9

@@ -4,7 +4,10 @@ Upserts use ``foreachBatch``: each micro-batch folds its partial results into
 the previous table version and writes version ``v=<batch_id>``. A batch that
 is replayed after a stop rewrites the same version, and readers only ever see
 complete versions (those with a ``_SUCCESS`` marker), so restarts neither lose
-nor repeat rows.
+nor repeat rows. Each version is a full rewrite, which suits the states kept
+this way: one row per symbol, per ticker, per open bar or per (series, date),
+sizes set by the number of entities rather than by the volume streamed. The
+trade tables, which grow with the stream, are appended instead.
 """
 
 from __future__ import annotations

@@ -49,7 +49,8 @@ def ticks_stream_ingest_job(spark: SparkSession, source: str, table: str, quaran
     stream = read_stream(spark, source, TICKS, max_files_per_trigger)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        tagged = df.withColumn("reason", to.trade_problem())
+        # Feeds the quarantine and the table: read the batch's files once.
+        tagged = df.withColumn("reason", to.trade_problem()).persist()
         (tagged.where(F.col("reason").isNotNull()).write.mode("overwrite")
          .parquet(f"{quarantine}/batch_id={batch_id}"))
         valid = (tagged.where(F.col("reason").isNull()).select(*to.TRADE_COLUMNS)
@@ -60,6 +61,7 @@ def ticks_stream_ingest_job(spark: SparkSession, source: str, table: str, quaran
                     .join(dates, "trade_date", "left_semi").select("trade_id", "trade_date"))
             valid = valid.join(seen, ["trade_id", "trade_date"], "left_anti")
         valid.repartition("trade_date").write.mode("append").partitionBy("trade_date").parquet(table)
+        tagged.unpersist()
 
     run_to_completion(stream, checkpoint, batch)
 
@@ -181,12 +183,14 @@ def tick_bars_stream_job(spark: SparkSession, source: str, bars_table: str, open
         if prev is not None:
             partial = prev.select(*_PARTIAL_BAR).unionByName(partial)
             horizon = horizon.unionByName(prev.select("__h")).agg(F.max("__h").alias("__h"))
-        merged = scalar_join(_combine_bars(partial), horizon)
+        # Written twice below (closed bars and still-open bars): compute once.
+        merged = scalar_join(_combine_bars(partial), horizon).persist()
         end_plus = F.unix_micros(F.to_timestamp(F.date_add("bar_date", 1))) + lateness_us
         closed = F.unix_micros("__h") > end_plus
         merged.where(closed).select(*_PARTIAL_BAR).write.mode("overwrite").parquet(
             f"{bars_table}/batch_id={batch_id}")
         state.write(merged.where(~closed), batch_id)
+        merged.unpersist()
         (kept.select("trade_id", "bar_month", F.lit(batch_id).alias("batch_id"))
          .repartition("bar_month").write.mode("append").partitionBy("bar_month").parquet(seen_table))
         valid.unpersist()

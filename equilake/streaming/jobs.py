@@ -246,9 +246,10 @@ def summary_metrics_stream_job(spark: SparkSession, source: str, table: str, che
     target = VersionedTable(table)
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        # Read once: it picks the winners and then supplies their bodies.
         usable = (df.where((page_kind(F.col("url")) == "summary") & (F.col("status") == 200)
                            & ~has_challenge(F.col("html")))
-                  .withColumn("ticker", summary_ticker(F.col("url"))))
+                  .withColumn("ticker", summary_ticker(F.col("url"))).persist())
         order = F.struct("fetched_at", "page_id")
         best = (usable.groupBy("ticker").agg(F.max_by(F.struct("page_id", "fetched_at", "snapshot_date"), order)
                                              .alias("__b"))
@@ -268,6 +269,7 @@ def summary_metrics_stream_job(spark: SparkSession, source: str, table: str, che
                          F.coalesce("metrics", empty).alias("metrics")))
         merged = fresh if prev is None else prev.select(*_SUMMARY_STATE).unionByName(fresh)
         target.write(_latest_summary(merged), batch_id)
+        usable.unpersist()
 
     run_to_completion(stream, checkpoint, batch)
 

@@ -189,3 +189,13 @@ def test_ranked_screener_keeps_ticker_only_screens(spark, tmp_path):
     out = jobs.ranked_screener(spark, str(tmp_path)).orderBy("position").collect()
     assert [(r.ticker, r.roa, r.rank_roa, r.score, r.position) for r in out] == [
         ("aaa", None, None, 0.0, 1), ("bbb", None, None, 0.0, 2)]
+
+
+def test_html_oddities():
+    page = ("<HTML><script>var s = '<td class=\"semi-bold\">fake</td>';</script><!-- <table> -->"
+            "<DIV ID='screener-table'><TABLE><TR><TH>Ticker</TH><TH>Note</TH></TR>"
+            "<TR><TD>AAA&nbsp;</TD><TD>a<table><tr><td>inner</td></tr></table>b</TD></TR></TABLE></DIV>"
+            "<table><tr><TD CLASS='semi-bold'>Real&nbsp;Label</TD><td>1</td></tr></table></HTML>")
+    root = H.parse(page)
+    assert H.screener_table(root) == (["Ticker", "Note"], [["AAA", "ainnerb"]])
+    assert H.summary_pairs(root) == [(1, "Real\xa0Label", "1")]

@@ -99,3 +99,20 @@ def test_sector_impute_beats_majority_on_held_out(spark):
     assert out.predicted_sector_key.notna().all()
     assert set(out.predicted_sector_key) <= set(out[~out.held_out].sector_key.dropna())
     assert not out[out.sector_key.isna()].held_out.any()
+
+
+def test_records_export_writes_nulls_infinities_and_text(spark, tmp_path):
+    import json
+
+    from equilake.plans import fundamentals as fjobs
+    row = {"ticker": "ÄBC", "company": "Café \"Q\"", "roa": float("nan"), "ebit": float("inf"),
+           "p_fcf": float("-inf"), "sector": None}
+    _land(spark, str(tmp_path), {"fundamentals": _fund_rows([row, row])})
+    recs = [json.loads(r.record) for r in fjobs.records_export(spark, str(tmp_path)).collect()]
+    assert len(recs) == 2
+    rec = recs[0]
+    assert list(rec)[0] == "ticker" and list(rec) == ["ticker"] + [f.name for f in FUNDAMENTALS.fields[1:]]
+    assert rec["ticker"] == "ÄBC" and rec["company"] == 'Café "Q"'
+    assert rec["roa"] is None and rec["sector"] is None and "market_cap" in rec
+    assert rec["ebit"] == "Infinity" and rec["p_fcf"] == "-Infinity"
+    assert rec["snapshot_date"] == "2025-01-06"

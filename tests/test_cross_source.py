@@ -116,3 +116,32 @@ def test_records_export_writes_nulls_infinities_and_text(spark, tmp_path):
     assert rec["roa"] is None and rec["sector"] is None and "market_cap" in rec
     assert rec["ebit"] == "Infinity" and rec["p_fcf"] == "-Infinity"
     assert rec["snapshot_date"] == "2025-01-06"
+
+
+def test_latest_aligned_versus_per_series(spark, tmp_path):
+    import json
+
+    from equilake.plans import macro
+    from equilake.sources.tables import MACRO_PAYLOADS, SERIES_CATALOGUE
+
+    def body(obs):
+        return json.dumps({"observations": [{"date": d, "value": v} for d, v in obs]})
+
+    folder = str(tmp_path)
+    payloads = [(1, "A", TS, body([("2024-01-01", "1"), ("2024-02-01", "2"), ("2024-03-01", "3")])),
+                (2, "B", TS, body([("2024-01-01", "10"), ("2024-02-01", "20")]))]
+    catalogue = [("A", "Series A", "macro", True), ("B", "Series B", "macro", True),
+                 ("X", "Index", "market", True)]
+    spark.createDataFrame(payloads, MACRO_PAYLOADS).write.parquet(f"{folder}/macro_payloads.parquet")
+    spark.createDataFrame(catalogue, SERIES_CATALOGUE).write.parquet(f"{folder}/series_catalogue.parquet")
+    report = {r.series_id: [(o.date.isoformat(), o.value) for o in r.observations]
+              for r in macro.macro_report(spark, folder, latest_only=True, as_of="2024-06-30").collect()}
+    assert report == {"A": [("2024-03-01", 3.0)], "B": []}
+    full = {r.series_id: len(r.observations)
+            for r in macro.macro_report(spark, folder, as_of="2024-06-30").collect()}
+    assert full == {"A": 3, "B": 2}
+    latest = {r.series_id: (r.date.isoformat(), r.value)
+              for r in macro.series_latest(spark, folder, as_of="2024-06-30").collect()}
+    assert latest == {"A": ("2024-03-01", 3.0), "B": ("2024-02-01", 20.0)}
+    window = macro.macro_report(spark, folder, look_back_years=1, as_of="2025-01-15").collect()
+    assert {r.series_id: len(r.observations) for r in window} == {"A": 2, "B": 1}

@@ -145,3 +145,25 @@ def test_latest_aligned_versus_per_series(spark, tmp_path):
     assert latest == {"A": ("2024-03-01", 3.0), "B": ("2024-02-01", 20.0)}
     window = macro.macro_report(spark, folder, look_back_years=1, as_of="2025-01-15").collect()
     assert {r.series_id: len(r.observations) for r in window} == {"A": 2, "B": 1}
+
+
+def test_market_panel_explicit_symbols_and_gaps(spark, tmp_path):
+    from equilake.plans import trades
+    from equilake.sources.tables import SERIES_CATALOGUE
+
+    folder = str(tmp_path)
+    d0 = dt.date(2025, 1, 6)
+    bars = [("^A", d0, 1.0, 3.0, 1.0, 3.0, 0), ("^A", d0, 1.0, 3.0, 1.0, 3.0, 0),
+            ("^A", d0 + dt.timedelta(7), 2.0, 2.0, 2.0, None, 0),
+            ("^B", d0 + dt.timedelta(7), 4.0, 4.0, 4.0, 4.0, 0),
+            ("^B", d0 - dt.timedelta(800), 9.0, 9.0, 9.0, 9.0, 0)]
+    spark.createDataFrame(bars, PRICE_BARS).write.parquet(f"{folder}/price_bars.parquet")
+    catalogue = [("^A", "Index A", "market", True), ("^B", "Index B", "market", False),
+                 ("^C", "Index C", "market", False)]
+    spark.createDataFrame(catalogue, SERIES_CATALOGUE).write.parquet(f"{folder}/series_catalogue.parquet")
+    out = {(r.symbol, r.bar_start): (r.name, r.ohlc4)
+           for r in trades.market_price_panel(spark, folder, symbols=["^A", "^C"]).collect()}
+    assert out == {("^A", d0): ("Index A", 2.0), ("^A", d0 + dt.timedelta(7)): ("Index A", None),
+                   ("^C", d0): ("Index C", None), ("^C", d0 + dt.timedelta(7)): ("Index C", None)}
+    everything = trades.market_price_panel(spark, folder).collect()
+    assert len(everything) == 6                       # 3 market symbols x 2 dates in the window

@@ -134,3 +134,20 @@ def test_landed_files_must_match_declared_schema(spark, tmp_path):
     bad.write.parquet(f"{tmp_path}/ticks.parquet")
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(tmp_path), "ticks")
+
+
+def test_pivot_and_latest_period(spark):
+    f = dt.datetime(2025, 1, 1)
+    d1, d2 = dt.date(2023, 12, 31), dt.date(2024, 12, 31)
+    rows = [("A", "income_statement", d1, "EBIT", 1.0, f), ("A", "income_statement", d2, "Total Revenue", 9.0, f),
+            ("A", "income_statement", d2, "Other Item", 5.0, f), ("A", "balance_sheet", d1, "Net PPE", None, f),
+            ("B", "income_statement", d1, "Other Item", 2.0, f)]
+    merged = so.merge_items(spark.createDataFrame(rows, STATEMENT_ITEMS))
+    piv = {(r.ticker, r.period_end): (r.ebit, r.total_revenue)
+           for r in so.pivot_items(merged, "income_statement", ["ebit", "total_revenue"]).collect()}
+    assert piv == {("A", d1): (1.0, None), ("A", d2): (None, 9.0), ("B", d1): (None, None)}
+    last = so.pivot_items(merged, "income_statement", ["ebit"], last_date_only=True).collect()
+    assert sorted((r.ticker, r.period_end) for r in last) == [("A", d2), ("B", d1)]
+    latest = sorted((r.ticker, r.statement, r.item_key, r.value) for r in so.latest_period_items(merged).collect())
+    assert latest == [("A", "balance_sheet", "net_ppe", None), ("A", "income_statement", "other_item", 5.0),
+                      ("A", "income_statement", "total_revenue", 9.0), ("B", "income_statement", "other_item", 2.0)]

@@ -12,9 +12,14 @@ from equilake.functions.text import field_key
 
 ITEM_KEY = ["ticker", "statement", "period_end", "item_key"]
 
-# Income statement items pivoted into columns by default.
+# Line items pivoted into columns by default, per statement (normalised keys).
 DEFAULT_INCOME_ITEMS = ["total_revenue", "gross_profit", "operating_income", "ebit", "ebitda",
                         "net_income", "basic_eps", "diluted_eps"]
+DEFAULT_BALANCE_ITEMS = ["total_assets", "total_liabilities_net_minority_interest", "stockholders_equity",
+                         "total_debt", "cash_and_cash_equivalents", "working_capital", "invested_capital",
+                         "net_tangible_assets", "net_ppe", "ordinary_shares_number"]
+DEFAULT_CASH_FLOW_ITEMS = ["operating_cash_flow", "capital_expenditure", "free_cash_flow",
+                           "cash_dividends_paid", "repurchase_of_capital_stock"]
 
 
 def keyed_items(items: DataFrame) -> DataFrame:

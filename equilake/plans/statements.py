@@ -48,3 +48,19 @@ def statement_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 def restatement_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items whose reported value changed between fetches."""
     return so.restatements(read_table(spark, base_dir, "statement_items"))
+
+
+def balance_sheet_pivot(spark: SparkSession, base_dir: str,
+                        items: Sequence[str] = tuple(so.DEFAULT_BALANCE_ITEMS),
+                        last_date_only: bool = False) -> DataFrame:
+    """Balance sheet, one row per ticker and period, one column per item."""
+    return so.pivot_items(statement_items_merge(spark, base_dir), "balance_sheet",
+                          list(items), last_date_only)
+
+
+def cash_flow_pivot(spark: SparkSession, base_dir: str,
+                    items: Sequence[str] = tuple(so.DEFAULT_CASH_FLOW_ITEMS),
+                    last_date_only: bool = False) -> DataFrame:
+    """Cash flow statement, one row per ticker and period, one column per item."""
+    return so.pivot_items(statement_items_merge(spark, base_dir), "cash_flow",
+                          list(items), last_date_only)

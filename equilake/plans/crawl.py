@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.functions.ordering import positions
-from equilake.functions.ranking import RankSpec, average_ranks
 from equilake.functions.urls import query_param, summary_ticker
 from equilake.operators import crawl as cr
 from equilake.operators import fundamentals as fo
@@ -222,14 +221,7 @@ def ranked_screener(spark: SparkSession, base_dir: str) -> DataFrame:
         wide.where(F.col("sector").isNull() | ~F.col("sector").isin(EXCLUDED_SECTORS))
         .withColumn("roa", sc.clean_number(F.col("__roa"), drop_grouping=False)[1])
         .withColumn("p_fcf", sc.clean_number(F.col("__p_fcf"), drop_grouping=False)[1]))
-    ranked = average_ranks(wide, [
-        ([RankSpec("roa", "rank_roa", False), RankSpec("p_fcf", "rank_p_fcf", True)], sc.SCREEN),
-        ([RankSpec("roa", "industry_rank_roa", False), RankSpec("p_fcf", "industry_rank_p_fcf", True)],
-         sc.SCREEN + ["industry"]),
-    ])
-    z = F.lit(0.0)
-    scored = (ranked.withColumn("score", F.coalesce("rank_roa", z) + F.coalesce("rank_p_fcf", z))
-              .withColumn("industry_score", F.coalesce("industry_rank_roa", z) + F.coalesce("industry_rank_p_fcf", z)))
+    scored = fo.composite_score(wide, sc.SCREEN)
     order = [F.col("industry_score"), F.col("score"), F.col("ticker")]
     return positions(scored, sc.SCREEN, order).select(
         *sc.SCREEN, "ticker", "sector", "industry", "roa", "p_fcf", "rank_roa", "rank_p_fcf",

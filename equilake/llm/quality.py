@@ -199,4 +199,7 @@ def keep_good(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     less than shuffling all texts to join them with their verdicts.
     """
     model = fit(with_statistics(docs.select("text")).drop("text"))
-    return _verdict(with_statistics(docs), model, threshold).filter("kept").select(*docs.columns)
+    # A filter doesn't move below a row number, so the statistics are worked out once
+    # and not copied into its condition for every use.
+    stats = with_statistics(docs).withColumn("__row", F.monotonically_increasing_id())
+    return _verdict(stats, model, threshold).filter("kept and __row >= 0").select(*docs.columns)

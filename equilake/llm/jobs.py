@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.llm import contamination, mixing, quality, simhash, token_files
+from equilake.llm import contamination, licenses, mixing, quality, secrets, simhash, token_files
 from equilake.llm.common import read_table
 
 
@@ -41,3 +41,18 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def default_tokenizer() -> str:
     """The byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document, counted by kind and listed by place."""
+    found = secrets.find_secrets(read_table(spark, base_dir, "documents"))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(secrets.span_list(F.col("known")), 256).alias("base_sha256"),
+        secrets.span_list(F.concat("known", "random")).alias("spans"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return licenses.find_licenses(read_table(spark, base_dir, "documents"))

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.llm import contamination, licenses, mixing, quality, secrets, simhash, token_files
+from equilake.llm import (contamination, licenses, mixing, ngram_model, quality, secrets, simhash,
+                          token_files)
 from equilake.llm.common import read_table
 
 
@@ -56,3 +57,8 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licences that every document names or quotes."""
     return licenses.find_licenses(read_table(spark, base_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language-model score of every document."""
+    return ngram_model.score(read_table(spark, base_dir, "documents"))

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.llm import (contamination, licenses, mixing, ngram_model, quality, secrets, simhash,
-                          token_files)
+from equilake.llm import (contamination, licenses, mixing, ngram_model, quality, repeats, secrets,
+                          simhash, token_files)
 from equilake.llm.common import read_table
 
 
@@ -62,3 +62,8 @@ def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language-model score of every document."""
     return ngram_model.score(read_table(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages that stand earlier in the corpus."""
+    return repeats.remove_repeats(read_table(spark, base_dir, "documents"))

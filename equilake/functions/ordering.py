@@ -7,10 +7,9 @@ crowded group is split across many tasks), numbered inside each
 earlier partitions; those counts form a table of at most one row per
 partition and group.
 
-Both the slice numbering and the counts read the partition id of one range
-exchange, which Spark plans once and reuses (``spark.sql.exchange.reuse``);
-a session that turns reuse off gets the numbered rows written once instead,
-so the two never see different range bounds.
+The numbered rows are written once before they are counted. Range bounds come
+from a sample, so planning the exchange twice could cut the rows differently for
+the numbering and for the counts.
 """
 
 from __future__ import annotations
@@ -33,9 +32,7 @@ def positions(df: DataFrame, by: Sequence[str], order: Sequence[Column],
     ranged = (df.repartitionByRange(n, *[F.col(b) for b in by], *order)
               .withColumn("__pid", F.spark_partition_id()))
     local = Window.partitionBy("__pid", *by).orderBy(*order)
-    numbered = ranged.withColumn("__local", F.row_number().over(local))
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        numbered = materialize(numbered)
+    numbered = materialize(ranged.withColumn("__local", F.row_number().over(local)))
     counts = numbered.groupBy("__pid", *by).agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", *[F.col(b).alias(f"__o_{b}") for b in by],

@@ -89,20 +89,3 @@ def materialize(df):
     written = df.checkpoint(eager=True)
     df.unpersist()
     return written
-
-
-def spread(df, bytes_per_task: int = 128 * 1024 * 1024, max_bytes: int = 1 << 30):
-    """Round-robin a small ``df`` over the cluster's cores.
-
-    Used before Python-worker stages: a small landed file is one split, which
-    would otherwise be parsed by a single task. The decision uses the
-    optimizer's size estimate (nothing is executed); inputs estimated larger
-    than one split per core, or than ``max_bytes`` on a large cluster, are left
-    alone, so large inputs pay no extra shuffle and the shuffle added to small
-    ones is small by construction.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size < min(target * bytes_per_task, max_bytes):
-        return df.repartition(target)
-    return df

@@ -1,10 +1,17 @@
 """Removal of repeated passages, byte by byte.
 
 A byte goes where it lies in a string of ``LENGTH`` bytes that also starts earlier in
-the corpus. To find such strings, the suffixes of all texts are put in order one bucket
-at a time, so that memory and disk hold a fraction of them at any moment. Only the
-first ``LENGTH`` bytes matter, and only whether they are equal: suffixes are ordered by
-a 64-bit fingerprint of those bytes, which leaves no long ties to resolve.
+the corpus. Such strings are found by putting suffixes in order, as far as their first
+``LENGTH`` bytes, one bucket at a time:
+
+1. A difference cover picks about a seventh of all places so that any two places have
+   picked ones at the same distance, less than ``PERIOD``, behind them. The strings at
+   picked places are ranked first; of the ranks, only whether another place shares it
+   is needed.
+2. A suffix can only repeat for ``LENGTH`` bytes if a picked place close behind its
+   start shares its rank. All others, most of the corpus, need no ordering.
+3. The rest is ordered in rounds of buckets, so disk and memory hold a part of it at
+   any moment. Keys are 64-bit fingerprints of the strings, as only equality counts.
 
 Tasks pack suffixes into arrays. Equal strings inside one stretch of text are settled
 there and only the first goes on, so a string found everywhere costs a bucket one entry
@@ -24,7 +31,11 @@ from pyspark.sql import functions as F
 from equilake.llm.common import free_shuffles, write_once
 
 LENGTH = 100
-ROUNDS = 12
+PERIOD = 57
+# Differences of these numbers give every remainder of PERIOD.
+COVER = [0, 1, 3, 13, 32, 36, 43, 52]
+COVER_ROUNDS = 2
+ROUNDS = 5
 STRETCH = 1 << 20  # bytes of text that are fingerprinted at once
 
 _BASE = 0x9E3779B97F4A7C15
@@ -63,63 +74,88 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple
     """
     held, size = [], 0
     for batch in batches:
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for doc, first, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
             data = np.frombuffer(text.as_buffer() or b"", np.uint8)
             for at in range(0, len(data) - length + 1, STRETCH - length + 1):
                 piece = data[at:at + STRETCH]
                 if size + len(piece) > STRETCH:
                     yield _joined(held)
                     held, size = [], 0
-                held.append((doc, at, piece))
+                held.append((doc, first + at, piece))
                 size += len(piece)
     if held:
         yield _joined(held)
 
 
 def _joined(held: list) -> tuple[np.ndarray, ...]:
+    held = sorted(held, key=lambda piece: piece[:2])
     sizes = np.array([len(p) for _, _, p in held])
     return (np.concatenate([p for _, _, p in held]), np.cumsum(sizes) - sizes,
             np.array([d for d, _, _ in held], np.int64), np.array([a for _, a, _ in held], np.int64))
 
 
+def _in_order(keys: np.ndarray, *minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``keys``, equal ones by ``minor``, and which equal the one before."""
+    order = np.argsort(keys)
+    again = np.append(False, keys[order][1:] == keys[order][:-1]) if len(keys) else np.zeros(0, bool)
+    tied = np.flatnonzero(again | np.append(again[1:], False))
+    ties = order[tied]
+    order[tied] = ties[np.lexsort((*(m[ties] for m in reversed(minor)), keys[ties]))]
+    return order, again
+
+
 def _marks(docs: np.ndarray, places: np.ndarray, parts: int) -> dict[str, list]:
-    """Repeated strings as one row for each part of the documents: sorted docs and places."""
+    """Places as one row for each part of the documents, in order."""
     part = docs % parts
     order = np.lexsort((places, docs, part))
     docs, places, part = docs[order], places[order], part[order]
     cuts = np.flatnonzero(np.diff(part)) + 1
-    rows = [(int(p[0]), d.tobytes(), a.astype(np.int64).tobytes())
-            for p, d, a in zip(np.split(part, cuts), np.split(docs, cuts), np.split(places, cuts)) if len(p)]
+    rows = [(int(p[0]), d.tobytes(), a.tobytes()) for p, d, a in
+            zip(np.split(part, cuts), np.split(docs, cuts), np.split(places, cuts)) if len(p)]
     return dict(zip(("part", "docs", "places"), map(list, zip(*rows)))) if rows else {
         "part": [], "docs": [], "places": []}
 
 
+def _unpacked(marks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and places of packed rows, in order."""
+    doc, place = (np.concatenate([np.zeros(0, np.int64)] + [np.frombuffer(x.as_buffer(), np.int64) for x in marks[c]])
+                  for c in ("docs", "places"))
+    order = np.lexsort((place, doc))
+    return doc[order], place[order]
+
+
 _SUFFIXES = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary()), ("places", pa.binary()),
                        ("settled", pa.bool_())])
 _MARKS = pa.schema([("part", pa.int64()), ("docs", pa.binary()), ("places", pa.binary())])
 
 
-def suffixes(texts: DataFrame, length: int, turn: int, rounds: int, buckets: int) -> DataFrame:
-    """The suffixes of one round, packed by bucket; ``settled`` ones are known to repeat."""
+def suffixes(texts: DataFrame, length: int, turn: int, rounds: int, buckets: int, cover: bool) -> DataFrame:
+    """The suffixes of one round, or those at picked places only, packed by bucket.
+
+    ``settled`` rows hold places that are known to repeat.
+    """
+    picked = np.isin(np.arange(PERIOD), COVER)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints = Fingerprints(length)
         for data, starts, docs, offsets in _stretches(batches, length):
             keys = prints(data)
             chosen = keys % np.uint64(rounds) == turn
-            ends = np.append(starts[1:], len(data))
-            for end in ends[:-1]:  # strings over the end of a text are none
+            for end in starts[1:]:  # strings over the end of a text are none
                 chosen[end - length + 1:end] = False
             at = np.flatnonzero(chosen)
-            keys = keys[at]
             piece = np.searchsorted(starts, at, side="right") - 1
-            doc, place = docs[piece], at - starts[piece] + offsets[piece]
-            order = np.lexsort((place, doc, keys)) if np.any(np.diff(docs) < 0) else np.argsort(keys, kind="stable")
-            keys, doc, place = keys[order], doc[order], place[order]
-            again = np.append(False, keys[1:] == keys[:-1])
-            if again.any():
+            place = at - starts[piece] + offsets[piece]
+            if cover:
+                here = picked[place % PERIOD]
+                at, piece, place = at[here], piece[here], place[here]
+            order, again = _in_order(keys[at], at)
+            keys, doc, place = keys[at][order], docs[piece][order], place[order]
+            known = again | np.append(again[1:], False) if cover else again
+            if known.any():
                 yield pa.RecordBatch.from_pydict({
-                    "bucket": [int(keys[0] % np.uint64(buckets))], "keys": [b""], "docs": [doc[again].tobytes()],
-                    "places": [place[again].tobytes()], "settled": [True]}, _SUFFIXES)
+                    "bucket": [int(keys[0] % np.uint64(buckets))], "keys": [b""], "docs": [doc[known].tobytes()],
+                    "places": [place[known].tobytes()], "settled": [True]}, _SUFFIXES)
             keys, doc, place = keys[~again], doc[~again], place[~again].astype(np.uint32)
             cuts = np.searchsorted(keys, (np.arange(1, buckets, dtype=object) * 2**64 // buckets).astype(np.uint64))
             slices = list(zip(np.append(0, cuts), np.append(cuts, len(keys))))
@@ -132,68 +168,96 @@ def suffixes(texts: DataFrame, length: int, turn: int, rounds: int, buckets: int
     return texts.mapInArrow(run, "bucket int, keys binary, docs binary, places binary, settled boolean")
 
 
-def repeated(packed: DataFrame, parts: int) -> DataFrame:
-    """All strings of the buckets but the first of each kind, packed by part of the documents."""
+def repeated(packed: DataFrame, parts: int, cover: bool) -> DataFrame:
+    """Places whose string another place shares, packed by part of the documents.
+
+    The first of equal strings only counts among picked places (``cover``).
+    """
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pydict()
         join = lambda name, kind, settled: np.concatenate([np.zeros(0, kind)] + [
             np.frombuffer(x, kind) for x, s in zip(rows[name], rows["settled"]) if s == settled])
         keys, docs, places = join("keys", np.uint64, False), join("docs", np.int64, False), join("places", np.uint32, False)
-        order = np.argsort(keys)
-        same = keys[order][1:] == keys[order][:-1]
-        tied = order[np.append(same, False) | np.append(False, same)]
-        tied = tied[np.lexsort((places[tied], docs[tied], keys[tied]))]
-        later = tied[np.append(False, keys[tied][1:] == keys[tied][:-1])] if len(tied) else tied
+        order, again = _in_order(keys, docs, places)
+        found = order[again | np.append(again[1:], False) if cover and len(again) else again]
         return pa.Table.from_pydict(_marks(
-            np.concatenate([docs[later], join("docs", np.int64, True)]),
-            np.concatenate([places[later].astype(np.int64), join("places", np.int64, True)]), parts), _MARKS)
+            np.concatenate([docs[found], join("docs", np.int64, True)]),
+            np.concatenate([places[found].astype(np.int64), join("places", np.int64, True)]), parts), _MARKS)
+
+    def thin(table: pa.Table) -> pa.Table:
+        # Of places less than 100 bytes apart, the first and last cover what lies between.
+        doc, place = _unpacked(table)
+        cell = (np.diff(doc) != 0) | (np.diff(place // LENGTH) != 0)
+        ends = np.append(True, cell) | np.append(cell, True) if len(doc) else np.zeros(0, bool)
+        return pa.Table.from_pydict(_marks(doc[ends], place[ends], parts), _MARKS)
+
+    kinds = "part bigint, docs binary, places binary"
+    return packed.groupBy("bucket").applyInArrow(run, kinds).groupBy("part").applyInArrow(thin, kinds)
+
+
+def _in_rounds(texts: DataFrame, length: int, rounds: int, parts: int, cover: bool) -> DataFrame:
+    """Repeated places, found one round of buckets after the other."""
+    found = None
+    for turn in range(rounds):
+        marks = write_once(repeated(suffixes(texts, length, turn, rounds, parts, cover), parts, cover), "repeats")
+        found = marks if found is None else found.union(marks)
+        free_shuffles(texts.sparkSession)
+    return found
+
+
+def _spans(places: np.ndarray, before: int, after: int) -> tuple[list, list]:
+    """Starts and ends of the stretches from ``before`` to ``after`` the sorted ``places``."""
+    if not len(places):
+        return [], []
+    gap = np.flatnonzero(np.diff(places) > before + after) + 1
+    return (np.maximum(places[np.append(0, gap)] - before, 0).tolist(),
+            (places[np.append(gap - 1, len(places) - 1)] + after).tolist())
+
 
-    return packed.groupBy("bucket").applyInArrow(run, "part bigint, docs binary, places binary")
+def _with_marks(texts: DataFrame, marks: DataFrame, parts: int, row, kinds: str) -> DataFrame:
+    """Apply ``row(doc_id, text, places)``, which yields rows, to every text and its places."""
+    names = [k.split()[0] for k in kinds.split(", ")]
 
+    def run(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        doc, place = _unpacked(marks)
+        ids = texts["doc_id"].to_numpy()
+        rows = [r for i, j, d, text in zip(np.searchsorted(doc, ids), np.searchsorted(doc, ids, side="right"),
+                                           ids.tolist(), texts["text"])
+                for r in row(d, text.as_py(), place[i:j])]
+        types = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+        columns = list(zip(*rows)) or [()] * len(names)
+        return pa.table([pa.array(c, types[k.split()[1]]) for c, k in zip(columns, kinds.split(", "))], names)
 
-def _spans(places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the stretches that strings at the sorted ``places`` cover."""
-    gap = np.flatnonzero(np.diff(places) > length) + 1
-    return places[np.append(0, gap)], places[np.append(gap - 1, len(places) - 1)] + length
+    by_part = texts.withColumn("part", F.expr(f"pmod(doc_id, {parts}L)")).groupBy("part")
+    return by_part.cogroup(marks.groupBy("part")).applyInArrow(run, kinds)
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, rounds: int = ROUNDS) -> DataFrame:
+def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` (of the
     bytes left).
 
     ``doc_id`` is a whole number, and the first occurrence is that in the document of
-    the smallest. Null texts are empty, texts under ``length`` bytes stay whole. Rows
+    the smallest. Null texts are empty, texts under ``LENGTH`` bytes stay whole. Rows
     without an id, or that repeat one, are treated as one document's text each and share
     what is removed.
     """
     spark = docs.sparkSession
-    parts = buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"),
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.lit(0).cast("long").alias("at"),
                         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    found = None
-    for turn in range(rounds):
-        marks = write_once(repeated(suffixes(texts, length, turn, rounds, buckets), parts), "repeats")
-        found = marks if found is None else found.union(marks)
-        free_shuffles(spark)
-
-    def run(texts: pa.Table, marks: pa.Table) -> pa.Table:
-        doc = np.concatenate([np.zeros(0, np.int64)] + [np.frombuffer(x.as_buffer(), np.int64) for x in marks["docs"]])
-        place = np.concatenate([np.zeros(0, np.int64)] + [np.frombuffer(x.as_buffer(), np.int64) for x in marks["places"]])
-        order = np.lexsort((place, doc))
-        doc, place = doc[order], place[order]
-        ids = texts["doc_id"].to_numpy()
-        out = {"doc_id": ids, "n_bytes": [], "n_removed": [], "n_spans": [], "kept_sha256": []}
-        for i, j, text in zip(np.searchsorted(doc, ids), np.searchsorted(doc, ids, side="right"), texts["text"]):
-            text = text.as_py()
-            starts, ends = _spans(place[i:j], length) if j > i else ([], [])
-            kept = b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
-            for name, value in (("n_bytes", len(text)), ("n_removed", len(text) - len(kept)),
-                                ("n_spans", len(starts)), ("kept_sha256", hashlib.sha256(kept).hexdigest())):
-                out[name].append(value)
-        return pa.Table.from_pydict(out, pa.schema([
-            ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
-            ("kept_sha256", pa.string())]))
-
-    by_part = texts.withColumn("part", F.expr(f"pmod(doc_id, {parts}L)")).groupBy("part")
-    return by_part.cogroup(found.groupBy("part")).applyInArrow(
-        run, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+    def near_repeats(doc, text, places):
+        for a, b in zip(*_spans(places, PERIOD - 1, LENGTH)):
+            yield doc, a, text[a:b]
+
+    def what_is_left(doc, text, places):
+        starts, ends = _spans(places, 0, LENGTH)
+        kept = b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
+        yield doc, len(text), len(text) - len(kept), len(starts), hashlib.sha256(kept).hexdigest()
+
+    ranked = _in_rounds(texts, LENGTH - PERIOD + 1, COVER_ROUNDS, parts, cover=True)
+    candidates = write_once(_with_marks(texts, ranked, parts, near_repeats, "doc_id bigint, at bigint, text binary"),
+                            "candidates")
+    free_shuffles(spark)
+    found = _in_rounds(candidates, LENGTH, ROUNDS, parts, cover=False)
+    return _with_marks(texts, found, parts, what_is_left,
+                       "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")

@@ -197,9 +197,9 @@ def repeated(packed: DataFrame, parts: int, cover: bool) -> DataFrame:
 
 def _in_rounds(texts: DataFrame, length: int, rounds: int, parts: int, cover: bool) -> DataFrame:
     """Repeated places, found one round of buckets after the other."""
-    found = None
+    found, buckets = None, max(1, parts // 2)  # a round has a fraction of all suffixes
     for turn in range(rounds):
-        marks = write_once(repeated(suffixes(texts, length, turn, rounds, parts, cover), parts, cover), "repeats")
+        marks = write_once(repeated(suffixes(texts, length, turn, rounds, buckets, cover), parts, cover), "repeats")
         found = marks if found is None else found.union(marks)
         free_shuffles(texts.sparkSession)
     return found

@@ -119,9 +119,13 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse(html: str) -> Node:
+    """The page's tree, up to the first declaration that the parser can't read."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    try:
+        builder.feed(html)
+        builder.close()
+    except AssertionError:  # raised for declarations such as ``<![foo[x]]>``
+        pass
     return builder.root
 
 
@@ -256,11 +260,16 @@ def extract_summary_pairs(batches):
         yield pa.RecordBatch.from_pydict(out, schema=PAIR_SCHEMA)
 
 
+def _plausible(count: int) -> int:
+    """``count``, or 0 where a pager names a million pages or more."""
+    return count if count < 1_000_000 else 0
+
+
 def extract_pager(batches):
     """mapInArrow body: (page_id, html) batches to page counts."""
     for rows in _pages(batches):
         out = {"page_id": [], "n_pages": []}
         for page_id, html in rows:
             out["page_id"].append(page_id)
-            out["n_pages"].append(1 if html is None else pager_count(parse(html)))
+            out["n_pages"].append(1 if html is None else _plausible(pager_count(parse(html))))
         yield pa.RecordBatch.from_pydict(out, schema=PAGER_SCHEMA)

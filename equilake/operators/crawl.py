@@ -128,7 +128,7 @@ def coverage(pages: DataFrame) -> DataFrame:
              .groupBy(*SCREEN_VIEW)
              .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")))
     counts = page_counts(pages.join(pager.select("page_id"), "page_id", "left_semi"))
-    expected = (pager.join(counts, "page_id")
+    expected = (pager.join(counts.where("n_pages > 0"), "page_id")
                 .select(*SCREEN_VIEW, F.explode(F.sequence(F.lit(1), (F.col("n_pages") - 1) * 20 + 1,
                                                            F.lit(20))).alias("page_offset")))
     landed = ok.select(*SCREEN_VIEW, "page_offset").distinct().withColumn("landed", F.lit(True))

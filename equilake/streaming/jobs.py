@@ -173,7 +173,8 @@ def tick_bars_stream_job(spark: SparkSession, source: str, bars_table: str, open
         kept = valid.where(delay <= lateness_us)
         kept = kept.withColumn("bar_month", F.trunc("bar_date", "month"))
         if _table_exists(spark, seen_table):
-            seen = (spark.read.parquet(seen_table)
+            # Without a schema, a table that holds no trade yet can't be read.
+            seen = (spark.read.schema("trade_id bigint, batch_id int, bar_month date").parquet(seen_table)
                     .join(kept.select("bar_month").distinct(), "bar_month", "left_semi")
                     .where(F.col("batch_id") < batch_id).select("trade_id", "bar_month"))
             kept = kept.join(seen, ["trade_id", "bar_month"], "left_anti")

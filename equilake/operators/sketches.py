@@ -74,7 +74,7 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame
     back to the per-key counts.
     """
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    total = df.agg(F.count(F.lit(1)).alias("__total"))
+    total = per_key.agg(F.sum("__n").alias("__total"))
     return (scalar_join(per_key, total)
             .select(key, (F.col("__n") / F.col("__total")).alias("share"))
             .where(F.col("share") >= min_share))

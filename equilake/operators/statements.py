@@ -39,7 +39,7 @@ def merge_items(items: DataFrame) -> DataFrame:
     k = keyed_items(items)
     winner = F.max_by(F.struct("value", "fetched_at"), F.struct("fetched_at", "value"))
     return (k.groupBy(*ITEM_KEY)
-            .agg(winner.alias("__w"), (F.count_distinct("value") >= 2).alias("restated"))
+            .agg(winner.alias("__w"), F.coalesce(F.min("value") < F.max("value"), F.lit(False)).alias("restated"))
             .select(*ITEM_KEY, "__w.value", "__w.fetched_at", "restated"))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equilake.functions.numbers import nan_to_null, scalar_join, utc_date
+from equilake.functions.numbers import nan_to_null, utc_date
 
 TRADE_COLUMNS = ["trade_id", "symbol", "ts", "price", "size", "venue", "received_at"]
 BAR_COLUMNS = ["symbol", "bar_start", "open", "high", "low", "close", "volume"]
@@ -123,13 +123,8 @@ def aligned_panel(values: DataFrame, selection: DataFrame, date_col: str,
                   key_col: str, value_cols: Sequence[str]) -> DataFrame:
     """Dense panel: every selected key on every date present in ``values``.
 
-    ``selection`` (one row per key, with its attributes) comes from a
-    catalogue, so it is small by construction; it is gathered into one array
-    and attached to the distinct dates, then the values are left-joined, so
-    gaps stay NULL.
+    ``selection`` has one row per key, with its attributes. The result is dense, so
+    every date meets every key; the values are left-joined, so gaps stay NULL.
     """
-    sel_cols = selection.columns
-    picked = selection.agg(F.collect_list(F.struct(*sel_cols)).alias("__sel"))
-    dates = values.select(date_col).distinct()
-    grid = scalar_join(dates, picked).select(date_col, F.inline("__sel"))
+    grid = values.select(date_col).distinct().crossJoin(selection)
     return grid.join(values.select(key_col, date_col, *value_cols), [key_col, date_col], "left")

@@ -105,12 +105,18 @@ def metric_value_typing(spark: SparkSession, base_dir: str) -> DataFrame:
 def stock_summary(spark: SparkSession, base_dir: str, tickers=None) -> DataFrame:
     """Typed metric map per ticker and snapshot, or an error row when blocked.
 
-    ``tickers`` (optional) restricts the result; they are upper-cased.
+    ``tickers`` (optional) restricts the pages before any is parsed; they are upper-cased.
     """
-    out = su.stock_summary(_pages(spark, base_dir))
+    pages = _pages(spark, base_dir)
     if tickers is not None:
-        out = out.where(F.col("ticker").isin([t.upper() for t in tickers]))
-    return out
+        pages = pages.where(summary_ticker(F.col("url")).isin([t.upper() for t in tickers]))
+    return su.stock_summary(pages)
+
+
+def stock_summary_job(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
+    """Keep the metrics of every summary page as a table, so pages are parsed once."""
+    stock_summary(spark, base_dir).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def metric_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,7 +167,10 @@ def _merged(spark: SparkSession, base_dir: str) -> DataFrame:
 def screener_run(spark: SparkSession, base_dir: str, limit: int = 50) -> DataFrame:
     """Per screen and snapshot: the merged, typed rows of the first ``limit``
     tickers (0: all), one row per ticker and column."""
-    merged = _merged(spark, base_dir)
+    return _typed_screens(_merged(spark, base_dir), limit)
+
+
+def _typed_screens(merged: DataFrame, limit: int) -> DataFrame:
     pos = sc.positions(merged, limit)
     return (sc.typed_cells(merged).join(pos, sc.SCREEN + ["ticker"])
             .select(*sc.SCREEN, "position", "ticker", "column", "num_value", "text_value"))
@@ -169,7 +178,7 @@ def screener_run(spark: SparkSession, base_dir: str, limit: int = 50) -> DataFra
 
 def _json_scalar(col):
     """JSON text of one value ('null' for NULL), via Spark's own JSON writer."""
-    return F.regexp_extract(F.to_json(F.array(col)), r"^\[(.*)\]$", 1)
+    return F.regexp_extract(F.to_json(F.array(col)), r"(?s)^\[(.*)\]$", 1)
 
 
 def screener_records(run: DataFrame) -> DataFrame:
@@ -186,20 +195,48 @@ def screener_records(run: DataFrame) -> DataFrame:
     return grouped.select(*sc.SCREEN, "position", "ticker", record.alias("record"))
 
 
+def screener_records_export(spark: SparkSession, base_dir: str, limit: int = 50) -> DataFrame:
+    """One JSON record per kept ticker of every screen, with the screen's row count."""
+    records = materialize(screener_records(screener_run(spark, base_dir, limit)))
+    # Positions number a screen's tickers from 1, so the last one is their count.
+    counts = records.groupBy(*sc.SCREEN).agg(F.max("position").cast("long").alias("row_count"))
+    return records.join(counts, sc.SCREEN).select(*sc.SCREEN, "position", "ticker", "row_count", "record")
+
+
+def screener_records_export_job(spark: SparkSession, base_dir: str, out_path: str, limit: int = 50) -> DataFrame:
+    """Write the record table."""
+    screener_records_export(spark, base_dir, limit).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def screener_strict_typing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merged screener cells, each column numeric only if all of its cells are numbers."""
+    return sc.strict_typed_cells(_merged(spark, base_dir))[0]
+
+
+def screener_strict_typing_job(spark: SparkSession, base_dir: str, out_path: str, rejected_path: str) -> DataFrame:
+    """Write the typed cells, and the rejected screens with the column that spoiled each."""
+    typed, rejected = sc.strict_typed_cells(_merged(spark, base_dir))
+    typed.write.mode("overwrite").parquet(out_path)
+    rejected.write.mode("overwrite").parquet(rejected_path)
+    return spark.read.parquet(out_path)
+
+
 def screener_run_job(spark: SparkSession, base_dir: str, out_path: str, url: str | None = None,
                      filters: str | None = None, order: str = "-roa", limit: int = 50) -> DataFrame:
     """Run one screen request (a screener URL, or filters and order) over every
     landed snapshot: write one JSON record per kept ticker and return the row
-    count per screen after the limit."""
+    count per screen after the limit. Only the screen's own pages are parsed."""
     if url is not None:
         probe = spark.createDataFrame([(url,)], "url string")
-        picked = probe.select(query_param(F.col("url"), "f").alias("filters"),
-                              F.coalesce(query_param(F.col("url"), "o"), F.lit("-roa")).alias("order_by"))
-    else:
-        if not filters:
-            raise ValueError("a screen needs filters")
-        picked = spark.createDataFrame([(filters, order)], "filters string, order_by string")
-    run = screener_run(spark, base_dir, limit).join(picked, ["filters", "order_by"], "left_semi")
+        filters, order = probe.select(query_param(F.col("url"), "f"),
+                                      F.coalesce(query_param(F.col("url"), "o"), F.lit("-roa"))).first()
+    if not filters:
+        raise ValueError("a screen needs filters")
+    pages = _pages(spark, base_dir).where(
+        (query_param(F.col("url"), "f") == filters)
+        & (F.coalesce(query_param(F.col("url"), "o"), F.lit("-roa")) == order))
+    run = _typed_screens(sc.merged_cells(pages), limit)
     screener_records(run).select("record").write.mode("overwrite").text(out_path)
     return run.groupBy(*sc.SCREEN).agg(F.count_distinct("ticker").alias("count"))
 
@@ -228,6 +265,13 @@ def ranked_screener(spark: SparkSession, base_dir: str) -> DataFrame:
         "industry_rank_roa", "industry_rank_p_fcf", "score", "industry_score", "position")
 
 
+def ranked_screener_job(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
+    """Write the ranked screens, replacing the snapshots that were ranked anew."""
+    (ranked_screener(spark, base_dir).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("snapshot_date").parquet(out_path))
+    return spark.read.parquet(out_path)
+
+
 def screen_result_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tickers entering or leaving each screen between consecutive crawls."""
     pages = _pages(spark, base_dir)

@@ -95,8 +95,8 @@ def macro_report(spark: SparkSession, base_dir: str, series: Sequence[str] | Non
 
 
 def macro_report_job(spark: SparkSession, base_dir: str, out_path: str, **params) -> None:
-    """Write the report as JSON lines, echoing series, look-back and latest-only."""
-    macro_report(spark, base_dir, **params).coalesce(1).write.mode("overwrite").json(out_path)
+    """Write the report as JSON lines, one file a task, echoing series, look-back and latest-only."""
+    macro_report(spark, base_dir, **params).write.mode("overwrite").json(out_path)
 
 
 def macro_revision_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.functions.numbers import scalar_join
+from equilake.functions.numbers import nan_to_null, scalar_join, utc_date
 from equilake.operators import macro as mo
 from equilake.operators import sketches
 from equilake.operators import trades as to
@@ -31,7 +31,8 @@ def ticks_ingest_job(spark: SparkSession, base_dir: str, out_path: str,
     failure rewrites whole trade dates and never repeats a trade_id.
     """
     valid, bad = to.split_trades(read_table(spark, base_dir, "ticks"))
-    (valid.repartition("trade_date").write.mode("overwrite")
+    # Ranges put few files in each date and split a busy date over several tasks.
+    (valid.repartitionByRange("trade_date", "trade_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("trade_date").parquet(out_path))
     bad.write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(out_path)
@@ -98,6 +99,26 @@ def market_price_panel(spark: SparkSession, base_dir: str, symbols=None, as_of=N
     return _market_panel(spark, base_dir, bars, symbols, as_of)
 
 
+def price_panel(spark: SparkSession, base_dir: str, symbols=None, as_of=None, period_days: int = 730) -> DataFrame:
+    """Open, high, low, close and volume of ``symbols`` (default: the market series of the
+    catalogue) over ``period_days`` up to ``as_of`` (default: the latest landed bar).
+
+    Every symbol has a row for each date on which any of them has a bar; gaps stay null.
+    """
+    bars = read_table(spark, base_dir, "price_bars").dropDuplicates(["symbol", "bar_start"])
+    selection = mo.select_series(read_table(spark, base_dir, "series_catalogue"), symbols, "market",
+                                 defaults_only=False)
+    selection = selection.select(F.col("series_id").alias("symbol"), "name").dropDuplicates(["symbol"])
+    latest = _as_of_frame(spark, as_of, read_table(spark, base_dir, "price_bars"), "bar_start")
+    prices = ["open", "high", "low", "close"]
+    kept = (scalar_join(bars, latest)
+            .where(F.col("bar_start").between(F.date_sub("__as_of", period_days), F.col("__as_of")))
+            .join(selection.select("symbol"), "symbol", "left_semi")
+            .select("symbol", "bar_start", *[nan_to_null(F.col(c)).alias(c) for c in prices], "volume"))
+    return to.aligned_panel(kept, selection, "bar_start", "symbol", [*prices, "volume"]).select(
+        "name", "symbol", "bar_start", *prices, "volume")
+
+
 def market_panel_from_ticks(spark: SparkSession, base_dir: str, symbols=None, as_of=None) -> DataFrame:
     """The market panel built from trade prints instead of vendor bars."""
     bars = to.bars_from_trades(valid_trades(spark, base_dir), "week")
@@ -110,8 +131,12 @@ def late_tick_report(spark: SparkSession, base_dir: str, allowed_lateness_second
 
 
 def approx_distinct_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated number of distinct symbols traded per UTC day."""
-    return sketches.approx_distinct(valid_trades(spark, base_dir), "symbol", ["trade_date"], "symbols")
+    """Estimated number of distinct symbols traded per UTC day.
+
+    Redelivered trades don't change it, so they are left in."""
+    trades = (read_table(spark, base_dir, "ticks").where(to.trade_problem().isNull())
+              .select("symbol", utc_date(F.col("ts")).alias("trade_date")))
+    return sketches.approx_distinct(trades, "symbol", ["trade_date"], "symbols")
 
 
 def heavy_symbols(spark: SparkSession, base_dir: str, min_share: float = 0.01) -> DataFrame:

@@ -60,7 +60,8 @@ def ticks_stream_ingest_job(spark: SparkSession, source: str, table: str, quaran
             seen = (spark.read.schema(_trade_table_schema()).parquet(table)
                     .join(dates, "trade_date", "left_semi").select("trade_id", "trade_date"))
             valid = valid.join(seen, ["trade_id", "trade_date"], "left_anti")
-        valid.repartition("trade_date").write.mode("append").partitionBy("trade_date").parquet(table)
+        # Ranges put few files in each date and split a busy date over several tasks.
+        valid.repartitionByRange("trade_date", "trade_id").write.mode("append").partitionBy("trade_date").parquet(table)
         tagged.unpersist()
 
     run_to_completion(stream, checkpoint, batch)
@@ -167,9 +168,13 @@ def tick_bars_stream_job(spark: SparkSession, source: str, bars_table: str, open
         valid = (df.where(to.trade_problem().isNull()).dropDuplicates(["trade_id"])
                  .withColumn("bar_date", utc_date(F.col("ts"))).persist())
         delay = F.unix_micros("received_at") - F.unix_micros("ts")
-        (valid.where(delay > lateness_us)
-         .select("symbol", F.col("bar_date").alias("trade_date"), "trade_id", "ts", "received_at")
-         .write.mode("overwrite").parquet(f"{late_table}/batch_id={batch_id}"))
+        late = valid.where(delay > lateness_us).select(
+            "symbol", F.col("bar_date").alias("trade_date"), "trade_id", "ts", "received_at")
+        if _table_exists(spark, late_table):  # a late trade that is delivered again counts once
+            counted = (spark.read.schema("trade_id bigint, batch_id int").parquet(late_table)
+                       .where(F.col("batch_id") < batch_id).select("trade_id"))
+            late = late.join(counted, "trade_id", "left_anti")
+        (late.write.mode("overwrite").parquet(f"{late_table}/batch_id={batch_id}"))
         kept = valid.where(delay <= lateness_us)
         kept = kept.withColumn("bar_month", F.trunc("bar_date", "month"))
         if _table_exists(spark, seen_table):
@@ -193,7 +198,7 @@ def tick_bars_stream_job(spark: SparkSession, source: str, bars_table: str, open
         state.write(merged.where(~closed), batch_id)
         merged.unpersist()
         (kept.select("trade_id", "bar_month", F.lit(batch_id).alias("batch_id"))
-         .repartition("bar_month").write.mode("append").partitionBy("bar_month").parquet(seen_table))
+         .repartitionByRange("bar_month", "trade_id").write.mode("append").partitionBy("bar_month").parquet(seen_table))
         valid.unpersist()
 
     run_to_completion(stream, checkpoint, batch)

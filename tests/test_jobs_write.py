@@ -3,6 +3,9 @@
 import json
 import os
 import tempfile
+from collections import Counter
+
+import pytest
 
 from equilake.plans import company, crawl, fundamentals, macro, statements, trades
 
@@ -64,3 +67,20 @@ def test_screener_run_job_by_url_and_filters(spark, sf001):
     counts2 = crawl.screener_run_job(spark, sf001, f"{root}/by_filters", filters=screen.filters,
                                      order=screen.order_by, limit=5).collect()
     assert sorted(map(tuple, counts)) == sorted(map(tuple, counts2))
+
+
+def test_screen_url_without_filters_is_refused(spark, sf001, tmp_path):
+    with pytest.raises(ValueError, match="filters"):
+        crawl.screener_run_job(spark, sf001, str(tmp_path / "out"), url="https://example.com/screener.ashx?v=111")
+
+
+def test_records_hold_every_column_of_their_screen(spark, sf001):
+    cells = {}
+    for r in crawl.screener_run(spark, sf001, 5).collect():
+        value = r.text_value if r.num_value is None else r.num_value
+        cells.setdefault((r.snapshot_date, r.filters, r.order_by, r.ticker), {"ticker": r.ticker})[r.column] = value
+    rows = crawl.screener_records_export(spark, sf001, 5).collect()
+    assert {tuple(r[k] for k in ("snapshot_date", "filters", "order_by", "ticker")): json.loads(r.record)
+            for r in rows} == cells
+    sizes = Counter(k[:3] for k in cells)
+    assert all(r.row_count == sizes[r.snapshot_date, r.filters, r.order_by] for r in rows)

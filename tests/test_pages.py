@@ -147,8 +147,9 @@ def test_strict_typing_and_coalesce(spark):
     pages = _pages(spark, [(1, URL.format(v=111, r="&r=1"), 200, v111),
                            (2, URL.format(v=121, r="&r=1"), 200, v121)])
     merged = sc.merged_cells(pages)
-    strict = {(r.ticker, r.column): (r.num_value, r.text_value)
-              for r in sc.strict_typed_cells(merged).collect()}
+    typed, rejected = sc.strict_typed_cells(merged)
+    strict = {(r.ticker, r.column): (r.num_value, r.text_value) for r in typed.collect()}
+    assert rejected.count() == 0
     assert strict[("aaa", "roa")] == (5.0, None) and strict[("bbb", "roa")] == (None, None)
     assert strict[("aaa", "beta")] == (None, "1.2")   # one '-' keeps a plain column as text
     plain = {(r.ticker, r.column): r.raw for r in merged.collect()}
@@ -157,6 +158,15 @@ def test_strict_typing_and_coalesce(spark):
     assert filled[("bbb", "note")] == "x"
 
 
+def test_strict_typing_rejects_screen_with_junk_in_percent_column(spark):
+    page = screener_html(["Ticker", "ROA", "Volume"], [["AAA", "5%", "1,200"], ["BBB", "n/a", "3"]])
+    merged = sc.merged_cells(_pages(spark, [(1, URL.format(v=111, r="&r=1"), 200, page)]))
+    typed, rejected = sc.strict_typed_cells(merged)
+    assert typed.count() == 0 and [r.column for r in rejected.collect()] == ["roa"]
+    plain = sc.strict_typed_cells(merged.where("column <> 'roa'"))[0]
+    assert sorted(r.num_value for r in plain.collect()) == [3.0, 1200.0]
+
+
 def test_retry_plan_and_result_diff(spark, tmp_path):
     from equilake.plans import crawl as jobs
 

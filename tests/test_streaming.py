@@ -58,7 +58,7 @@ def test_tick_bars_stream_matches_batch(spark):
     for k in range(0, 80, 20):
         _land(spark, src, rows[k:k + 20])
     # Late prints are landed early and a redelivered print late: arrival order is scrambled.
-    _land(spark, src, rows[:5])
+    _land(spark, src, rows[:8])
     S.tick_bars_stream_job(spark, src, f"{root}/bars", f"{root}/open", f"{root}/late", f"{root}/seen",
                            f"{root}/ck", max_files_per_trigger=1)
     S.tick_bars_stream_job(spark, src, f"{root}/bars", f"{root}/open", f"{root}/late", f"{root}/seen",
@@ -73,7 +73,7 @@ def test_tick_bars_stream_matches_batch(spark):
     b = sorted(tuple(r) for r in batch.select(*cols).collect())
     assert a == b
     assert closed.count() > 0                                  # some bars were final early
-    late = spark.read.parquet(f"{root}/late").select("trade_id").distinct().count()
+    late = spark.read.parquet(f"{root}/late").count()  # redelivered late trades count once
     assert late == len([i for i in range(80) if i % 7 == 0])
     assert os.path.isdir(f"{root}/ck")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from equilake.functions.ordering import positions
 from equilake.llm.common import text_or_empty, write_once
 from equilake.llm.components import components
 
@@ -70,6 +71,8 @@ def link_quotes(messages: DataFrame) -> DataFrame:
               .join(parents, "message_id", "left").join(groups.withColumnRenamed("node", "message_id"),
                                                         "message_id", "left")
               .withColumn("conversation_id", F.coalesce("component", "message_id")))
-    # An answer always has a larger id than what it answers.
-    position = F.row_number().over(Window.partitionBy("conversation_id").orderBy("message_id")) - 1
-    return joined.select("conversation_id", position.alias("position"), "message_id", "parent_id", "role", "text")
+    # An answer always has a larger id than what it answers. A conversation may be
+    # longer than one task can hold, so its messages are numbered in ranges.
+    numbered = positions(joined, ["conversation_id"], [F.col("message_id"), F.col("role"), F.col("text")])
+    return numbered.select("conversation_id", (F.col("position") - 1).alias("position"), "message_id", "parent_id",
+                           "role", "text")

@@ -44,23 +44,28 @@ def require_complete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.na.drop(subset=list(columns))
 
 
+def yields(fund: DataFrame, on_zero: str = "inf") -> DataFrame:
+    """Earnings yield and return on capital of every row with complete inputs.
+
+    A non-zero EBIT over a zero denominator is +/-infinity unless ``on_zero='null'``.
+    """
+    capital = F.col("working_capital") + F.col("net_tangible_assets")
+    return require_complete(fund, MAGIC_FORMULA_INPUTS).select(
+        *KEY, "sector_key",
+        signed_ratio(F.col("ebit"), F.col("enterprise_value"), on_zero).alias("earnings_yield"),
+        signed_ratio(F.col("ebit"), capital, on_zero).alias("return_on_capital"))
+
+
 def magic_formula(fund: DataFrame, by: Sequence[str] = ("snapshot_date",),
                   method: str = "distributed", on_zero: str = "inf") -> DataFrame:
     """Earnings yield, return on capital, their ranks and the two totals.
 
     Ranks are descending (higher yield is better) over each snapshot and again
     within each ``sector_key`` of a snapshot; totals add a row's two ranks.
-    A non-zero EBIT over a zero denominator is +/-infinity (ranked beyond every
-    finite yield) unless ``on_zero='null'``.
+    Infinite yields (see :func:`yields`) rank beyond every finite one.
     """
     by = list(by)
-    df = (require_complete(fund, MAGIC_FORMULA_INPUTS)
-          .select(*KEY, "sector_key",
-                  signed_ratio(F.col("ebit"), F.col("enterprise_value"), on_zero).alias("earnings_yield"),
-                  signed_ratio(F.col("ebit"),
-                               F.col("working_capital") + F.col("net_tangible_assets"), on_zero
-                               ).alias("return_on_capital")))
-    df = average_ranks(df, [
+    df = average_ranks(yields(fund, on_zero), [
         ([RankSpec("earnings_yield", "earnings_yield_rank", False),
           RankSpec("return_on_capital", "return_on_capital_rank", False)], by),
         ([RankSpec("earnings_yield", "_ey_sector_rank", False),

@@ -44,6 +44,16 @@ def latest_observations(obs: DataFrame) -> DataFrame:
         .select(*OBS_KEY, "__w.value", "__w.fetched_at", "versions"))
 
 
+def newest_observations(stored: DataFrame) -> DataFrame:
+    """One row per (series_id, date) of loaded observations: the latest fetch decides,
+    and ``versions`` is the largest count that any load found."""
+    rest = [c for c in stored.columns if c not in (*OBS_KEY, "versions")]
+    order = F.struct("fetched_at", "versions", "value")
+    return (stored.groupBy(*OBS_KEY).agg(F.max_by(F.struct(*rest), order).alias("__w"),
+                                         F.max("versions").alias("versions"))
+            .select(*OBS_KEY, *[F.col("__w")[c].alias(c) for c in rest], "versions"))
+
+
 def with_names(obs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Attach the catalogue display name (NULL when the catalogue lacks the series)."""
     return obs.join(catalogue.select("series_id", "name"), "series_id", "left")

@@ -43,6 +43,15 @@ def merge_items(items: DataFrame) -> DataFrame:
             .select(*ITEM_KEY, "__w.value", "__w.fetched_at", "restated"))
 
 
+def newest_items(stored: DataFrame) -> DataFrame:
+    """One row per key of merged items: the latest fetch decides, and a value that
+    differs from another one of its key counts as restated."""
+    winner = F.max_by(F.struct("value", "fetched_at"), F.struct("fetched_at", "value"))
+    restated = F.bool_or("restated") | F.coalesce(F.min("value") < F.max("value"), F.lit(False))
+    return (stored.groupBy(*ITEM_KEY).agg(winner.alias("__w"), restated.alias("restated"))
+            .select(*ITEM_KEY, "__w.value", "__w.fetched_at", "restated"))
+
+
 def pivot_items(merged: DataFrame, statement: str, items: Sequence[str] = DEFAULT_INCOME_ITEMS,
                 last_date_only: bool = False) -> DataFrame:
     """One row per (ticker, period_end) of ``statement``, one column per item.

@@ -141,7 +141,8 @@ def sector_valuation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_tickers"),
         F.avg(roc).alias("mean_return_on_capital"),
         best.alias("best_ticker"))
-    med = sketches.medians(mf, "earnings_yield", keys, "median_earnings_yield")
+    med = sketches.medians(fo.yields(load_fundamentals(spark, base_dir)), "earnings_yield", keys,
+                           "median_earnings_yield")
     return stats.join(med, keys, "left").select(
         *keys, "n_tickers", "median_earnings_yield", "mean_return_on_capital", "best_ticker")
 
@@ -229,5 +230,5 @@ def approx_rank_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_sector_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Earnings-yield quartiles per snapshot and sector key (nearest-rank
     order statistics of the finite yields)."""
-    return sketches.quartiles(magic_formula(spark, base_dir), "earnings_yield",
-                                     ["snapshot_date", "sector_key"])
+    return sketches.quartiles(fo.yields(load_fundamentals(spark, base_dir)), "earnings_yield",
+                              ["snapshot_date", "sector_key"])

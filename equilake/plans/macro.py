@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from equilake.functions.numbers import scalar_join, utc_date
 from equilake.operators import macro as mo
 from equilake.operators.trades import aligned_panel
-from equilake.sources.tables import read_table
+from equilake.sources.tables import read_table, upsert
 
 
 def observations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,16 +28,15 @@ def macro_observations_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def macro_observations_load_job(spark: SparkSession, base_dir: str, out_path: str,
                                 quarantine_path: str) -> DataFrame:
-    """Write the observation table and the quarantined payload ids.
+    """Add the landed observations to their table and write the quarantined payload ids.
 
-    The table is recomputed from every landed payload, so a re-run after a
-    failure rewrites identical rows.
+    The table is partitioned by ``year``. Observations of payloads that were archived
+    since stay in it, and a re-run changes nothing.
     """
     obs, bad = mo.parse_payloads(read_table(spark, base_dir, "macro_payloads"))
     latest = mo.with_names(mo.latest_observations(obs), read_table(spark, base_dir, "series_catalogue"))
-    latest.write.mode("overwrite").parquet(out_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(out_path)
+    return upsert(latest.withColumn("year", F.year("date")), out_path, "year", mo.newest_observations)
 
 
 def _as_of(spark: SparkSession, base_dir: str, as_of) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from equilake.operators import statements as so
-from equilake.sources.tables import read_table
+from equilake.sources.tables import read_table, upsert
 
 
 def statement_items_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -16,15 +16,11 @@ def statement_items_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def statement_items_merge_job(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
-    """Write the merged statement table, partitioned by statement.
+    """Add the landed items to the merged statement table, partitioned by statement.
 
-    The merge is a pure function of the landed items, so a re-run after a
-    failure rewrites the same rows and leaves the table unchanged.
+    Items whose landed files were archived since stay in it, and a re-run changes nothing.
     """
-    merged = statement_items_merge(spark, base_dir)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("statement").parquet(out_path))
-    return spark.read.parquet(out_path)
+    return upsert(statement_items_merge(spark, base_dir), out_path, "statement", so.newest_items)
 
 
 def statement_pivot(spark: SparkSession, base_dir: str,

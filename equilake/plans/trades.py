@@ -78,11 +78,14 @@ def _as_of_frame(spark: SparkSession, as_of, fallback: DataFrame, col: str) -> D
     return spark.createDataFrame([(as_of,)], "__as_of date")
 
 
-def _market_panel(spark: SparkSession, base_dir: str, bars: DataFrame, symbols, as_of) -> DataFrame:
-    catalogue = read_table(spark, base_dir, "series_catalogue")
-    selection = mo.select_series(catalogue, symbols, "market", defaults_only=False)
-    selection = selection.select(F.col("series_id").alias("symbol"), "name")
-    asof = _as_of_frame(spark, as_of, bars, "bar_start")
+def _market_symbols(spark: SparkSession, base_dir: str, symbols) -> DataFrame:
+    """``symbol`` and ``name`` of the chosen series, or of all market series."""
+    selection = mo.select_series(read_table(spark, base_dir, "series_catalogue"), symbols, "market",
+                                 defaults_only=False)
+    return selection.select(F.col("series_id").alias("symbol"), "name")
+
+
+def _market_panel(bars: DataFrame, selection: DataFrame, asof: DataFrame) -> DataFrame:
     kept = (scalar_join(bars, asof)
             .where(F.col("bar_start").between(F.date_sub("__as_of", 730), F.col("__as_of")))
             .join(selection.select("symbol"), "symbol", "left_semi")
@@ -95,8 +98,9 @@ def _market_panel(spark: SparkSession, base_dir: str, bars: DataFrame, symbols,
 def market_price_panel(spark: SparkSession, base_dir: str, symbols=None, as_of=None) -> DataFrame:
     """Weekly OHLC4 of each market symbol over the two years up to ``as_of``
     (default: the latest landed bar), aligned on the union of bar dates."""
-    bars = read_table(spark, base_dir, "price_bars").dropDuplicates(["symbol", "bar_start"])
-    return _market_panel(spark, base_dir, bars, symbols, as_of)
+    landed = read_table(spark, base_dir, "price_bars")
+    return _market_panel(landed.dropDuplicates(["symbol", "bar_start"]), _market_symbols(spark, base_dir, symbols),
+                         _as_of_frame(spark, as_of, landed, "bar_start"))
 
 
 def price_panel(spark: SparkSession, base_dir: str, symbols=None, as_of=None, period_days: int = 730) -> DataFrame:
@@ -106,9 +110,7 @@ def price_panel(spark: SparkSession, base_dir: str, symbols=None, as_of=None, pe
     Every symbol has a row for each date on which any of them has a bar; gaps stay null.
     """
     bars = read_table(spark, base_dir, "price_bars").dropDuplicates(["symbol", "bar_start"])
-    selection = mo.select_series(read_table(spark, base_dir, "series_catalogue"), symbols, "market",
-                                 defaults_only=False)
-    selection = selection.select(F.col("series_id").alias("symbol"), "name").dropDuplicates(["symbol"])
+    selection = _market_symbols(spark, base_dir, symbols).dropDuplicates(["symbol"])
     latest = _as_of_frame(spark, as_of, read_table(spark, base_dir, "price_bars"), "bar_start")
     prices = ["open", "high", "low", "close"]
     kept = (scalar_join(bars, latest)
@@ -120,9 +122,13 @@ def price_panel(spark: SparkSession, base_dir: str, symbols=None, as_of=None, pe
 
 
 def market_panel_from_ticks(spark: SparkSession, base_dir: str, symbols=None, as_of=None) -> DataFrame:
-    """The market panel built from trade prints instead of vendor bars."""
-    bars = to.bars_from_trades(valid_trades(spark, base_dir), "week")
-    return _market_panel(spark, base_dir, bars, symbols, as_of)
+    """The market panel built from trade prints instead of vendor bars (default ``as_of``:
+    the latest week with a valid trade). Only trades of the chosen symbols become bars."""
+    ticks, selection = read_table(spark, base_dir, "ticks"), _market_symbols(spark, base_dir, symbols)
+    weeks = ticks.where(to.trade_problem().isNull()).select(to.week_start(utc_date(F.col("ts"))).alias("bar_start"))
+    chosen = to.split_trades(ticks.join(selection.select("symbol"), "symbol", "left_semi"))[0]
+    return _market_panel(to.bars_from_trades(chosen, "week"), selection,
+                         _as_of_frame(spark, as_of, weeks, "bar_start"))
 
 
 def late_tick_report(spark: SparkSession, base_dir: str, allowed_lateness_seconds: int = 86400) -> DataFrame:

@@ -7,6 +7,8 @@ infer anything from the files' footers beyond what it projects.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -108,3 +110,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True
     if check:
         check_schema(spark, path, SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def upsert(rows: DataFrame, path: str, partition: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Fold ``rows`` into the table at ``path`` and return a reader of it.
+
+    ``combine`` reduces stored and new rows to one per key. Rows whose landed files are
+    gone stay in the table, and a second run over the same files changes nothing. Spark
+    stages the new partitions beside the old ones and swaps them in when all are written,
+    so the table can be read while it is being replaced.
+    """
+    spark = rows.sparkSession
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location):
+        rows = combine(spark.read.schema(rows.schema).parquet(path).unionByName(rows))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,5 +1,6 @@
 """Writer jobs land their tables, and a second run leaves them unchanged."""
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -8,6 +9,7 @@ from collections import Counter
 import pytest
 
 from equilake.plans import company, crawl, fundamentals, macro, statements, trades
+from equilake.sources.tables import SCHEMAS
 
 
 def _snapshot(spark, path):
@@ -84,3 +86,22 @@ def test_records_hold_every_column_of_their_screen(spark, sf001):
             for r in rows} == cells
     sizes = Counter(k[:3] for k in cells)
     assert all(r.row_count == sizes[r.snapshot_date, r.filters, r.order_by] for r in rows)
+
+
+def test_tables_keep_rows_of_archived_files(spark, tmp_path):
+    day = dt.datetime(2025, 1, 2)
+    item = lambda ticker, value, fetched: (ticker, "cash_flow", dt.date(2024, 12, 31), "Free Cash Flow", value, fetched)
+    payload = lambda i, date, value: (i, "S", day + dt.timedelta(i), json.dumps(
+        {"observations": [{"date": date, "value": value}]}))
+    loads = [([item("A", 1.0, day), item("B", 2.0, day)], [payload(1, "2024-12-01", "1"), payload(2, "2025-01-01", "2")]),
+             ([item("B", 3.0, day + dt.timedelta(1))], [payload(3, "2025-01-01", "5")])]
+    for n, (items, payloads) in enumerate([*loads, loads[1]]):
+        base = str(tmp_path / f"landed{n}")
+        for name, rows in (("statement_items", items), ("macro_payloads", payloads),
+                           ("series_catalogue", [("S", "Series", "macro", True)])):
+            spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{base}/{name}.parquet")
+        merged = statements.statement_items_merge_job(spark, base, str(tmp_path / "items"))
+        loaded = macro.macro_observations_load_job(spark, base, str(tmp_path / "macro"), str(tmp_path / "bad"))
+    assert {(r.ticker, r.value, r.restated) for r in merged.collect()} == {("A", 1.0, False), ("B", 3.0, True)}
+    assert sorted((str(r.date), r.value, r.name) for r in loaded.collect()) == [
+        ("2024-12-01", 1.0, "Series"), ("2025-01-01", 5.0, "Series")]

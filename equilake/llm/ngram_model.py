@@ -1,39 +1,44 @@
-"""Word n-gram scores from a weighted backoff automaton.
+"""Word n-gram scores from a weighted backoff automaton that is kept as a table.
 
-Every word has its exact count in the training documents. Word sequences that make up
-at least ``MIN_SHARE`` of the training tokens also become states of an automaton: an
-arc reads one word and adds what the context changes about its log-probability, and a
-failure arc drops the context's first word at the cost of its backoff weight. One pass
-over a text carries the state along and sums the weights.
+The automaton's states are word sequences. An arc reads one word after a sequence, and
+a failure arc drops the sequence's first word at the cost of its backoff weight. Every
+word of the training documents is in the model, and every longer sequence that they hold
+``MIN_COUNT`` times, so the model grows with the corpus; it is a partitioned table of
+one row for each sequence and never in one place.
 
-The share bounds the automaton at any corpus size (no more than ``1 / MIN_SHARE``
-sequences of each length can reach it), so it can be sent to all tasks. The counts of
-rare words have no such bound and are joined.
+An arc's weight is stored relative to the failure path it saves. The weight of a text's
+path is then the sum over all word sequences in the text, each looked up on its own by a
+join. Two helpers of fixed size spare most of the shuffling and change no result: weights
+of sequences that make up ``COMMON_SHARE`` of the tokens are sent to all tasks, and so is
+a bitmap that tells most sequences that aren't in the model.
 
 Probabilities are interpolated: each seen continuation gives up ``DISCOUNT`` counts,
 and what a context doesn't spend on its continuations goes to the shorter context.
+
+Sequences are told apart by 64-bit hashes. Among n distinct ones about n * n / 2**65
+pairs share a hash and their counts.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equilake.llm.common import write_once
+from equilake.llm.common import free_shuffles, write_once
 
 ORDER = 3
-MIN_SHARE = 2e-6
+MIN_COUNT = 2
 DISCOUNT = 0.75
+COMMON_SHARE = 2e-6  # at most 1 / COMMON_SHARE sequences of each length can reach it
 END = b""  # the end of a text; no word is empty
-RARE = -1
-HELD_PIECES = 200_000
+HELD_WORDS = 1 << 20
+BITMAP_WORDS = 1 << 21  # of 64 bits
+TURN = 21
 
 
 def held_out(docs: DataFrame):
@@ -46,149 +51,122 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def word_counts(training: DataFrame) -> DataFrame:
-    """``word`` (bytes) and ``n`` over all training texts, summed in each task first."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
+class _Hashes(dict):
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > HELD_WORDS:
+            self.clear()
+        self[word] = value = xxhash.xxh64_intdigest(word)
+        return value
 
-        def flush():
-            return pa.record_batch([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
-                                   ["word", "n"])
 
-        for batch in batches:
-            for text in batch.column(0):
-                counts.update(tokens(text.as_py()))
-                if len(counts) > HELD_PIECES:
-                    yield flush()
-                    counts.clear()
-        yield flush()
+def hashed(texts: pa.Array, hashes: _Hashes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes of whole texts, about ``HELD_WORDS`` at a time, and each one's text number."""
+    held, sizes, first = [], [], 0
+    for text in texts:
+        words = tokens(text.as_py())
+        held.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
+        sizes.append(len(words))
+        if sum(sizes) >= HELD_WORDS:
+            yield np.concatenate(held).view(np.int64), np.repeat(np.arange(first, first + len(sizes)), sizes)
+            held, sizes, first = [], [], first + len(sizes)
+    if held:
+        yield np.concatenate(held).view(np.int64), np.repeat(np.arange(first, first + len(sizes)), sizes)
 
-    return (training.select(F.col("text").cast("binary").alias("text"))
-            .mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
-
-
-@dataclass
-class Automaton:
-    """States are numbers; 0 has no context. ``arcs`` and ``fail`` hold natural weights
-    relative to the word's own probability, which isn't part of the automaton."""
-
-    words: dict[bytes, int]
-    unigram: np.ndarray  # log10 probability of each word in ``words``
-    arcs: dict[int, tuple[int, float]] = field(default_factory=dict)  # state * size + word -> state, weight
-    fail: list[tuple[int, float]] = field(default_factory=lambda: [(0, 0.0)])
-
-    def score(self, numbers: list[int]) -> float:
-        """What contexts add to the log10 probability of a sequence of word numbers."""
-        state, total, size, arcs, fail = 0, 0.0, len(self.words), self.arcs, self.fail
-        for word in numbers:
-            if word < 0:  # no sequence holds a rare word: back off from every context
-                while state:
-                    state, weight = fail[state]
-                    total += weight
-                continue
-            arc = arcs.get(state * size + word)
-            while arc is None and state:
-                state, weight = fail[state]
-                total += weight
-                arc = arcs.get(state * size + word)
-            if arc is not None:
-                state, weight = arc
-                total += weight
-        return total
-
-
-def sequence_counts(training: DataFrame, words: dict[bytes, int], known: np.ndarray, order: int) -> DataFrame:
-    """Counts of word sequences of length ``order`` whose beginning and rest are ``known``.
-
-    A sequence is a number in base ``len(words)``; ``known`` has those one word shorter.
+
+def longer(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Keys of sequences that go on with ``words``; a single word's key is its hash."""
+    bits = keys.view(np.uint64)
+    return ((bits << np.uint64(TURN)) | (bits >> np.uint64(64 - TURN))).view(np.int64) ^ words
+
+
+def _turned(key: Column) -> Column:
+    return F.shiftleft(key, TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - TURN))
+
+
+def bitmap(keys: DataFrame) -> np.ndarray:
+    """A bit for each ``key``; keys whose bit isn't set are certainly not there."""
+    place = F.shiftright("key", 6).bitwiseAND(F.lit(BITMAP_WORDS - 1))
+    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
+    rows = keys.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(BITMAP_WORDS, np.int64)
+    bits[rows["place"].to_numpy()] = rows["bits"].to_numpy()
+    return bits
+
+
+def maybe_in(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return (bits[(keys >> 6) & (BITMAP_WORDS - 1)] >> (keys & 63)) & 1 == 1
+
+
+def sequence_counts(training: DataFrame, order: int, shorter: np.ndarray | None = None) -> DataFrame:
+    """``key``, ``context`` (the key without the last word) and ``n`` of word sequences.
+
+    A sequence can only be frequent where its beginning and its rest are, so those that
+    the bitmap ``shorter`` excludes are left out.
     """
-    size, shared = len(words), training.sparkSession.sparkContext.broadcast((words, known))
+    shared = training.sparkSession.sparkContext.broadcast(shorter)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, known = shared.value
+        hashes, known = _Hashes(), shared.value
         for batch in batches:
-            get, found = words.get, []
-            for text in batch.column(0):
-                numbers = np.array([get(w, RARE) for w in tokens(text.as_py())], np.int64)
-                if len(numbers) < order:
-                    continue
-                shorter = np.zeros(len(numbers) - order + 2, np.int64)
-                usable = np.ones(len(shorter), bool)
-                for k in range(order - 1):
-                    part = numbers[k:k + len(shorter)]
-                    shorter, usable = shorter * size + part, usable & (part >= 0)
-                place = np.minimum(np.searchsorted(known, shorter), len(known) - 1)
-                usable &= known[place] == shorter
-                both = usable[:-1] & usable[1:]
-                found.append((shorter[:-1] * size + numbers[order - 1:])[both])
-            keys, n = np.unique(np.concatenate(found or [np.zeros(0, np.int64)]), return_counts=True)
-            yield pa.record_batch([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "n"])
+            for words, text in hashed(batch.column(0), hashes):
+                keys, context = words, np.zeros(len(words), np.int64)
+                for k in range(1, order):
+                    parts, keys = keys, longer(keys[:-1], words[k:])
+                if order > 1:
+                    there = maybe_in(known, parts)
+                    usable = there[:-1] & there[1:] & (text[:len(keys)] == text[order - 1:])
+                    keys, context = keys[usable], parts[:-1][usable]
+                keys, at, n = np.unique(keys, return_index=True, return_counts=True)
+                yield pa.record_batch([pa.array(keys), pa.array(context[at]), pa.array(n.astype(np.int64))],
+                                      ["key", "context", "n"])
 
     return (training.select(F.col("text").cast("binary").alias("text"))
-            .mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")))
-
-
-def build(words: dict[bytes, int], unigram: np.ndarray, counts: list[dict[int, int]]) -> Automaton:
-    """The automaton of ``counts``: for each length from 1, sequence number -> count."""
-    size = len(words)
-    model = Automaton(words, unigram)
-    log = {key: math.log(10) * float(unigram[key]) for key in counts[0]} if counts else {}
-    chance = [{k: math.exp(v) for k, v in log.items()}]
-    backoff: list[dict[int, float]] = []
-    for n in range(2, len(counts) + 1):
-        spent, probability = Counter(), {}
-        for key, count in counts[n - 1].items():
-            spent[key // size] += (count - DISCOUNT) / counts[n - 2][key // size]
-        left = {c: max(1 - s, 1e-9) for c, s in spent.items()}
-        for key, count in counts[n - 1].items():
-            context = key // size
-            shorter = key % size ** (n - 1)
-            probability[key] = ((count - DISCOUNT) / counts[n - 2][context]
-                                + left[context] * chance[n - 2].get(shorter, 0.0))
-        chance.append(probability)
-        backoff.append(left)
-    # A state for each sequence that some longer one continues, shortest first.
-    state: dict[tuple[int, int], int] = {}
-    for n, left in enumerate(backoff, 1):
-        for key in left:
-            state[n, key] = len(model.fail)
-            shorter = next((state[m, key % size ** m] for m in range(n - 1, 0, -1)
-                            if (m, key % size ** m) in state), 0)
-            # Contexts in between that are no state of their own have nothing to back off from.
-            model.fail.append((shorter, math.log10(left[key])))
-
-    def after(n: int, key: int) -> int:
-        return next((state[m, key % size ** m] for m in range(min(n, len(backoff)), 0, -1)
-                     if (m, key % size ** m) in state), 0)
-
-    for word in counts[0] if counts else ():
-        if target := after(1, word):
-            model.arcs[word] = (target, 0.0)
-    for n in range(2, len(counts) + 1):
-        for key in counts[n - 1]:
-            weight = math.log10(chance[n - 1][key]) - float(unigram[key % size])
-            model.arcs[state[n - 1, key // size] * size + key % size] = (after(n, key), weight)
-    return model
-
-
-def learn(training: DataFrame, counts: DataFrame, n_tokens: int, n_distinct: int,
-          order: int = ORDER, min_share: float = MIN_SHARE) -> Automaton:
-    """Learn the automaton from all training texts, one sequence length after the other."""
-    least = max(2, min_share * n_tokens)
-    frequent = counts.filter(F.col("n") >= least).orderBy("word").collect()
-    words = {bytes(r["word"]): i for i, r in enumerate(frequent)}
-    found = np.array([r["n"] for r in frequent], float)
-    unigram = np.log10((found + 0.5) / (n_tokens + 0.5 * (n_distinct + 1)))
-    levels = [{i: int(n) for i, n in enumerate(found)}]
-    for n in range(2, order + 1):
-        if not levels[-1] or len(words) ** n >= 2 ** 63:
-            break
-        rows = sequence_counts(training, words, np.array(sorted(levels[-1]), np.int64), n)
-        levels.append({r["key"]: r["n"] for r in rows.filter(F.col("n") >= least).collect()})
-    return build(words, unigram, levels)
-
-
-def score(docs: DataFrame, order: int = ORDER, min_share: float = MIN_SHARE) -> DataFrame:
+            .mapInArrow(run, "key bigint, context bigint, n bigint")
+            .groupBy("key", "context").agg(F.sum("n").alias("n")))
+
+
+def learn(training: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT) -> tuple[DataFrame, int, int]:
+    """The model of all training texts, and their numbers of words and of distinct words.
+
+    Its rows are ``key``, ``n``, ``chance`` (log10 probability of a single word, else null)
+    and ``weight``, what the sequence adds to the log10 probability of a text.
+    """
+    counts = write_once(sequence_counts(training, 1), "word-counts")
+    n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    chance = F.log10((F.col("n") + 0.5) / F.lit(n_tokens + 0.5 * (n_distinct + 1)))
+    # ``rest`` is the key without the first word, where the failure arc leads.
+    level = counts.select("key", "n", F.lit(0).cast("long").alias("rest"), chance.alias("p"), F.lit(0.0).alias("weight"))
+    model = []
+    for length in range(2, order + 1):
+        found = sequence_counts(training, length, bitmap(level.filter(F.col("n") >= min_count)))
+        found = write_once(found.filter(F.col("n") >= min_count), "sequence-counts")
+        free_shuffles(training.sparkSession)
+        spent = found.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("spent"))
+        left = F.greatest(1 - F.coalesce("spent", F.lit(0.0)) / F.col("n"), F.lit(1e-9))
+        states = write_once(level.join(spent, "key", "left").withColumn("left", left).select(
+            "key", "n", "rest", "p", "left", (F.col("weight") + F.log10("left")).alias("weight")), "states")
+        model.append(states)
+        context = states.select(F.col("key").alias("context"), F.col("n").alias("n_context"),
+                                F.col("rest").alias("context_rest"), "left")
+        word = F.col("key").bitwiseXOR(_turned(F.col("context")))
+        rest = word if length == 2 else _turned(F.col("context_rest")).bitwiseXOR(word)
+        p = F.log10((F.col("n") - DISCOUNT) / F.col("n_context") + F.col("left") * F.pow(F.lit(10.0), F.col("p_rest")))
+        level = write_once(
+            found.join(context, "context").withColumn("rest", rest)
+            .join(states.select(F.col("key").alias("rest"), F.col("p").alias("p_rest")), "rest")
+            .withColumn("p", p).select("key", "n", "rest", "p", (
+                F.col("p") - F.log10("left") - F.col("p_rest")).alias("weight")), "arcs")
+        free_shuffles(training.sparkSession)
+    model.append(level)
+    rows = [part.select("key", "n", (F.col("p") if k == 0 else F.lit(None).cast("double")).alias("chance"), "weight")
+            for k, part in enumerate(model)]
+    whole = rows[0]
+    for part in rows[1:]:
+        whole = whole.union(part)
+    return whole, n_tokens, n_distinct
+
+
+def score(docs: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT) -> DataFrame:
     """Scores of all documents from a model of those that aren't held out.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
@@ -196,42 +174,64 @@ def score(docs: DataFrame, order: int = ORDER, min_share: float = MIN_SHARE) ->
     the automaton). A null or empty text is its end alone. Without training documents
     every token is equally unlikely.
     """
-    spark = docs.sparkSession
-    training = docs.filter(~held_out(docs))
-    counts = write_once(word_counts(training), "word-counts")
-    n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    model = learn(training, counts, n_tokens, n_distinct, order, min_share)
-    shared = spark.sparkContext.broadcast(model)
+    model, n_tokens, n_distinct = learn(docs.filter(~held_out(docs)), order, min_count)
+    is_common = F.col("n") >= max(1.0, COMMON_SHARE * n_tokens)
+    common = model.filter(is_common).toArrow().sort_by("key")
+    values = [common["key"].to_numpy(), common["chance"].is_valid().to_numpy(),
+              common["chance"].fill_null(0.0).to_numpy(), common["weight"].to_numpy()]
+    shared = docs.sparkSession.sparkContext.broadcast((bitmap(model), *values))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    sums = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("chance", pa.float64()),
+                      ("weight", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        get, unigram = model.words.get, model.unigram
+        hashes, (bits, known, is_word, chance, weight) = _Hashes(), shared.value
         for batch in batches:
-            out = []
-            for text in batch.column(3):
-                words = tokens(text.as_py())
-                numbers = [get(w, RARE) for w in words]
-                known = np.array(numbers, np.int64)
-                known = known[known >= 0]
-                rare = [w for w, n in zip(words, numbers) if n < 0]
-                out.append((len(words), len(known), float(unigram[known].sum()), model.score(numbers), rare))
-            columns = list(zip(*out)) or [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], *(pa.array(c, t) for c, t in zip(
-                    columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))))],
-                ["row", "doc_id", "held_out", "n_tokens", "n_frequent", "frequent_score", "context", "rare"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out(docs).alias("held_out"),
+            ids = batch.column(0).to_numpy()
+            for words, text in hashed(batch.column(2), hashes):
+                first, size = text[0], text[-1] - text[0] + 1
+                total, rare, keys = np.zeros((3, size)), [], words
+                for k in range(order):
+                    if k:
+                        keys = longer(keys[:-1], words[k:])
+                    usable = maybe_in(bits, keys) & (text[:len(keys)] == text[k:])
+                    found, owner = keys[usable], text[:len(keys)][usable] - first
+                    if len(known):
+                        place = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                        hit = known[place] == found
+                        for row, value in enumerate((is_word, chance, weight)):
+                            total[row] += np.bincount(owner[hit], value[place[hit]], size)
+                        found, owner = found[~hit], owner[~hit]
+                    rare.append((ids[first + owner], found))
+                own = slice(first, first + size)
+                texts = pa.StructArray.from_arrays(
+                    [batch.column(1)[own], pa.StructArray.from_arrays(
+                        [pa.array(np.bincount(text - first, minlength=size)), pa.array(total[0].astype(np.int64)),
+                         pa.array(total[1]), pa.array(total[2])], fields=list(sums))], ["about", "sums"])
+                # Each text's own row has a key of its own, so that these rows spread as well.
+                yield pa.record_batch([pa.array(ids[own]), pa.array(longer(ids[own], ids[own])), texts],
+                                      ["row", "key", "text"])
+                row, key = (np.concatenate(c) for c in zip(*rare))
+                yield pa.record_batch([pa.array(row), pa.array(key), pa.nulls(len(row), texts.type)],
+                                      ["row", "key", "text"])
+
+    texts = docs.select(F.monotonically_increasing_id().alias("row"),
+                        F.struct("doc_id", held_out(docs).alias("held_out")).alias("about"),
                         F.col("text").cast("binary").alias("text"))
-    scored = write_once(texts.mapInArrow(
-        run, f"row bigint, doc_id {kind}, held_out boolean, n_tokens bigint, n_frequent bigint, "
-             "frequent_score double, context double, rare array<binary>"), "scored-texts")
-    chance = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(n_tokens + 0.5 * (n_distinct + 1)))
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.count("n").alias("n_rare"), F.sum(chance).alias("rare_score")))
-    base = F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+    parts = texts.mapInArrow(run, (
+        f"row bigint, key bigint, text struct<about:struct<doc_id:{kind},held_out:boolean>,"
+        "sums:struct<n_tokens:bigint,n_known:bigint,chance:double,weight:double>>"))
+    rare = model.filter(~is_common).select("key", "chance", "weight")
+    wanted = lambda name: F.when(F.col("text").isNull(), F.col(name))
+    by_text = parts.join(rare, "key", "left").groupBy("row").agg(
+        F.first("text", ignorenulls=True).alias("text"), F.count(wanted("chance")).alias("n_known"),
+        F.coalesce(F.sum(wanted("chance")), F.lit(0.0)).alias("chance"),
+        F.coalesce(F.sum(wanted("weight")), F.lit(0.0)).alias("weight"))
+    sums = F.col("text.sums")
+    known = sums["n_known"] + F.col("n_known")
+    unseen = F.log10(F.lit(0.5 / (n_tokens + 0.5 * (n_distinct + 1))))
+    base = sums["chance"] + F.col("chance") + (sums["n_tokens"] - known) * unseen
+    return by_text.select(
+        "text.about.doc_id", "text.about.held_out", sums["n_tokens"].alias("n_tokens"), known.alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + F.col("context")).alias("score"))
+        (base + sums["weight"] + F.col("weight")).alias("score"))

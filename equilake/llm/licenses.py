@@ -1,17 +1,19 @@
 """Licences named or quoted in documents.
 
-Text is cut into sentences, each normalised to its words. A sentence that a licence is
-known by becomes that sentence's number, and a licence is recognised where its
-numbers follow each other in the order of its rule; other sentences may stand between.
-All steps are built-in column functions over the whole text.
+Text is cut into sentences, each normalised to its words. Two tables say what they mean,
+and callers can pass their own: ``names`` has what licences are called in notices such as
+"This project is licensed under the MIT License", and ``rules`` has the sentences that a
+licence is known by. A rule holds where its sentences follow each other in their order;
+other sentences may stand between. Sentences meet both tables in joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.llm.common import text_or_empty
+from equilake.llm.license_names import NAMES
 
 # Sentences of well-known licences and licence notices, by licence, in their order.
 RULES: dict[str, list[list[str]]] = {
@@ -51,43 +53,91 @@ RULES: dict[str, list[list[str]]] = {
     ],
 }
 # A sentence ends at a full stop, colon or the like before white space, or at an empty line.
-_SENTENCE_END = r"[.;:!?]+(?=\s|$)|\n\s*\n"
+_RUNNING = r"[.;:!?]+(?=\s|$)|\n\s*\n"
+_LINES = r"[.;:!?]*\s*\n|[.;:!?]+(?=\s|$)"
+# What stands before a licence's name in a notice, in normalised words.
+_NOTICE = (r"\b(?:(?:licen[cs]ed|released|distributed|available|published|provided|covered|governed|redistribute it|"
+           r"shared|offered|open source[d]?|is|are|falls?)(?: \w+){0,3}? (?:under|by)|subject to|spdx license identifier|"
+           r"^licen[cs]e)(?: (?:the|a|an|terms|conditions|and|of|either|version))* ")
+NAME_WORDS = 16
 
 
-def _plain(text: str) -> str:
-    return " ".join("".join(c if c.isascii() and c.isalnum() else " " for c in text.lower()).split())
+def _plain(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " "))
 
 
-SENTENCES = {s: i for i, s in enumerate(sorted({_plain(s) for r in RULES.values() for rule in r for s in rule}))}
+def default_names(spark: SparkSession) -> DataFrame:
+    """``license`` and ``name``: what well-known licences are called."""
+    return spark.createDataFrame([(k, n) for k, names in NAMES.items() for n in (k, *names)], "license string, name string")
 
 
-def _numbers(text: Column, end: str) -> Column:
-    """Known sentences of ``text`` as numbers in their order, such as ``<3><12>``."""
-    plain = F.transform(F.split(text, end), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    known = F.filter(plain, lambda s: s.isin(list(SENTENCES)))
-    order = F.array(*[F.lit(s) for s in SENTENCES])
-    return F.array_join(F.transform(known, lambda s: F.concat(
-        F.lit("<"), (F.array_position(order, s) - 1).cast("string"), F.lit(">"))), "")
+def default_rules(spark: SparkSession) -> DataFrame:
+    """``license``, ``rule``, ``place`` (from 1) and ``sentence`` of well-known licence texts."""
+    return spark.createDataFrame([(k, r, i, s) for k, rules in RULES.items() for r, rule in enumerate(rules)
+                                  for i, s in enumerate(rule, 1)],
+                                 "license string, rule int, place int, sentence string")
 
 
-def find_licenses(docs: DataFrame) -> DataFrame:
+def _meanings(names: DataFrame, rules: DataFrame) -> DataFrame:
+    """``plain`` words and the ``means`` they have: rule sentences, and names after "under "."""
+    size = rules.groupBy("license", "rule").agg(F.max("place").alias("size"))
+    sentences = rules.join(size, ["license", "rule"]).select(
+        _plain(F.col("sentence")).alias("plain"), "license", F.col("rule").cast("int").alias("rule"),
+        F.col("place").cast("int").alias("place"), F.col("size").cast("int").alias("size"))
+    called = names.select(F.concat(F.lit("under "), _plain(F.col("name"))).alias("plain"), "license",
+                          F.lit(-1).alias("rule"), F.lit(1).alias("place"), F.lit(1).alias("size"))
+    return sentences.union(called).distinct().groupBy("plain").agg(
+        F.collect_list(F.struct("license", "rule", "place", "size")).alias("means"))
+
+
+def find_licenses(docs: DataFrame, names: DataFrame | None = None, rules: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``licenses`` (sorted names) and ``n_sentences`` known of every document.
 
     Sentences are looked for twice: in running text, where a sentence may go over line
-    ends, and line by line, where a notice may follow a line without a full stop. Null
-    and empty texts name no licence.
+    ends, and line by line, where a notice may follow a line without a full stop. Of the
+    names that a notice can be read as, the longest counts. Null and empty texts name no
+    licence.
     """
-    text = text_or_empty()
-    # Texts without a word that every known sentence has one of need no cutting.
-    hint = F.lower(text).rlike("licen[cs]e|permission|copyright|redistribut|free software")
-    found = docs.select(
-        "doc_id", F.when(hint, _numbers(text, _SENTENCE_END)).alias("running"),
-        F.when(hint, _numbers(text, r"[.;:!?]*\s*\n|[.;:!?]+(?=\s|$)")).alias("lines"))
-    names = []
-    for name, rules in sorted(RULES.items()):
-        patterns = ["(<[0-9]+>)*".join(f"<{SENTENCES[_plain(s)]}>" for s in rule) for rule in rules]
-        whole = "|".join(patterns)
-        names.append(F.when(F.col("running").rlike(whole) | F.col("lines").rlike(whole), F.lit(name)))
-    count = lambda c: F.coalesce(F.regexp_count(c, F.lit("<")), F.lit(0))
-    return found.select("doc_id", F.array_compact(F.array(*names)).alias("licenses"),
-                        F.greatest(count(F.col("running")), count(F.col("lines"))).cast("long").alias("n_sentences"))
+    spark, text = docs.sparkSession, text_or_empty()
+    known = _meanings(default_names(spark) if names is None else names,
+                      default_rules(spark) if rules is None else rules)
+    cut = lambda way, end: F.transform(F.split("text", end), lambda s, i: F.struct(
+        F.lit(way).alias("way"), i.alias("at"), s.alias("s")))
+    # "License: MIT" and "SPDX-License-Identifier: MIT" stay in one piece.
+    text = F.regexp_replace(text, r"(?i)(licen[cs]e(?:-identifier)?):[ \t]+", "$1 ")
+    # Numbered before they are cut, so that all pieces of a text have its number.
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text"))
+    pieces = texts.select("row", "doc_id", F.explode(F.concat(cut(0, _RUNNING), cut(1, _LINES))).alias("piece"))
+    pieces = pieces.select("row", "doc_id", "piece.way", "piece.at", _plain(F.col("piece.s")).alias("plain"))
+    # A notice can name several licences, each after its own "under" or after "or" and "and".
+    after = F.split(F.regexp_replace("plain", _NOTICE, "\n"), "\n")
+    called = F.when(F.col("plain").rlike(_NOTICE), F.flatten(F.transform(
+        F.slice(after, 2, F.greatest(F.size(after) - 1, F.lit(0))), lambda s: F.concat(
+            F.array(s), F.regexp_extract_all(s, F.lit(r"\b(?:or|and)(?: the)? (?=(.*))"))))))
+    starts = F.flatten(F.transform(called, lambda s, i: F.transform(F.sequence(F.lit(1), F.lit(NAME_WORDS)), lambda n: F.struct(
+        i.alias("notice"), n.alias("length"), F.concat(F.lit("under "), F.array_join(F.slice(F.split(s, " "), 1, n), " ")).alias("plain")))))
+    whole = F.array(F.struct(F.lit(-1).alias("notice"), F.lit(0).alias("length"), F.col("plain").alias("plain")))
+    looked_up = pieces.select("row", "doc_id", "way", "at", F.explode(
+        F.array_distinct(F.concat(whole, F.coalesce(starts, F.array().cast(
+            "array<struct<notice:int,length:int,plain:string>>"))))).alias("part"))
+    looked_up = looked_up.select("row", "doc_id", "way", "at", "part.notice", "part.length", "part.plain")
+    found = looked_up.join(known, "plain", "left").groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"),
+        F.collect_list(F.when(F.col("means").isNotNull(), F.struct("way", "at", "notice", "length", "means"))).alias("hits"))
+    hits = F.col("hits")
+    longest = F.filter(hits, lambda h: ~F.exists(hits, lambda o: (
+        (o["way"] == h["way"]) & (o["at"] == h["at"]) & (o["notice"] == h["notice"]) & (o["length"] > h["length"]))))
+    # Later places first, so that one sentence never stands for two places of a rule.
+    steps = F.sort_array(F.flatten(F.transform(longest, lambda h: F.transform(h["means"], lambda m: F.struct(
+        h["way"].alias("way"), h["at"].alias("at"), (-m["place"]).alias("back"), m["license"].alias("license"),
+        m["rule"].alias("rule"), m["size"].alias("size"))))))
+    found = found.withColumn("steps", steps)
+    ends = F.array_distinct(F.transform("steps", lambda s: F.struct(
+        s["way"].alias("way"), s["license"].alias("license"), s["rule"].alias("rule"), s["size"].alias("size"))))
+    reached = lambda e: F.aggregate("steps", F.lit(0), lambda done, s: F.when(
+        (s["way"] == e["way"]) & (s["license"] == e["license"]) & (s["rule"] == e["rule"]) & (s["back"] == -done - 1),
+        done + 1).otherwise(done)) == e["size"]
+    count = lambda way: F.size(F.array_distinct(F.transform(F.filter(hits, lambda h: h["way"] == way), lambda h: h["at"])))
+    return found.select("doc_id", F.array_sort(F.array_distinct(F.transform(
+        F.filter(ends, reached), lambda e: e["license"]))).alias("licenses"),
+        F.greatest(count(0), count(1)).cast("long").alias("n_sentences"))

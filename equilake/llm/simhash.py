@@ -98,7 +98,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     """
     by_doc = write_once(fingerprints(docs, shingle), "fingerprints")
     first = by_doc.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    linked = components(close_pairs(first))
+    linked = components(close_pairs(first, max_bits))
     groups = (first.join(linked, first["fp"] == linked["node"], "left")
               .select("fp", "first", F.coalesce("component", "fp").alias("component")))
     smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.llm import (contamination, licenses, mixing, ngram_model, quality, repeats, secrets,
-                          simhash, token_files)
+from equilake.llm import (contamination, exact_copies, licenses, mixing, ngram_model, quality, repeats, search, secrets,
+                          simhash, token_files, whitening)
 from equilake.llm.common import read_table
 
 
@@ -67,3 +67,18 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without passages that stand earlier in the corpus."""
     return repeats.remove_repeats(read_table(spark, base_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def exact_document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document, which of its exact copies stays."""
+    return exact_copies.exact_copies(spark, f"{base_dir}/documents.parquet")
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uncorrelated components of unit variance for every embedding."""
+    return whitening.whiten(read_table(spark, base_dir, "embeddings"))

@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 from equilake.llm.common import write_once
 from equilake.session import new_work_path
 
-STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
-               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Else every partition of the state reserves several MB of disk, however small it is.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:

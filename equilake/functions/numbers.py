@@ -66,3 +66,12 @@ def scalar_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return (df.withColumn(key, F.lit(1))
             .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
             .drop(key))
+
+
+def correlation(a: str, b: str) -> Column:
+    """Pearson correlation of two columns as an aggregate, NULL where either never changes.
+
+    Spark's own ``corr`` raises for such groups in ANSI mode.
+    """
+    varied = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    return F.when(varied, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equilake.functions.numbers import parse_decimal
+from equilake.functions.numbers import parse_decimal, scalar_join, utc_date
 
 PAYLOAD_SCHEMA = "struct<observations: array<struct<date: string, value: string>>>"
 OBS_KEY = ["series_id", "date"]
@@ -90,3 +90,38 @@ def select_series(catalogue: DataFrame, series: Sequence[str] | None, source: st
         return catalogue.where(cond).select("series_id", "name")
     ids = catalogue.sparkSession.createDataFrame([(s,) for s in series], "series_id string")
     return ids.join(catalogue.select("series_id", "name"), "series_id", "left")
+
+
+def known_before(obs: DataFrame, days: DataFrame) -> DataFrame:
+    """The newest value of every series that had been published before each of ``days``.
+
+    ``obs`` holds one row per payload and date; ``days`` has one distinct date column ``day``,
+    and a day begins at 00:00 UTC. Returns ``series_id``, ``day``, ``date`` and ``value`` where
+    there is a non-null value of an earlier date.
+
+    A published value counts from the day after its fetch until the day after the fetch that
+    changed it. Of one series, a date that never lost its value hides all earlier ones as soon
+    as it is known. So each value is matched with the few days on which it was the newest, and
+    not with every day since. The list of days travels with the rows as one array.
+    """
+    by_date = Window.partitionBy(*OBS_KEY)
+    in_order = by_date.orderBy("fetched_at", "payload_id")
+    before, first = F.lag("value").over(in_order), F.row_number().over(in_order) == 1
+    changes = (obs.select(*OBS_KEY, "value", "fetched_at", "payload_id",
+                          (first | ~F.col("value").eqNullSafe(before)).alias("changed"))
+               .where("changed")
+               .withColumn("since", F.date_add(utc_date(F.col("fetched_at")), 1))
+               .withColumn("until", F.lead("since").over(in_order))
+               .withColumn("known", F.greatest(F.min("since").over(by_date), F.date_add("date", 1)))
+               .withColumn("lasting", F.count_if(F.col("value").isNull()).over(by_date) == 0))
+    later = (Window.partitionBy("series_id").orderBy(-F.unix_date("date"))
+             .rangeBetween(Window.unboundedPreceding, -1))
+    shown = (changes.withColumn("hidden", F.min(F.when(F.col("lasting"), F.col("known"))).over(later))
+             .where(F.col("value").isNotNull())
+             .withColumn("since", F.greatest("since", F.date_add("date", 1)))
+             .withColumn("until", F.least("until", "hidden")))
+    all_days = days.agg(F.collect_set("day").alias("__days"))
+    current = F.filter("__days", lambda day: (day >= F.col("since")) & (F.col("until").isNull() | (day < F.col("until"))))
+    return (scalar_join(shown, all_days).select("series_id", "date", "value", F.explode(current).alias("day"))
+            .groupBy("series_id", "day").agg(F.max_by(F.struct("date", "value"), "date").alias("__v"))
+            .select("series_id", "day", "__v.date", "__v.value"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equilake.functions.numbers import nan_to_null, utc_date
+from equilake.functions.numbers import correlation, is_finite, nan_to_null, utc_date
 
 TRADE_COLUMNS = ["trade_id", "symbol", "ts", "price", "size", "venue", "received_at"]
 BAR_COLUMNS = ["symbol", "bar_start", "open", "high", "low", "close", "volume"]
@@ -100,6 +100,36 @@ def split_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, tagged.where(F.col("reason").isNotNull())
 
 
+def repaired_bars(vendor: DataFrame, built: DataFrame) -> DataFrame:
+    """One bar per symbol and week that has either, never mixed from both."""
+    fields = ["open", "high", "low", "close", "volume"]
+    key = ["symbol", "bar_start"]
+    both = (vendor.select(*key, F.struct(*fields).alias("v"))
+            .join(built.select(*key, F.struct(*fields).alias("t")), key, "full_outer"))
+    bar = F.coalesce("v", "t")
+    gap = F.try_divide(F.col("t.close"), F.col("v.close")) - 1
+    return both.select(*key, F.when(F.col("v").isNotNull(), F.lit("vendor")).otherwise(F.lit("trades")).alias("bar_source"),
+                       *[bar[c].alias(c) for c in fields], F.when(is_finite(gap), gap).alias("close_gap"))
+
+
+def factor_sensitivity(returns: DataFrame, factors: DataFrame) -> DataFrame:
+    """Beta and correlation of each symbol's weekly returns with those of each factor.
+
+    ``factors`` has the ``symbol`` and ``name`` of each factor; all other symbols are stocks.
+    The figures are central co-moments, which tasks merge, so no task holds a symbol's
+    history, and scaling prices doesn't change them. Pairs need two common weeks.
+    """
+    finite = returns.where(is_finite(F.col("weekly_return"))).select("symbol", "bar_start", F.col("weekly_return").alias("r"))
+    of_factors = finite.join(factors, "symbol").select(
+        F.col("symbol").alias("factor"), F.col("name").alias("factor_name"), "bar_start", F.col("r").alias("f"))
+    stocks = finite.join(factors, "symbol", "left_anti")
+    return (stocks.join(of_factors, "bar_start").groupBy("symbol", "factor", "factor_name").agg(
+        F.count(F.lit(1)).alias("n_weeks"),
+        F.when(F.min("f") < F.max("f"), F.try_divide(F.covar_pop("r", "f"), F.var_pop("f"))).alias("beta"),
+        correlation("r", "f").alias("correlation"))
+        .where("n_weeks >= 2"))
+
+
 def ohlc4(o: Column, h: Column, lo: Column, c: Column) -> Column:
     """(open + high + low + close) / 4, NULL if any part is NULL or NaN."""
     return nan_to_null((o + h + lo + c) / 4)

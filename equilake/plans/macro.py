@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from equilake.functions.numbers import scalar_join, utc_date
 from equilake.operators import macro as mo
 from equilake.operators.trades import aligned_panel
+from equilake.plans.trades import market_price_panel
+from equilake.session import materialize
 from equilake.sources.tables import read_table, upsert
 
 
@@ -101,3 +103,22 @@ def macro_report_job(spark: SparkSession, base_dir: str, out_path: str, **params
 def macro_revision_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observations published more than once, first and last value, revised or not."""
     return mo.revisions(observations(spark, base_dir))
+
+
+def macro_market_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly market prices beside the macro values that had been published by each week's end.
+
+    A backtest may use these rows: a payload that lands later never changes the macro values of
+    weeks that had ended before it was fetched.
+    """
+    panel = materialize(market_price_panel(spark, base_dir))
+    market = panel.select("bar_start", F.lit("market").alias("source"), F.col("symbol").alias("series_id"), "name",
+                          F.col("ohlc4").alias("value"), F.when(F.col("ohlc4").isNotNull(), F.col("bar_start")).alias("value_date"))
+    series = mo.select_series(read_table(spark, base_dir, "series_catalogue"), None, "macro")
+    weeks = panel.select("bar_start", F.date_add("bar_start", 7).alias("day")).distinct()
+    chosen = observations(spark, base_dir).join(series.select("series_id"), "series_id", "left_semi")
+    known = mo.known_before(chosen, weeks.select("day"))
+    # Every default series has a row in every week, so both short lists are crossed on purpose.
+    macro = weeks.crossJoin(series).join(known, ["series_id", "day"], "left").select(
+        "bar_start", F.lit("macro").alias("source"), "series_id", "name", "value", F.col("date").alias("value_date"))
+    return market.unionByName(macro)

@@ -2,11 +2,12 @@
 
 Each ``sql/<job>.sql`` file computes a job's result over the landed tables
 registered as views under their own names. The test suite runs them in DuckDB
-and compares with the Spark jobs.
+and compares with the Spark jobs. A job's name in braces stands for its own text.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
@@ -14,4 +15,10 @@ SQL_DIR = Path(__file__).parent / "sql"
 
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL text, for every ``sql/*.sql`` file."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    texts = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    used = re.compile(r"\{(" + "|".join(texts) + r")\}")
+
+    def whole(text: str) -> str:
+        return used.sub(lambda m: f"({whole(texts[m[1]])})", text)
+
+    return {name: whole(text) for name, text in texts.items()}

@@ -69,6 +69,21 @@ def weekly_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     return to.weekly_returns(price_bars_ingest(spark, base_dir))
 
 
+def price_history_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly bars without avoidable gaps: the vendor's where valid, else one built from trades.
+
+    ``close_gap`` compares the closes of weeks that have both.
+    """
+    return to.repaired_bars(price_bars_ingest(spark, base_dir), weekly_bars_from_ticks(spark, base_dir))
+
+
+def price_history_repair_job(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
+    """Write the repaired bars by week; weeks that are built anew replace the written ones."""
+    (price_history_repair(spark, base_dir).repartitionByRange("bar_start", "symbol").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bar_start").parquet(out_path))
+    return spark.read.parquet(out_path)
+
+
 def _as_of_frame(spark: SparkSession, as_of, fallback: DataFrame, col: str) -> DataFrame:
     """One-row frame holding ``__as_of``: the given date, or the latest ``col`` of ``fallback``."""
     if as_of is None:

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from equilake.functions.asof import join_current
 from equilake.functions.numbers import scalar_join, utc_date
+from equilake.operators import fundamentals as fo
 from equilake.operators import macro as mo
 from equilake.operators import summary as su
 from equilake.operators import trades as to
 from equilake.operators.crawl import has_challenge, summary_pairs
 from equilake.functions.urls import page_kind, summary_ticker
-from equilake.session import new_work_path
+from equilake.session import materialize, new_work_path
 from equilake.sources.tables import MACRO_PAYLOADS, RAW_PAGES, TICKS, read_table, table_path
 from equilake.streaming.common import VersionedTable, read_stream, run_to_completion
 
@@ -228,6 +230,72 @@ def tick_bars_stream(spark: SparkSession, base_dir: str, allowed_lateness_second
         "symbol", "bar_date", "open", "high", "low", "close", "volume", "trades")
 
 
+# ---------------------------------------------------------------- fair-value alerts
+
+def fair_values(fund: DataFrame) -> DataFrame:
+    """``ticker``, ``snapshot_date`` and ``threshold``: the smaller of Graham number and Lynch
+    value where both are above 0, else NULL. Every snapshot stays, as it ends the one before."""
+    vals = fo.with_lynch(fo.with_graham(fund))
+    both = (F.col("graham_number") > 0) & (F.col("peter_lynch_value") > 0)
+    return vals.select(*fo.KEY, F.when(both, F.least("graham_number", "peter_lynch_value")).alias("threshold"))
+
+
+def _combine_alerts(df: DataFrame) -> DataFrame:
+    return df.groupBy("ticker", "snapshot_date").agg(
+        F.max("threshold").alias("threshold"), F.sum("n_trades").alias("n_trades"), F.min("first").alias("first"))
+
+
+def fair_value_alert_stream_job(spark: SparkSession, source: str, values: DataFrame, table: str, seen: str,
+                                checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Keep a table of companies that trade below their fair value current as trades arrive.
+
+    ``values`` holds the thresholds of :func:`fair_values`. A trade is judged by the latest
+    snapshot on or before its own date, however late it arrives. Per batch, cheap trades that
+    no earlier batch has counted are folded into the alerts; their ids go to ``seen``, by
+    batch and month. A replayed batch ignores the ids that it wrote itself and replaces both,
+    so arrival order, batch limits, repeated deliveries and restarts don't change the table.
+    """
+    stream = read_stream(spark, source, TICKS, max_files_per_trigger)
+    target = VersionedTable(table)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        trades = (df.where(to.trade_problem().isNull())
+                  .select("symbol", "ts", "trade_id", "price", utc_date(F.col("ts")).alias("trade_date")))
+        cheap = (join_current(trades, values, {"symbol": "ticker"}, "trade_date", "snapshot_date", "inner")
+                 .where(F.col("price") < F.col("threshold")).dropDuplicates(["trade_id"])
+                 .withColumn("month", F.trunc("trade_date", "month")))
+        if _table_exists(spark, seen):
+            counted = (spark.read.schema("trade_id bigint, batch_id bigint, month date").parquet(seen)
+                       .where(F.col("batch_id") < batch_id).select("trade_id", "month"))
+            cheap = cheap.join(counted, ["trade_id", "month"], "left_anti")
+        cheap = cheap.persist()  # counted, then remembered
+        alerts = cheap.groupBy(F.col("symbol").alias("ticker"), "snapshot_date").agg(
+            F.max("threshold").alias("threshold"), F.count(F.lit(1)).alias("n_trades"),
+            F.min(F.struct("ts", "trade_id", "price")).alias("first"))
+        target.upsert(alerts, batch_id, _combine_alerts)
+        (cheap.select("trade_id", "month").write.mode("overwrite").partitionBy("month")
+         .parquet(f"{seen}/batch_id={batch_id}"))
+        cheap.unpersist()
+
+    run_to_completion(stream, checkpoint, batch)
+
+
+def read_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """The alerts so far, one row per ticker and snapshot with a cheap trade."""
+    return VersionedTable(table).latest(spark).select(
+        "ticker", "snapshot_date", "threshold", "n_trades", F.col("first.ts").alias("first_ts"),
+        F.col("first.price").alias("first_price"))
+
+
+def fair_value_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts after streaming every landed print."""
+    root = new_work_path(spark, "fair_value_alert_stream")
+    values = materialize(fair_values(fo.clean_fundamentals(read_table(spark, base_dir, "fundamentals"))))
+    fair_value_alert_stream_job(spark, table_path(base_dir, "ticks"), values, f"{root}/table", f"{root}/seen",
+                                f"{root}/checkpoint")
+    return read_alerts(spark, f"{root}/table")
+
+
 # ---------------------------------------------------------------- summary metrics
 
 _SUMMARY_STATE = ["ticker", "snapshot_date", "fetched_at", "page_id", "n_metrics", "metrics"]

@@ -9,49 +9,57 @@ from pyspark.sql import functions as F
 
 from equilake.functions.numbers import parse_decimal, scalar_join, utc_date
 
-PAYLOAD_SCHEMA = "struct<observations: array<struct<date: string, value: string>>>"
+# Items are read one by one, so an odd one doesn't spoil its payload.
+PAYLOAD_SCHEMA = "array<struct<observations: array<string>>>"
+ITEM_SCHEMA = "date string, value string"
 OBS_KEY = ["series_id", "date"]
 
 
 def parse_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(observation rows of valid payloads, quarantined payloads).
 
-    A payload is valid when its body is a JSON object with an
+    A payload is valid when its whole body is a JSON object with an
     ``observations`` array. Each observation keeps its row even when its value
-    is '.' or not a decimal number (value NULL).
+    is '.' or not a decimal number (value NULL); items without a date are skipped.
     """
-    parsed = payloads.withColumn("__obs", F.from_json("body", PAYLOAD_SCHEMA).getField("observations"))
+    # The JSON reader ignores whatever follows a complete value. Between brackets and before
+    # a second object, a body is only read as the first of two objects if nothing follows it.
+    framed = F.concat(F.lit("["), F.col("body"), F.lit(',{"observations": []}]'))
+    found = F.from_json(framed, PAYLOAD_SCHEMA)
+    parsed = payloads.withColumn("__obs", F.when(F.size(found) == 2, F.get(found, F.lit(0))["observations"]))
     valid = parsed.where(F.col("__obs").isNotNull())
     bad = (parsed.where(F.col("__obs").isNull())
            .select("payload_id", "series_id", "fetched_at",
                    F.lit("not_an_observation_object").alias("reason")))
-    obs = (valid.select("payload_id", "series_id", "fetched_at", F.inline("__obs"))
+    obs = (valid.select("payload_id", "series_id", "fetched_at", F.explode("__obs").alias("item"))
+           .withColumn("item", F.from_json("item", ITEM_SCHEMA))
            .select("payload_id", "series_id", "fetched_at",
-                   F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("date"),
-                   parse_decimal(F.col("value")).alias("value"))
+                   F.try_to_date(F.col("item.date"), "yyyy-MM-dd").alias("date"),
+                   parse_decimal(F.col("item.value")).alias("value"))
            .where(F.col("date").isNotNull()))
     return obs, bad
 
 
 def latest_observations(obs: DataFrame) -> DataFrame:
     """One row per (series_id, date): the latest fetch (then larger
-    payload_id) decides value and fetched_at; ``versions`` counts the distinct
-    payloads listing the date."""
+    payload_id) decides value and fetched_at; ``payload_ids`` are the payloads
+    listing the date, and ``versions`` counts them."""
     order = F.struct("fetched_at", "payload_id")
     return (obs.groupBy(*OBS_KEY).agg(
-        F.max_by(F.struct("value", "fetched_at"), order).alias("__w"),
-        F.count_distinct("payload_id").cast("int").alias("versions"))
-        .select(*OBS_KEY, "__w.value", "__w.fetched_at", "versions"))
+        F.max_by(F.struct("value", "fetched_at", "payload_id"), order).alias("__w"),
+        F.sort_array(F.collect_set("payload_id")).alias("payload_ids"))
+        .select(*OBS_KEY, "__w.*", F.size("payload_ids").alias("versions"), "payload_ids"))
 
 
 def newest_observations(stored: DataFrame) -> DataFrame:
     """One row per (series_id, date) of loaded observations: the latest fetch decides,
-    and ``versions`` is the largest count that any load found."""
-    rest = [c for c in stored.columns if c not in (*OBS_KEY, "versions")]
-    order = F.struct("fetched_at", "versions", "value")
-    return (stored.groupBy(*OBS_KEY).agg(F.max_by(F.struct(*rest), order).alias("__w"),
-                                         F.max("versions").alias("versions"))
-            .select(*OBS_KEY, *[F.col("__w")[c].alias(c) for c in rest], "versions"))
+    and ``versions`` counts the distinct payloads of all loads."""
+    rest = [c for c in stored.columns if c not in (*OBS_KEY, "versions", "payload_ids")]
+    ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("payload_ids"))))
+    return (stored.groupBy(*OBS_KEY)
+            .agg(F.max_by(F.struct(*rest), F.struct("fetched_at", "payload_id")).alias("__w"), ids.alias("payload_ids"))
+            .select(*OBS_KEY, "__w.*", F.size("payload_ids").alias("versions"), "payload_ids")
+            .select(stored.columns))
 
 
 def with_names(obs: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def macro_observations_load_job(spark: SparkSession, base_dir: str, out_path: st
     """Add the landed observations to their table and write the quarantined payload ids.
 
     The table is partitioned by ``year``. Observations of payloads that were archived
-    since stay in it, and a re-run changes nothing.
+    since stay in it and in its counts. Only years that change are rewritten.
     """
     obs, bad = mo.parse_payloads(read_table(spark, base_dir, "macro_payloads"))
     latest = mo.with_names(mo.latest_observations(obs), read_table(spark, base_dir, "series_catalogue"))

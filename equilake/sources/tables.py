@@ -8,10 +8,15 @@ infer anything from the files' footers beyond what it projects.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from equilake.session import materialize
+
 _D = T.DoubleType()
 _S = T.StringType()
 _L = T.LongType()
@@ -68,6 +73,8 @@ PRICE_BARS = T.StructType([
     T.StructField("close", _D), T.StructField("volume", _L),
 ])
 
+FOOTERS_AT_ONCE = 16
+
 SCHEMAS = {
     "fundamentals": FUNDAMENTALS,
     "raw_pages": RAW_PAGES,
@@ -90,17 +97,23 @@ class SchemaMismatch(ValueError):
 
 
 def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
-    """Reject files missing a declared column or holding it with another type.
+    """Reject a table if any of its files lacks a declared column or holds it with another type.
 
-    Only the Parquet footers are read. Extra columns are allowed (they are
-    never projected); a missing column would otherwise read as all NULL.
+    Spark reads the footer of one file for each schema, several at a time; no data is read.
+    Extra columns are allowed (they are never projected); a missing column would otherwise
+    read as all NULL.
     """
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    problems = [f"{f.name}: expected {f.dataType.simpleString()}, found "
+    def problems(file: str) -> list[str]:
+        found = {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}
+        return [f"{file}: {f.name}: expected {f.dataType.simpleString()}, found "
                 f"{found[f.name].simpleString() if f.name in found else 'nothing'}"
                 for f in declared.fields if found.get(f.name) != f.dataType]
-    if problems:
-        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+
+    files = spark.read.schema(declared).parquet(path).inputFiles()
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        wrong = [p for found in pool.map(inheritable_thread_target(spark)(problems), files) for p in found]
+    if wrong:
+        raise SchemaMismatch("; ".join(wrong))
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True) -> DataFrame:
@@ -112,18 +125,27 @@ def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def _among(column: str, values: list) -> Column:
+    return F.col(column).isin([v for v in values if v is not None]) | (F.col(column).isNull() if None in values else F.lit(False))
+
+
 def upsert(rows: DataFrame, path: str, partition: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Fold ``rows`` into the table at ``path`` and return a reader of it.
 
-    ``combine`` reduces stored and new rows to one per key. Rows whose landed files are
-    gone stay in the table, and a second run over the same files changes nothing. Spark
-    stages the new partitions beside the old ones and swaps them in when all are written,
-    so the table can be read while it is being replaced.
+    ``combine`` reduces stored and new rows to one per key, which lies in one partition. Only
+    partitions that ``rows`` fall into are read, and only those where a row changes are
+    written. Rows whose landed files are gone stay in the table, and a second run over the
+    same files writes nothing. Spark stages new partitions beside the old ones and swaps them
+    in when all are written, so the table can be read while it is being replaced.
     """
     spark = rows.sparkSession
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     if location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location):
-        rows = combine(spark.read.schema(rows.schema).parquet(path).unionByName(rows))
+        rows = materialize(rows)
+        parts = lambda df: [r[0] for r in df.select(partition).distinct().collect()]
+        stored = spark.read.schema(rows.schema).parquet(path).where(_among(partition, parts(rows)))
+        merged = materialize(combine(stored.unionByName(rows)))
+        rows = merged.where(_among(partition, parts(merged.subtract(stored.select(merged.columns)))))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
     return spark.read.schema(rows.schema).parquet(path)

@@ -62,6 +62,7 @@ class VersionedTable:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._written: list[int] = []
 
     def _versions(self, spark: SparkSession) -> list[int]:
         fs, path = _fs(spark, self.root)
@@ -82,7 +83,14 @@ class VersionedTable:
         return spark.read.parquet(f"{self.root}/v={versions[-1]}")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        """Commit a version. Of the versions that this object wrote, the last two stay: one
+        for readers and one to build on should the batch be replayed."""
         df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
+        self._written.append(batch_id)
+        fs, root = _fs(df.sparkSession, self.root)
+        for old in self._written[:-2]:
+            fs.delete(root.suffix(f"/v={old}"), True)
+        self._written = self._written[-2:]
 
     def upsert(self, batch: DataFrame, batch_id: int,
                combine: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -86,13 +86,14 @@ def test_sector_impute_beats_majority_on_held_out(spark):
         sector = list(vocab)[i % 3]
         words = rng.choices(vocab[sector].split(), k=6) + rng.choices(filler, k=10)
         rng.shuffle(words)
-        ticker = f"T{i:03d}" + "ABCDEFGH"[i % 8]
+        ticker = "ABCDEFGH"[i % 8] + f"T{i:03d}A"
         rows.append((ticker, sector if i % 10 else None, " ".join(words)))
     rows.append(("ZZZF", "energy", None))
     df = spark.createDataFrame(rows, "ticker string, sector_key string, summary string")
     df = df.fillna({"summary": ""})
     out = impute_sector(df).toPandas()
     held = out[out.held_out]
+    assert set(held.ticker.str[0]) == set("ABCDE") and not set(out[~out.held_out & out.sector_key.notna()].ticker.str[0]) & set("ABCDE")
     base = held.sector_key.value_counts(normalize=True).max()
     acc = (held.sector_key == held.predicted_sector_key).mean()
     assert len(held) > 0 and acc >= base + (1 - base) / 2

@@ -145,3 +145,13 @@ def test_alerts_are_the_same_for_any_arrival(spark, tmp_path):
                 S.fair_value_alert_stream_job(spark, f"{root}/src", values, f"{root}/table", f"{root}/seen", f"{root}/ck", limit)
         found = {(r[0], r[1]): list(r)[2:] for r in S.read_alerts(spark, f"{root}/table").collect()}
         assert found == want
+
+
+def test_payloads_are_judged_whole_and_items_one_by_one(spark):
+    good = '{"observations": [{"date": "2025-01-01", "value": "1"}]}'
+    bodies = [good, f" {good}\n", good + " x", good + "]", good + "," + good, "[" + good + "]", good[:-1], '{"observations": {}}', "", None,
+              '{"observations": [5, null, [1], {"value": "3"}, {"date": "2025-01-01", "value": 2.5}]}']
+    rows = [(i, "S", dt.datetime(2025, 1, 2), b) for i, b in enumerate(bodies)]
+    obs, bad = mo.parse_payloads(spark.createDataFrame(rows, MACRO_PAYLOADS))
+    assert {(r["payload_id"], r["value"]) for r in obs.collect()} == {(0, 1.0), (1, 1.0), (10, 2.5)}
+    assert sorted(r["payload_id"] for r in bad.collect()) == list(range(2, 10))

@@ -129,6 +129,16 @@ def parse(html: str) -> Node:
     return builder.root
 
 
+def page_items(kind: str, root: Node, min_rows: int = 0) -> list[tuple]:
+    """What a page holds, as (row, cell, name, text): the data cells of a screener page under
+    their headers, or the labels and values of a summary page (row 0)."""
+    if kind == "summary":
+        return [(0, pos, label, raw) for pos, label, raw in summary_pairs(root)]
+    headers, data = screener_table(root, min_rows) or ([], [])
+    return [(r, c, headers[c - 1] if c <= len(headers) else None, raw)
+            for r, cells in enumerate(data, start=1) for c, raw in enumerate(cells, start=1)]
+
+
 def table_rows(table: Node):
     """Rows of ``table`` itself (inside thead/tbody/tfoot too), not of nested tables."""
     rows = []
@@ -210,9 +220,6 @@ PAIR_SCHEMA = pa.schema([("page_id", pa.int64()), ("cell_pos", pa.int32()), ("la
                          ("raw", pa.string())])
 PAIR_DDL = "page_id bigint, cell_pos int, label string, raw string"
 
-PAGER_SCHEMA = pa.schema([("page_id", pa.int64()), ("n_pages", pa.int32())])
-PAGER_DDL = "page_id bigint, n_pages int"
-
 
 def _pages(batches):
     for batch in batches:
@@ -260,16 +267,34 @@ def extract_summary_pairs(batches):
         yield pa.RecordBatch.from_pydict(out, schema=PAIR_SCHEMA)
 
 
-def _plausible(count: int) -> int:
-    """``count``, or 0 where a pager names a million pages or more."""
-    return count if count < 1_000_000 else 0
+# The last page whose offset, 20 rows a page, is still a 32-bit number.
+LAST_PAGE = (2**31 - 2) // 20 + 1
 
+ITEM_TYPE = pa.list_(pa.struct([("row_pos", pa.int32()), ("cell_pos", pa.int32()), ("header", pa.string()),
+                                ("raw", pa.string())]))
+ITEMS_DDL = "items array<struct<row_pos: int, cell_pos: int, header: string, raw: string>>, n_pages int"
 
-def extract_pager(batches):
-    """mapInArrow body: (page_id, html) batches to page counts."""
-    for rows in _pages(batches):
-        out = {"page_id": [], "n_pages": []}
-        for page_id, html in rows:
-            out["page_id"].append(page_id)
-            out["n_pages"].append(1 if html is None else _plausible(pager_count(parse(html))))
-        yield pa.RecordBatch.from_pydict(out, schema=PAGER_SCHEMA)
+
+def page_parser(min_rows: int = 0):
+    """mapInArrow body: replaces ``html`` by the page's items and the count of its pager.
+
+    Every other column passes through. A NULL ``html`` isn't parsed; the pager is read on
+    screener pages at offset 0 only, and is -1 where offsets can't number its pages.
+    """
+    names = ("row_pos", "cell_pos", "header", "raw")
+
+    def run(batches):
+        for batch in batches:
+            items, counts = [], []
+            for kind, offset, html in zip(*(batch.column(c).to_pylist() for c in ("kind", "page_offset", "html"))):
+                root = None if html is None else parse(html)
+                items.append(None if root is None else [dict(zip(names, i)) for i in page_items(kind, root, min_rows)])
+                pager = root is not None and kind == "screener" and offset == 0
+                count = pager_count(root) if pager else None
+                counts.append(-1 if pager and count > LAST_PAGE else count)
+            rest = [c for c in batch.schema.names if c != "html"]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in rest), pa.array(items, ITEM_TYPE), pa.array(counts, pa.int32())],
+                [*rest, "items", "n_pages"])
+
+    return run

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from equilake.functions import html as H
 from equilake.functions.urls import page_kind, query_param, summary_ticker, url_host
+from equilake.session import materialize
 
 CHALLENGE_MARKERS = ["Just a moment...", "cf-browser-verification"]
 SCREEN_VIEW = ["snapshot_date", "view", "filters", "order_by"]
@@ -65,7 +66,7 @@ def page_status(pages: DataFrame) -> DataFrame:
 
 def fetch_state(status: Column, html: Column) -> Column:
     return (F.when(is_blocked(status, html), F.lit("blocked"))
-            .when(html.isNull() | (F.regexp_replace(html, r"(?U)\s", "") == ""), F.lit("empty"))
+            .when(html.isNull() | ~html.rlike(r"(?U)\S"), F.lit("empty"))
             .otherwise(F.lit("ok")))
 
 
@@ -113,27 +114,74 @@ def summary_pairs(pages: DataFrame) -> DataFrame:
     return usable.select("page_id", "html").mapInArrow(H.extract_summary_pairs, H.PAIR_DDL)
 
 
-def page_counts(pages: DataFrame) -> DataFrame:
-    """(page_id, n_pages) from each given page's pager links."""
-    return pages.select("page_id", "html").mapInArrow(H.extract_pager, H.PAGER_DDL)
+def page_facts(pages: DataFrame) -> DataFrame:
+    """What can be told about a page without parsing it: its request, ``state``, whether it is a
+    waiting page, and whether its text is ``cut`` before the end. Also keeps ``html``.
+
+    Parsed pages hold these columns already and are returned as they are.
+    """
+    if "items" in pages.columns:
+        return pages
+    html = F.col("html")
+    return pages.select(
+        "page_id", "url", "status", "fetched_at", "snapshot_date", fetch_state(F.col("status"), html).alias("state"),
+        F.coalesce(html.contains(CHALLENGE_MARKERS[0]), F.lit(False)).alias("waiting"),
+        (~F.coalesce(html.rlike("(?i)</html"), F.lit(False))).alias("cut"), *request_columns(), "html")
+
+
+def parse_pages(pages: DataFrame, only: Column | None = None, min_rows: int = 0) -> DataFrame:
+    """Every page with its ``items`` and ``n_pages`` in place of ``html``.
+
+    Items are a screener page's data cells or a summary page's pairs. Pages are parsed where
+    they are scanned and chosen afterwards among these small rows, so page bodies never
+    travel. ``only`` (on the columns of :func:`page_facts`) limits what is parsed, not what is
+    returned; blocked and empty pages aren't parsed and have NULL items. Pages that were
+    parsed before, say from a stored table, are returned as they are.
+    """
+    if "items" in pages.columns:
+        return pages
+    needed = (F.col("state") == "ok") & (F.col("kind") != "other")
+    if only is not None:
+        needed = needed & only
+    facts = page_facts(pages).withColumn("html", F.when(needed, F.col("html")))
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in facts.schema.fields if f.name != "html")
+    return facts.mapInArrow(H.page_parser(min_rows), f"{kept}, {H.ITEMS_DDL}")
+
+
+def page_report(parsed: DataFrame) -> DataFrame:
+    """What every parsed page yielded: ``n_items`` (rows of a screen or pairs of a summary), or
+    its ``fault``: 'blocked', 'empty', 'unknown' (kind of page), 'cut' (before the end of the
+    page) or 'no_data'."""
+    rows = F.size(F.array_distinct(F.transform("items", lambda i: i["row_pos"])))
+    n = F.coalesce(F.when(F.col("kind") == "screener", rows).otherwise(F.size("items")), F.lit(0)).cast("bigint")
+    fault = (F.when(F.col("state") != "ok", F.col("state")).when(F.col("kind") == "other", F.lit("unknown"))
+             .when(F.col("cut"), F.lit("cut")).when(n <= 0, F.lit("no_data")))
+    return parsed.select("page_id", "url", "snapshot_date", "kind", fault.alias("fault"),
+                         F.when(fault.isNull(), n).when(fault == "no_data", F.lit(0)).cast("bigint").alias("n_items"))
 
 
 def coverage(pages: DataFrame) -> DataFrame:
     """Expected offsets 1, 21, ... per screen view from its latest pager page,
-    and whether a page of that view landed at each."""
-    ok = (pages.where((F.col("status") == 200) & ~has_challenge(F.col("html")))
-          .select("page_id", "snapshot_date", "fetched_at", *request_columns())
-          .where((F.col("kind") == "screener") & F.col("valid")))
-    pager = (ok.where(F.col("page_offset") == 0)
-             .groupBy(*SCREEN_VIEW)
-             .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")))
-    counts = page_counts(pages.join(pager.select("page_id"), "page_id", "left_semi"))
-    expected = (pager.join(counts.where("n_pages > 0"), "page_id")
-                .select(*SCREEN_VIEW, F.explode(F.sequence(F.lit(1), (F.col("n_pages") - 1) * 20 + 1,
-                                                           F.lit(20))).alias("page_offset")))
+    and whether a page of that view landed at each.
+
+    A pager that names more pages than offsets can number says nothing about what to expect;
+    such a view is listed with the offsets that landed.
+    """
+    first = (F.col("kind") == "screener") & F.col("valid") & (F.col("page_offset") == 0)
+    parsed = parse_pages(pages, first).where((F.col("state") != "blocked") & (F.col("kind") == "screener") & F.col("valid"))
+    ok = materialize(parsed.select(*SCREEN_VIEW, "page_offset", "fetched_at", "page_id", "n_pages"))
+    pager = (ok.where(F.col("page_offset") == 0).groupBy(*SCREEN_VIEW)
+             .agg(F.max_by(F.coalesce("n_pages", F.lit(1)), F.struct("fetched_at", "page_id")).alias("n")))
+    # In two steps, so that no row holds all pages of a pager that names very many.
+    thousand = F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / 1000).cast("int"))).alias("k")
+    last = F.least(F.col("k") * 1000 + 999, F.col("n") - 1)
+    expected = (pager.where("n > 0").select(*SCREEN_VIEW, "n", thousand)
+                .select(*SCREEN_VIEW, F.explode(F.sequence(F.col("k") * 1000, last)).alias("page"))
+                .select(*SCREEN_VIEW, (F.col("page") * 20 + 1).alias("page_offset")))
     landed = ok.select(*SCREEN_VIEW, "page_offset").distinct().withColumn("landed", F.lit(True))
+    unclear = landed.where("page_offset > 0").join(pager.where("n < 0"), SCREEN_VIEW).select(*SCREEN_VIEW, "page_offset", "landed")
     return (expected.join(landed, SCREEN_VIEW + ["page_offset"], "left")
-            .select(*SCREEN_VIEW, "page_offset", F.coalesce("landed", F.lit(False)).alias("landed")))
+            .select(*SCREEN_VIEW, "page_offset", F.coalesce("landed", F.lit(False)).alias("landed")).union(unclear))
 
 
 def blocked_report(pages: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equilake.functions.asof import join_current
 from equilake.functions.ordering import positions
 from equilake.functions.urls import query_param, summary_ticker
 from equilake.operators import crawl as cr
@@ -19,6 +20,10 @@ from equilake.plans.fundamentals import load_fundamentals
 from equilake.sources.tables import read_table
 
 
+DOSSIER_RATIOS = ["price_to_intrinsic_value", "price_to_graham_number", "price_to_lynch_fair_value"]
+DOSSIER_RATINGS = ["quality_f_score", "moat_rating"]
+
+
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "raw_pages")
 
@@ -89,11 +94,7 @@ def screener_cells_job(spark: SparkSession, base_dir: str, out_path: str) -> Dat
 
 def summary_metric_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label and raw value pairs of landed, unblocked summary pages."""
-    pages = _pages(spark, base_dir)
-    pairs = cr.summary_pairs(pages)
-    keys = cr.summary_pages(pages).select("page_id", "snapshot_date",
-                                          summary_ticker(F.col("url")).alias("ticker"))
-    return pairs.join(keys, "page_id").select("page_id", "ticker", "snapshot_date", "cell_pos", "label", "raw")
+    return su.page_pairs(cr.parse_pages(_pages(spark, base_dir), F.col("kind") == "summary"))
 
 
 def metric_value_typing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,10 +168,10 @@ def _merged(spark: SparkSession, base_dir: str) -> DataFrame:
 def screener_run(spark: SparkSession, base_dir: str, limit: int = 50) -> DataFrame:
     """Per screen and snapshot: the merged, typed rows of the first ``limit``
     tickers (0: all), one row per ticker and column."""
-    return _typed_screens(_merged(spark, base_dir), limit)
+    return typed_screens(_merged(spark, base_dir), limit)
 
 
-def _typed_screens(merged: DataFrame, limit: int) -> DataFrame:
+def typed_screens(merged: DataFrame, limit: int) -> DataFrame:
     pos = sc.positions(merged, limit)
     return (sc.typed_cells(merged).join(pos, sc.SCREEN + ["ticker"])
             .select(*sc.SCREEN, "position", "ticker", "column", "num_value", "text_value"))
@@ -236,7 +237,7 @@ def screener_run_job(spark: SparkSession, base_dir: str, out_path: str, url: str
     pages = _pages(spark, base_dir).where(
         (query_param(F.col("url"), "f") == filters)
         & (F.coalesce(query_param(F.col("url"), "o"), F.lit("-roa")) == order))
-    run = _typed_screens(sc.merged_cells(pages), limit)
+    run = typed_screens(sc.merged_cells(pages), limit)
     screener_records(run).select("record").write.mode("overwrite").text(out_path)
     return run.groupBy(*sc.SCREEN).agg(F.count_distinct("ticker").alias("count"))
 
@@ -249,7 +250,12 @@ def numeric_vote_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def ranked_screener(spark: SparkSession, base_dir: str) -> DataFrame:
     """Screened securities ranked by ROA and P/FCF overall and within industry,
     financial and utility sectors excluded."""
-    views = materialize(sc.view_cells(_pages(spark, base_dir)))
+    return ranked_screens(_pages(spark, base_dir))
+
+
+def ranked_screens(pages: DataFrame) -> DataFrame:
+    """The ranked screens of landed or parsed ``pages``."""
+    views = materialize(sc.view_cells(pages))
     tickers = views.select(*sc.SCREEN, "ticker").distinct()
     wide = tickers.join(sc.wide_columns(sc.merge_views(views), {
         "sector": "sector", "industry": "industry", "roa": "__roa", "p/fcf": "__p_fcf"}),
@@ -265,6 +271,25 @@ def ranked_screener(spark: SparkSession, base_dir: str) -> DataFrame:
         "industry_rank_roa", "industry_rank_p_fcf", "score", "industry_score", "position")
 
 
+def screened_stock_dossier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ranked ticker of every screen with the vendor's ratios and ratings as known then.
+
+    They come from the ticker's latest good summary on or before the screen's snapshot.
+    Pages are parsed once for both.
+    """
+    parsed = materialize(cr.parse_pages(_pages(spark, base_dir)))
+    value = lambda key, kinds, field: F.when(F.col("metrics")[key]["kind"].isin(*kinds), F.col("metrics")[key][field]).alias(key)
+    summaries = su.stock_summary(parsed).where(F.col("error").isNull()).select(
+        F.col("ticker").alias("summary_ticker"), F.col("snapshot_date").alias("summary_date"),
+        *[value(k, ("int", "float"), "num") for k in DOSSIER_RATIOS], *[value(k, ("text",), "text") for k in DOSSIER_RATINGS])
+    ranks = fo.magic_formula(load_fundamentals(spark, base_dir)).groupBy(
+        F.upper("ticker").alias("__ticker"), "snapshot_date").agg(F.min("total_rank").alias("total_rank"))
+    rows = ranked_screens(parsed).select(*sc.SCREEN, "ticker", "position", "score", F.upper("ticker").alias("__ticker"))
+    known = join_current(rows, summaries, {"__ticker": "summary_ticker"}, "snapshot_date", "summary_date")
+    return known.join(ranks, ["__ticker", "snapshot_date"], "left").select(
+        *sc.SCREEN, "ticker", "position", "score", "summary_date", *DOSSIER_RATIOS, *DOSSIER_RATINGS, "total_rank")
+
+
 def ranked_screener_job(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
     """Write the ranked screens, replacing the snapshots that were ranked anew."""
     (ranked_screener(spark, base_dir).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

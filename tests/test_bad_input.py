@@ -27,3 +27,12 @@ def test_pager_values(spark, pages, offsets):
     body = "".join(f'<a class="screener-pages" href="#">{x}</a>' for x in (pages, "next"))
     rows = spark.createDataFrame([(1, url, 200, datetime(2025, 1, 1), date(2025, 1, 1), body)], RAW_PAGES)
     assert crawl.coverage(rows).count() == offsets
+
+
+@pytest.mark.parametrize("pages, missing", [("1200000", 1_199_999), ("99999999999", 0)])
+def test_landed_pages_of_a_huge_pager_are_listed(spark, pages, missing):
+    url = "https://screener.example.com/screener.ashx?v=111&f=a&o=b"
+    body = "".join(f'<a class="screener-pages" href="#">{x}</a>' for x in (pages, "next"))
+    rows = [(i, url + r, 200, datetime(2025, 1, 1), date(2025, 1, 1), body) for i, r in enumerate(("", "&r=1"))]
+    found = crawl.coverage(spark.createDataFrame(rows, RAW_PAGES)).groupBy("landed").count().collect()
+    assert dict(map(tuple, found)) == ({True: 1, False: missing} if missing else {True: 1})

@@ -52,14 +52,17 @@ def _union_by(scopes: Sequence[Scope]) -> list[str]:
     return cols
 
 
-def rank_table(df: DataFrame, scopes: Sequence[Scope], buckets: int = 16,
+def rank_table(df: DataFrame, scopes: Sequence[Scope], buckets: int | None = None,
                accuracy: int = 10000) -> DataFrame:
     """One row per ``(g_<col>..., metric, value)`` with ``n``, ``cnt`` and
     ``c_le`` (number of values at or below ``value`` in its group).
 
     ``metric`` numbers the specs of all scopes in order; ``g_<col>`` holds the
-    group value for columns of that spec's scope and NULL otherwise.
+    group value for columns of that spec's scope and NULL otherwise. Each group is cut into
+    ``buckets`` value ranges, by default as many as the session's shuffles have partitions, so
+    that a single large group keeps all of them busy.
     """
+    buckets = buckets or max(16, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     all_by = _union_by(scopes)
     gcols = [f"g_{b}" for b in all_by]
     entries = []
@@ -133,7 +136,7 @@ def _window_ranks(df: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
 
 
 def average_ranks(df: DataFrame, scopes: Sequence[Scope], method: str = "distributed",
-                  buckets: int = 16) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Add one double rank column per spec of every ``(specs, by)`` scope.
 
     Ranks are 1-based over non-null values within the scope's groups; tied
@@ -166,6 +169,6 @@ def average_ranks(df: DataFrame, scopes: Sequence[Scope], method: str = "distrib
 
 
 def average_rank(df: DataFrame, specs: Sequence[RankSpec], by: Sequence[str] = (),
-                 method: str = "distributed", buckets: int = 16) -> DataFrame:
+                 method: str = "distributed", buckets: int | None = None) -> DataFrame:
     """Average ranks of ``specs`` within groups ``by`` (see :func:`average_ranks`)."""
     return average_ranks(df, [(specs, by)], method=method, buckets=buckets)

@@ -110,3 +110,42 @@ def restatements(items: DataFrame) -> DataFrame:
     return out.select(*ITEM_KEY, "first_value", "last_value", change.alias("change"),
                       F.when(F.col("first_value") != 0, change / F.abs(F.col("first_value")))
                       .alias("pct_change"))
+
+
+# Items of each statement that the Piotroski tests compare.
+PIOTROSKI_ITEMS = {
+    "balance_sheet": ["total_assets", "total_debt", "working_capital", "ordinary_shares_number"],
+    "income_statement": ["total_revenue", "gross_profit", "net_income"],
+    "cash_flow": ["operating_cash_flow"],
+}
+
+
+def piotroski(merged: DataFrame) -> DataFrame:
+    """Nine tests of a company's year against its own statements, and how many it passes.
+
+    Six of them compare with the same day a year earlier. A test is NULL where a figure is
+    missing or a divisor isn't above 0; ``n_known`` counts the others, ``score`` those passed.
+    """
+    figure = lambda statement, item: F.max(F.when(
+        (F.col("statement") == statement) & (F.col("item_key") == item), F.col("value"))).alias(item)
+    items = [(s, i) for s, names in PIOTROSKI_ITEMS.items() for i in names]
+    years = merged.groupBy("ticker", "period_end").agg(*[figure(s, i) for s, i in items])
+    share = lambda a, b: F.when(F.col(b) > 0, F.try_divide(F.col(a), F.col(b)))
+    years = years.select(
+        "*", share("net_income", "total_assets").alias("roa"), share("total_debt", "total_assets").alias("debt"),
+        share("working_capital", "total_assets").alias("liquidity"), share("gross_profit", "total_revenue").alias("margin"),
+        share("total_revenue", "total_assets").alias("turnover"))
+    compared = ["roa", "debt", "liquidity", "margin", "turnover", "ordinary_shares_number"]
+    prior = years.select("ticker", F.col("period_end").alias("__end"), *[F.col(c).alias(f"__{c}") for c in compared])
+    both = years.withColumn("__end", F.add_months("period_end", -12)).join(prior, ["ticker", "__end"], "left")
+    rose = lambda c: F.col(c) > F.col(f"__{c}")
+    tests = {
+        "profitable": F.col("net_income") > 0, "cash_positive": F.col("operating_cash_flow") > 0,
+        "cash_backed": F.col("operating_cash_flow") > F.col("net_income"), "roa_up": rose("roa"),
+        "debt_down": F.col("debt") < F.col("__debt"), "liquidity_up": rose("liquidity"),
+        "no_new_shares": F.col("ordinary_shares_number") <= F.col("__ordinary_shares_number"),
+        "margin_up": rose("margin"), "turnover_up": rose("turnover")}
+    scored = both.select("ticker", "period_end", *[test.alias(name) for name, test in tests.items()])
+    count = lambda mark: sum((mark(F.col(name)) for name in tests), F.lit(0)).cast("int")
+    return scored.withColumns({"n_known": count(lambda t: t.isNotNull().cast("int")),
+                               "score": count(lambda t: F.coalesce(t, F.lit(False)).cast("int"))})

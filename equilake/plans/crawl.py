@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.functions.asof import join_current
+from equilake.functions.numbers import is_finite
 from equilake.functions.ordering import positions
 from equilake.functions.urls import query_param, summary_ticker
 from equilake.operators import crawl as cr
@@ -297,6 +298,42 @@ def ranked_screener_job(spark: SparkSession, base_dir: str, out_path: str) -> Da
     return spark.read.parquet(out_path)
 
 
+# The same figure of a company as each source names it: snapshot column, screener column,
+# summary metric.
+SHARED_FIGURES = {
+    "price": ("current_price", "price", "price"),
+    "roa": ("roa", "roa", "roa"),
+    "p_fcf": ("p_fcf", "p/fcf", "price_to_free_cash_flow"),
+    "debt_eq": ("debt_eq", "debt/eq", "debt_to_equity"),
+}
+
+
+def source_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same figures of a company from snapshot, screener and summary page, side by side.
+
+    A row needs a value from two of the three; ``gap`` is the distance between the extremes.
+    """
+    parsed = materialize(cr.parse_pages(_pages(spark, base_dir)))
+    finite = lambda c: F.when(is_finite(c), c)
+    of = lambda place, value: F.inline(F.array(*[
+        F.struct(F.lit(name).alias("figure"), finite(value(names[place])).alias("value")) for name, names in SHARED_FIGURES.items()]))
+    metric = lambda key: F.when(F.col("metrics")[key]["kind"].isin("int", "float"), F.col("metrics")[key]["num"])
+    key = ["snapshot_date", "__ticker", "figure"]
+    names = F.create_map(*[F.lit(x) for name, (_, column, _) in SHARED_FIGURES.items() for x in (column, name)])
+    screens = sc.typed_cells(sc.merged_cells(parsed)).select(
+        "snapshot_date", F.upper("ticker").alias("__ticker"), names[F.col("column")].alias("figure"),
+        finite(F.col("num_value")).alias("value")).where("figure is not null")
+    screens = screens.groupBy(*key).agg(F.min("value").alias("screener_low"), F.max("value").alias("screener_high"))
+    summaries = su.stock_summary(parsed).select("snapshot_date", F.col("ticker").alias("__ticker"), of(2, metric))
+    rows = load_fundamentals(spark, base_dir).select("ticker", "snapshot_date", F.upper("ticker").alias("__ticker"), of(0, F.col))
+    joined = (rows.withColumnRenamed("value", "snapshot_value").join(screens, key, "left")
+              .join(summaries.withColumnRenamed("value", "summary_value"), key, "left"))
+    known = lambda c: F.col(c).isNotNull().cast("int")
+    values = ["snapshot_value", "screener_low", "screener_high", "summary_value"]
+    return joined.where(known("snapshot_value") + known("screener_low") + known("summary_value") >= 2).select(
+        "ticker", "snapshot_date", "figure", *values, (F.greatest(*values) - F.least(*values)).alias("gap"))
+
+
 def screen_result_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tickers entering or leaving each screen between consecutive crawls."""
     pages = _pages(spark, base_dir)

@@ -60,3 +60,8 @@ def cash_flow_pivot(spark: SparkSession, base_dir: str,
     """Cash flow statement, one row per ticker and period, one column per item."""
     return so.pivot_items(statement_items_merge(spark, base_dir), "cash_flow",
                           list(items), last_date_only)
+
+
+def piotroski_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Piotroski score of each company and fiscal year, from its own statements."""
+    return so.piotroski(statement_items_merge(spark, base_dir))

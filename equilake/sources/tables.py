@@ -125,8 +125,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def _among(column: str, values: list) -> Column:
-    return F.col(column).isin([v for v in values if v is not None]) | (F.col(column).isNull() if None in values else F.lit(False))
+def among(column: Column, values: list) -> Column:
+    """True where ``column`` is one of ``values``, among which may be NULL."""
+    return column.isin([v for v in values if v is not None]) | (column.isNull() if None in values else F.lit(False))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
 
 
 def upsert(rows: DataFrame, path: str, partition: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -139,13 +145,12 @@ def upsert(rows: DataFrame, path: str, partition: str, combine: Callable[[DataFr
     in when all are written, so the table can be read while it is being replaced.
     """
     spark = rows.sparkSession
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location):
+    if path_exists(spark, path):
         rows = materialize(rows)
         parts = lambda df: [r[0] for r in df.select(partition).distinct().collect()]
-        stored = spark.read.schema(rows.schema).parquet(path).where(_among(partition, parts(rows)))
+        stored = spark.read.schema(rows.schema).parquet(path).where(among(F.col(partition), parts(rows)))
         merged = materialize(combine(stored.unionByName(rows)))
-        rows = merged.where(_among(partition, parts(merged.subtract(stored.select(merged.columns)))))
+        rows = merged.where(among(F.col(partition), parts(merged.subtract(stored.select(merged.columns)))))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
     return spark.read.schema(rows.schema).parquet(path)

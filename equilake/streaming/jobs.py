@@ -23,19 +23,12 @@ from equilake.operators import trades as to
 from equilake.operators.crawl import has_challenge, summary_pairs
 from equilake.functions.urls import page_kind, summary_ticker
 from equilake.session import materialize, new_work_path
-from equilake.sources.tables import MACRO_PAYLOADS, RAW_PAGES, TICKS, read_table, table_path
+from equilake.sources.tables import MACRO_PAYLOADS, RAW_PAGES, TICKS, path_exists, read_table, table_path
 from equilake.streaming.common import VersionedTable, read_stream, run_to_completion
 
 TRADE_OUT = to.TRADE_COLUMNS + ["trade_date"]
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 # ---------------------------------------------------------------- trade ingest
 
 def ticks_stream_ingest_job(spark: SparkSession, source: str, table: str, quarantine: str,
@@ -57,7 +50,7 @@ def ticks_stream_ingest_job(spark: SparkSession, source: str, table: str, quaran
          .parquet(f"{quarantine}/batch_id={batch_id}"))
         valid = (tagged.where(F.col("reason").isNull()).select(*to.TRADE_COLUMNS)
                  .dropDuplicates(["trade_id"]).withColumn("trade_date", utc_date(F.col("ts"))))
-        if _table_exists(spark, table):
+        if path_exists(spark, table):
             dates = valid.select("trade_date").distinct()
             seen = (spark.read.schema(_trade_table_schema()).parquet(table)
                     .join(dates, "trade_date", "left_semi").select("trade_id", "trade_date"))
@@ -172,14 +165,14 @@ def tick_bars_stream_job(spark: SparkSession, source: str, bars_table: str, open
         delay = F.unix_micros("received_at") - F.unix_micros("ts")
         late = valid.where(delay > lateness_us).select(
             "symbol", F.col("bar_date").alias("trade_date"), "trade_id", "ts", "received_at")
-        if _table_exists(spark, late_table):  # a late trade that is delivered again counts once
+        if path_exists(spark, late_table):  # a late trade that is delivered again counts once
             counted = (spark.read.schema("trade_id bigint, batch_id int").parquet(late_table)
                        .where(F.col("batch_id") < batch_id).select("trade_id"))
             late = late.join(counted, "trade_id", "left_anti")
         (late.write.mode("overwrite").parquet(f"{late_table}/batch_id={batch_id}"))
         kept = valid.where(delay <= lateness_us)
         kept = kept.withColumn("bar_month", F.trunc("bar_date", "month"))
-        if _table_exists(spark, seen_table):
+        if path_exists(spark, seen_table):
             # Without a schema, a table that holds no trade yet can't be read.
             seen = (spark.read.schema("trade_id bigint, batch_id int, bar_month date").parquet(seen_table)
                     .join(kept.select("bar_month").distinct(), "bar_month", "left_semi")
@@ -210,7 +203,7 @@ def read_bars(spark: SparkSession, bars_table: str, open_table: str) -> DataFram
     """Final daily bars: appended bars (with any amendments) and still-open
     bars, combined per (symbol, bar_date)."""
     parts = []
-    if _table_exists(spark, bars_table):
+    if path_exists(spark, bars_table):
         parts.append(spark.read.parquet(bars_table).select(*_PARTIAL_BAR))
     still_open = VersionedTable(open_table).latest(spark)
     if still_open is not None:
@@ -264,7 +257,7 @@ def fair_value_alert_stream_job(spark: SparkSession, source: str, values: DataFr
         cheap = (join_current(trades, values, {"symbol": "ticker"}, "trade_date", "snapshot_date", "inner")
                  .where(F.col("price") < F.col("threshold")).dropDuplicates(["trade_id"])
                  .withColumn("month", F.trunc("trade_date", "month")))
-        if _table_exists(spark, seen):
+        if path_exists(spark, seen):
             counted = (spark.read.schema("trade_id bigint, batch_id bigint, month date").parquet(seen)
                        .where(F.col("batch_id") < batch_id).select("trade_id", "month"))
             cheap = cheap.join(counted, ["trade_id", "month"], "left_anti")

@@ -5,8 +5,9 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from equilake.plans import macro
+from equilake.plans import landing, macro, trades
 from equilake.sources.tables import SCHEMAS, SchemaMismatch, read_table
 
 
@@ -41,3 +42,28 @@ def test_loads_rewrite_only_years_that_change(spark, tmp_path):
     assert second == first | {"2025-01-01": (4.0, 3)}
     assert later[2023] == files[2023] and later[2024] == files[2024] and later[2025] != files[2025]
     assert land(2, [(3, [("2025-01-01", "4")]), (1, [old])]) == (second, later)
+
+
+def table_rows(spark, path):
+    found = spark.read.parquet(path)
+    return sorted(map(str, found.select(sorted(found.columns)).collect()))
+
+
+def test_deliveries_end_in_the_same_clean_tables(spark, data_root, tmp_path):
+    base, landed, root, once = f"{data_root}/sf0.001", str(tmp_path / "landed"), str(tmp_path / "root"), str(tmp_path / "once")
+    for part in range(2):
+        for name in SCHEMAS:
+            rows = read_table(spark, base, name)
+            mine = F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == part
+            rows.where(mine).coalesce(1).write.mode("append").parquet(f"{landed}/{name}.parquet")
+        report = landing.landed_data_load_job(spark, landed, root).collect()
+    whole = landing.landed_data_load_job(spark, base, once).collect()
+    assert sorted(report) == sorted(whole) and len(whole) == 8
+    for name in SCHEMAS:
+        assert table_rows(spark, f"{root}/clean/{name}") == table_rows(spark, f"{once}/clean/{name}"), name
+    clean = {r["table_name"]: r["n_clean"] for r in whole}
+    assert clean["ticks"] == trades.ticks_ingest(spark, base).count()
+    assert clean["macro_payloads"] == macro.macro_observations_load(spark, base).count()
+    files = {name: sorted(os.listdir(f"{root}/clean/{name}")) for name in SCHEMAS}
+    assert sorted(landing.landed_data_load_job(spark, landed, root).collect()) == sorted(report)
+    assert files == {name: sorted(os.listdir(f"{root}/clean/{name}")) for name in SCHEMAS}

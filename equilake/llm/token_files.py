@@ -14,13 +14,14 @@ Columns of a segment: ``part`` and ``first`` (its place: ids of the part before
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +33,12 @@ SEGMENT_IDS = 1 << 20
 ESCAPE_BITS = 15  # ids that need more bits are escaped
 # Width of the fields for each selector; 60 // width ids share a word.
 WIDTHS = [1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15]
-KEPT_PIECES = 600_000
-# White space that keeps a text from being cut at single spaces and line ends.
-_UNUSUAL_SPACE = re.compile(r"\s\s|[^\S \n]|\0")
+LINES = 64  # pieces that are encoded as one text
+KEPT_BYTES = 250 << 20  # of pieces and their ids that a worker remembers
+# White space that keeps a text from being cut at single spaces and line ends: any two in a
+# row, any other kind, or the mark that texts are cut at.
+_OTHER_SPACE = r"\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+_UNUSUAL_SPACE = rf"[ \n][ \n]|[\x00{_OTHER_SPACE}]"
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +99,11 @@ class Encoder:
 
     Where a single space or line end stands between other characters, the tokenizer
     cuts there too, so the pieces' ids joined are the ids of the whole text. Texts
-    with any other white space are encoded whole.
+    with any other white space are encoded whole and not remembered. What is remembered
+    is bounded by its bytes.
+
+    Arrow cuts the texts and numbers their distinct pieces; only those that are new are
+    encoded, and the ids of all pieces are gathered as arrays.
     """
 
     _by_definition: dict[int, Encoder] = {}
@@ -105,7 +113,29 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.line_end = self._encode("\n")
+        self.numbers: dict[str, int] = {}  # in order, from 0
+        self.ids, self.ends, self.uses = np.zeros(1, np.uint32), np.zeros(1, np.int64), np.zeros(1, np.int32)
+        self.held = 0
+
+    def _forget_rare(self) -> None:
+        """Keep at most half of the pieces: those that came up most often."""
+        n, least = len(self.numbers), 1
+        while (self.uses[:n] > least).sum() > n // 2:
+            least *= 2
+        kept = np.flatnonzero(self.uses[:n] > least)
+        pieces, sizes = list(self.numbers), self.ends[kept + 1] - self.ends[kept]
+        self.ids = self._gathered(kept, sizes)
+        self.ends = np.concatenate([[0], np.cumsum(sizes)])
+        self.uses = np.zeros(len(kept), np.int32)
+        self.numbers = {pieces[k]: i for i, k in enumerate(kept.tolist())}
+        self.held = sum(map(_held, self.numbers))
+
+    def _gathered(self, numbers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The ids of pieces one after the other."""
+        upto = np.cumsum(sizes)
+        places = np.repeat(self.ends[numbers] - (upto - sizes), sizes) + np.arange(upto[-1] if len(upto) else 0)
+        return self.ids[places]
 
     @classmethod
     def of(cls, definition: str) -> Encoder:
@@ -115,20 +145,68 @@ class Encoder:
             cls._by_definition[key] = cls(definition)
         return cls._by_definition[key]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _pieces(self, pieces: list[str]) -> list[np.ndarray]:
+        """The ids of every piece, none of which holds a line end. They are encoded as the lines
+        of texts, which costs less than each alone."""
+        texts = ["\n".join([*pieces[at:at + LINES], ""]) for at in range(0, len(pieces), LINES)]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
+        ends = np.flatnonzero(ids == self.line_end[0])
+        if len(self.line_end) == 1 and len(ends) == len(pieces):
+            return [ids[a:b] for a, b in zip([0, *(ends[:-1] + 1).tolist()], ends.tolist())]
+        return [self._encode(piece) for piece in pieces]
+
+    def _remember(self, new: list[str]) -> None:
+        lines = [piece for piece in new if "\n" not in piece]
+        found = dict(zip(lines, self._pieces(lines))) if lines else {}
+        parts = [found[piece] if piece in found else self._encode(piece) for piece in new]
+        n, at = len(self.numbers), int(self.ends[len(self.numbers)])
+        ends = at + np.cumsum([len(part) for part in parts])
+        self.ids, self.ends = _with_room(self.ids, int(ends[-1])), _with_room(self.ends, n + len(new) + 1)
+        self.uses = _with_room(self.uses, n + len(new))
+        self.ids[at:ends[-1]] = np.concatenate(parts)
+        self.ends[n + 1:n + 1 + len(new)] = ends
+        self.numbers.update(zip(new, range(n, n + len(new))))
+        self.held += sum(map(_held, new))
+
+    def _usual(self, texts: pa.Array) -> list[np.ndarray]:
+        marked = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n\0")
+        pieces = pc.split_pattern(marked, "\0")
+        coded = pieces.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if self.held > KEPT_BYTES:
+            self._forget_rare()
+        new = [piece for piece in distinct if piece not in self.numbers]
+        if new:
+            self._remember(new)
+        number = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))
+        self.uses[number] += 1
+        number = number[coded.indices.to_numpy()]
+        sizes = self.ends[number + 1] - self.ends[number]
+        upto = np.concatenate([[0], np.cumsum(sizes)])
+        offsets = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
+        return np.split(self._gathered(number, sizes), upto[offsets[1:-1]])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text, with the end id."""
-        if len(self.known) > KEPT_PIECES:
-            self.known.clear()
-        pieces = [[t] if _UNUSUAL_SPACE.search(t) else
-                  t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") for t in texts]
-        new = list(set().union(*pieces) - self.known.keys())
-        known = self.known
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for piece, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[piece] = np.array(e.ids, np.uint32).tobytes()
-        end = np.uint32(END_ID).tobytes()
-        return [np.frombuffer(b"".join(map(known.__getitem__, p)) + end, np.uint32) for p in pieces]
+        odd = pc.match_substring_regex(texts, _UNUSUAL_SPACE)
+        usual = texts.filter(pc.invert(odd))
+        found = iter(self._usual(usual) if len(usual) else [])
+        return [np.append(self._encode(text.as_py()) if whole else next(found), np.uint32(END_ID))
+                for text, whole in zip(texts, odd.to_pylist())]
+
+
+def _held(piece: str) -> int:
+    """About how many bytes a remembered piece takes."""
+    return 230 + len(piece)
+
+
+def _with_room(values: np.ndarray, size: int) -> np.ndarray:
+    """``values`` with at least ``size`` places."""
+    return values if size <= len(values) else np.concatenate([values, np.zeros(max(size, len(values)), values.dtype)])
 
 
 def _segment(part: int, first: int, doc_ids: list, texts_ids: list[np.ndarray]) -> dict:
@@ -169,7 +247,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
                 part = rows.column(0)[0].as_py()
-                for doc, ids in zip(rows.column(1).to_pylist(), encoder.encode(rows.column(2).to_pylist())):
+                for doc, ids in zip(rows.column(1).to_pylist(), encoder.encode(rows.column(2))):
                     held.append((doc, ids))
                     size += len(ids)
                     if size >= SEGMENT_IDS:

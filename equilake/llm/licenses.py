@@ -57,9 +57,11 @@ _RUNNING = r"[.;:!?]+(?=\s|$)|\n\s*\n"
 _LINES = r"[.;:!?]*\s*\n|[.;:!?]+(?=\s|$)"
 # What stands before a licence's name in a notice, in normalised words.
 _NOTICE = (r"\b(?:(?:licen[cs]ed|released|distributed|available|published|provided|covered|governed|redistribute it|"
-           r"shared|offered|open source[d]?|is|are|falls?)(?: \w+){0,3}? (?:under|by)|subject to|spdx license identifier|"
+           r"shared|offered|open source[d]?|is|are|falls?)(?: \w+){0,3}? under|(?:covered|governed)(?: \w+){0,2}? by|"
+           r"subject to|spdx license identifier|"
            r"^licen[cs]e)(?: (?:the|a|an|terms|conditions|and|of|either|version))* ")
 NAME_WORDS = 16
+_ITSELF = "\n"  # no normalised sentence
 
 
 def _plain(text: Column) -> Column:
@@ -96,7 +98,7 @@ def find_licenses(docs: DataFrame, names: DataFrame | None = None, rules: DataFr
     Sentences are looked for twice: in running text, where a sentence may go over line
     ends, and line by line, where a notice may follow a line without a full stop. Of the
     names that a notice can be read as, the longest counts. Null and empty texts name no
-    licence.
+    licence. Repeated rows give repeated results, an empty table an empty one.
     """
     spark, text = docs.sparkSession, text_or_empty()
     known = _meanings(default_names(spark) if names is None else names,
@@ -105,10 +107,14 @@ def find_licenses(docs: DataFrame, names: DataFrame | None = None, rules: DataFr
         F.lit(way).alias("way"), i.alias("at"), s.alias("s")))
     # "License: MIT" and "SPDX-License-Identifier: MIT" stay in one piece.
     text = F.regexp_replace(text, r"(?i)(licen[cs]e(?:-identifier)?):[ \t]+", "$1 ")
-    # Numbered before they are cut, so that all pieces of a text have its number.
+    # Numbered before they are cut, so that all pieces of a text have its number. Each text also
+    # gets one piece that stands for itself, so that those without a known sentence stay.
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text"))
-    pieces = texts.select("row", "doc_id", F.explode(F.concat(cut(0, _RUNNING), cut(1, _LINES))).alias("piece"))
-    pieces = pieces.select("row", "doc_id", "piece.way", "piece.at", _plain(F.col("piece.s")).alias("plain"))
+    itself = F.array(F.struct(F.lit(-1).alias("way"), F.lit(0).alias("at"), F.lit("").alias("s")))
+    pieces = texts.select("row", "doc_id", F.explode(F.concat(itself, cut(0, _RUNNING), cut(1, _LINES))).alias("piece"))
+    pieces = pieces.select("row", "doc_id", "piece.way", "piece.at", F.when(F.col("piece.way") < 0, F.lit(_ITSELF))
+                           .otherwise(_plain(F.col("piece.s"))).alias("plain"))
+    known = known.union(known.sparkSession.createDataFrame([(_ITSELF, [])], known.schema))
     # A notice can name several licences, each after its own "under" or after "or" and "and".
     after = F.split(F.regexp_replace("plain", _NOTICE, "\n"), "\n")
     called = F.when(F.col("plain").rlike(_NOTICE), F.flatten(F.transform(
@@ -121,9 +127,9 @@ def find_licenses(docs: DataFrame, names: DataFrame | None = None, rules: DataFr
         F.array_distinct(F.concat(whole, F.coalesce(starts, F.array().cast(
             "array<struct<notice:int,length:int,plain:string>>"))))).alias("part"))
     looked_up = looked_up.select("row", "doc_id", "way", "at", "part.notice", "part.length", "part.plain")
-    found = looked_up.join(known, "plain", "left").groupBy("row").agg(
+    found = looked_up.join(known, "plain").groupBy("row").agg(
         F.first("doc_id").alias("doc_id"),
-        F.collect_list(F.when(F.col("means").isNotNull(), F.struct("way", "at", "notice", "length", "means"))).alias("hits"))
+        F.collect_list(F.when(F.col("way") >= 0, F.struct("way", "at", "notice", "length", "means"))).alias("hits"))
     hits = F.col("hits")
     longest = F.filter(hits, lambda h: ~F.exists(hits, lambda o: (
         (o["way"] == h["way"]) & (o["at"] == h["at"]) & (o["notice"] == h["notice"]) & (o["length"] > h["length"]))))

@@ -24,6 +24,7 @@ from equilake.llm.common import text_or_empty, write_once
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 Members = tuple[str | None, ...]
+_NO_GOAL = object()
 
 
 def share_out(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIGHTS,
@@ -64,11 +65,11 @@ def route(sets: dict[Members, int], quotas: dict[str | None, int],
         heap = [(taken[m] // sets[m], i, m) for i, m in enumerate(sets)
                 if sets[m] and taken[m] < max_copies * sets[m]]
         heapq.heapify(heap)
-        came, seen, goal = {}, set(), None
-        while heap and goal is None:
+        came, seen, goal = {}, set(), _NO_GOAL  # None is a source too
+        while heap and goal is _NO_GOAL:
             cost, i, start = heapq.heappop(heap)
             reach = [start]
-            while reach and goal is None:
+            while reach and goal is _NO_GOAL:
                 m = reach.pop()
                 if m in seen:
                     continue
@@ -83,7 +84,7 @@ def route(sets: dict[Members, int], quotas: dict[str | None, int],
                     for other in served[s] - seen:
                         came[other] = s
                         reach.append(other)
-        if goal is None:
+        if goal is _NO_GOAL:
             return taken
         level_end = (taken[start] // sets[start] + 1) * sets[start]
         amount, s = min(level_end - taken[start], room[goal]), goal

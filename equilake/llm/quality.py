@@ -77,6 +77,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         F.size("__lines").cast("long").alias("n_lines"),
         F.regexp_count(text, F.lit("[A-Z]")).cast("long").alias("n_capitals"),
         F.size(F.filter("__w", lambda x: x.isin(FUNCTION_WORDS))).cast("long").alias("n_function"),
+        (F.octet_length(text) - F.length(text)).cast("long").alias("n_beyond"),
     )
     return (df.withColumn("__text_stats", stats)
             .drop("__w", "__lines", "__n", "__2", "__4", "__8", "__s"))
@@ -92,13 +93,16 @@ def votes(s: Column) -> dict[str, Column]:
     symbols, capitals = s["n_symbols"] / chars, s["n_capitals"] / chars
     length, repeats, function = chars / n, s["n_repeat_words"] / n, s["n_function"] / n
     dup_lines = s["n_dup_lines"] / F.greatest(s["n_lines"], F.lit(1))
+    # Bytes beyond one for each character: about one a letter in Cyrillic, Greek, Arabic or
+    # Hebrew and two in Chinese, but few in the languages of the word list.
+    listed = s["n_beyond"] / chars < 0.4
     return {
         "length": _vote(n >= 50, n < 20),
-        "word_length": _vote(length.between(3, 10), (length < 2) | (length > 15)),
+        "word_length": _vote(length.between(3, 10), listed & ((length < 2) | (length > 15))),
         "symbols": _vote(symbols < 0.01, symbols > 0.05),
         "repeated_lines": _vote(dup_lines < 0.1, dup_lines > 0.3),
         "repeated_words": _vote(repeats < 0.05, repeats > 0.2),
-        "function_words": _vote((n >= 20) & (function > 0.1), (n >= 20) & (function < 0.05)),
+        "function_words": _vote((n >= 20) & (function > 0.1), listed & (n >= 20) & (function < 0.05)),
         "capitals": _vote(capitals < 0.1, capitals > 0.3),
     }
 

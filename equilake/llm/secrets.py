@@ -30,6 +30,7 @@ KINDS = ["assign", "access", "hex", "random"]
 # margin and length, over 85 % of held-out random strings of 12 characters and over 95 % of
 # those of 20 are found in every alphabet, and under 1 % of the long tokens of program code.
 MARGIN = 8.0
+BACKOFF = 33.0  # pairs that the single characters count for
 _SPAN = "struct<kind:int,start:int,end:int,value:string>"
 
 
@@ -77,8 +78,10 @@ def _pairs(values: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def train(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each character pair, from ``value`` and ``is_random``.
 
-    Both classes are smoothed by half a count for each of 66 usual characters. Only the
-    pair counts, at most 2 * 128 * 128 numbers, reach the Spark driver.
+    How often a character follows another is mixed with how often its class has it at all, so
+    characters that a class rarely starts a pair with don't look like random ones. Single
+    characters are smoothed by half a count for each of 66 usual ones. Only the pair counts,
+    at most 2 * 128 * 128 numbers, reach the Spark driver.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * 128 * 128, np.int64)
@@ -93,8 +96,10 @@ def train(samples: DataFrame) -> np.ndarray:
     usable = samples.filter("value is not null and is_random is not null").select("value", "is_random")
     for row in usable.mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).collect():
         table[row["pair"]] = row["n"]
-    table = table.reshape(2, 128, 128) + 0.5
-    chance = np.log(table / (table.sum(axis=2, keepdims=True) + 0.5 * (66 - 128)))
+    table = table.reshape(2, 128, 128)
+    single = table.sum(axis=1, keepdims=True) + 0.5
+    single /= single.sum(axis=2, keepdims=True) + 0.5 * (66 - 128)
+    chance = np.log((table + BACKOFF * single) / (table.sum(axis=2, keepdims=True) + BACKOFF))
     return (chance[1] - chance[0]).ravel()
 
 

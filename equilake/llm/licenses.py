@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.llm.common import text_or_empty
+from equilake.llm.common import text_or_empty, write_once
 from equilake.llm.license_names import NAMES
 
 # Sentences of well-known licences and licence notices, by licence, in their order.
@@ -114,7 +114,9 @@ def find_licenses(docs: DataFrame, names: DataFrame | None = None, rules: DataFr
     pieces = texts.select("row", "doc_id", F.explode(F.concat(itself, cut(0, _RUNNING), cut(1, _LINES))).alias("piece"))
     pieces = pieces.select("row", "doc_id", "piece.way", "piece.at", F.when(F.col("piece.way") < 0, F.lit(_ITSELF))
                            .otherwise(_plain(F.col("piece.s"))).alias("plain"))
-    known = known.union(known.sparkSession.createDataFrame([(_ITSELF, [])], known.schema))
+    # Written first: its measured size lets Spark send a short table to all tasks, so that only
+    # known sentences are shuffled.
+    known = write_once(known.union(spark.createDataFrame([(_ITSELF, [])], known.schema)), "license-sentences")
     # A notice can name several licences, each after its own "under" or after "or" and "and".
     after = F.split(F.regexp_replace("plain", _NOTICE, "\n"), "\n")
     called = F.when(F.col("plain").rlike(_NOTICE), F.flatten(F.transform(

@@ -1,44 +1,53 @@
-"""Word n-gram scores from a weighted backoff automaton that is kept as a table.
+"""Word n-gram scores from a weighted backoff automaton that is learnt from the corpus.
 
-The automaton's states are word sequences. An arc reads one word after a sequence, and
-a failure arc drops the sequence's first word at the cost of its backoff weight. Every
-word of the training documents is in the model, and every longer sequence that they hold
-``MIN_COUNT`` times, so the model grows with the corpus; it is a partitioned table of
-one row for each sequence and never in one place.
+The automaton's states are word sequences. An arc reads one word after a state's
+sequence; where a state has no arc for a word, its failure arc drops the sequence's first
+word at the cost of a weight. Every word of the training documents is in the model, and
+every longer sequence that they hold ``MIN_COUNT`` times, so the model grows with the
+corpus and is never in one place:
 
-An arc's weight is stored relative to the failure path it saves. The weight of a text's
-path is then the sum over all word sequences in the text, each looked up on its own by a
-join. Two helpers of fixed size spare most of the shuffling and change no result: weights
-of sequences that make up ``COMMON_SHARE`` of the tokens are sent to all tasks, and so is
-a bitmap that tells most sequences that aren't in the model.
+1. Texts are packed into blocks of about ``BLOCK_WORDS`` words, each read once.
+2. Each block sends its distinct sequences to the parts that own them by key range. The
+   owner sums their counts over all blocks and answers each block for its own sequences.
+3. Each block so holds the piece of the automaton that its texts can reach. One walk from
+   left to right through each text carries the state and adds up the weights.
 
-Probabilities are interpolated: each seen continuation gives up ``DISCOUNT`` counts,
-and what a context doesn't spend on its continuations goes to the shorter context.
+Probabilities are interpolated: each seen continuation gives up ``DISCOUNT`` counts, and
+what a state doesn't spend on its continuations goes to the state behind its failure arc.
 
-Sequences are told apart by 64-bit hashes. Among n distinct ones about n * n / 2**65
-pairs share a hash and their counts.
+Sequences are told apart by 64-bit keys. Among n distinct ones about n * n / 2**65 pairs
+share a key and their counts.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equilake.llm.common import free_shuffles, write_once
 
+# Ship this module's code with the tasks, so Python workers need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ORDER = 3
 MIN_COUNT = 2
 DISCOUNT = 0.75
-COMMON_SHARE = 2e-6  # at most 1 / COMMON_SHARE sequences of each length can reach it
 END = b""  # the end of a text; no word is empty
-HELD_WORDS = 1 << 20
-BITMAP_WORDS = 1 << 21  # of 64 bits
-TURN = 21
+BLOCK_WORDS = 1 << 20
+PART_WORDS = 1 << 21  # words of the corpus for each part that owns sequences
+HELD_HASHES = 1 << 20
+NO_ARC = 1.0  # log10 probabilities are never positive
+TURN, SPREAD = 21, 0x9E3779B97F4A7C15
+
+REQUEST = "part bigint, block bigint, keys binary, last binary, n binary, spent binary"
+ANSWER = "part bigint, block bigint, found binary, n binary, left binary, distinct bigint, keys binary, spent binary"
 
 
 def held_out(docs: DataFrame):
@@ -53,185 +62,248 @@ def tokens(text: bytes | None) -> list[bytes]:
 
 class _Hashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > HELD_WORDS:
+        if len(self) > HELD_HASHES:
             self.clear()
         self[word] = value = xxhash.xxh64_intdigest(word)
         return value
 
 
-def hashed(texts: pa.Array, hashes: _Hashes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word hashes of whole texts, about ``HELD_WORDS`` at a time, and each one's text number."""
-    held, sizes, first = [], [], 0
-    for text in texts:
-        words = tokens(text.as_py())
-        held.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
-        sizes.append(len(words))
-        if sum(sizes) >= HELD_WORDS:
-            yield np.concatenate(held).view(np.int64), np.repeat(np.arange(first, first + len(sizes)), sizes)
-            held, sizes, first = [], [], first + len(sizes)
-    if held:
-        yield np.concatenate(held).view(np.int64), np.repeat(np.arange(first, first + len(sizes)), sizes)
+def packed(docs: DataFrame, block_words: int) -> DataFrame:
+    """Blocks of whole texts: their ids, and their words as places in a sorted list of hashes."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = (f"block bigint, ids array<{kind}>, held array<boolean>, sizes array<bigint>, n_training bigint, "
+              "hashes binary, places binary")
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, number = _Hashes(), TaskContext.get().partitionId() << 32
+        about, words, n = [], [], 0
+
+        def block() -> pa.RecordBatch:
+            distinct, places = np.unique(np.concatenate(words), return_inverse=True)
+            ids, held = (pa.concat_arrays(column) for column in zip(*about))
+            sizes = np.array([len(w) for w in words])
+            training = int(sizes[~held.to_numpy(zero_copy_only=False)].sum())
+            as_list = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+            return pa.record_batch(
+                [pa.array([number]), as_list(ids), as_list(held), as_list(pa.array(sizes)), pa.array([training]),
+                 pa.array([distinct.tobytes()]), pa.array([places.astype(np.uint32).tobytes()])],
+                ["block", "ids", "held", "sizes", "n_training", "hashes", "places"])
 
-def longer(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Keys of sequences that go on with ``words``; a single word's key is its hash."""
-    bits = keys.view(np.uint64)
-    return ((bits << np.uint64(TURN)) | (bits >> np.uint64(64 - TURN))).view(np.int64) ^ words
+        for batch in batches:
+            for row, text in enumerate(batch.column(2)):
+                found = tokens(text.as_py())
+                about.append((batch.column(0)[row:row + 1], batch.column(1)[row:row + 1]))
+                words.append(np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found)))
+                n += len(found)
+                if n >= block_words:
+                    yield block()
+                    about, words, n, number = [], [], 0, number + 1
+        if words:
+            yield block()
 
+    return docs.select("doc_id", held_out(docs).alias("held"), F.col("text").cast("binary")).mapInArrow(run, schema)
 
-def _turned(key: Column) -> Column:
-    return F.shiftleft(key, TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - TURN))
 
+def _numbers(value: pa.Scalar, kind=np.uint64) -> np.ndarray:
+    return np.frombuffer(value.as_py() or b"", kind)
 
-def bitmap(keys: DataFrame) -> np.ndarray:
-    """A bit for each ``key``; keys whose bit isn't set are certainly not there."""
-    place = F.shiftright("key", 6).bitwiseAND(F.lit(BITMAP_WORDS - 1))
-    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
-    rows = keys.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(BITMAP_WORDS, np.int64)
-    bits[rows["place"].to_numpy()] = rows["bits"].to_numpy()
-    return bits
 
+def _last_part(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(32)).astype(np.uint32)
 
-def maybe_in(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return (bits[(keys >> 6) & (BITMAP_WORDS - 1)] >> (keys & 63)) & 1 == 1
 
+def longer(keys: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Keys of sequences that go on with a word; a single word's key is its hash."""
+    return (keys << np.uint64(TURN) | keys >> np.uint64(64 - TURN)) ^ last.astype(np.uint64) * np.uint64(SPREAD)
 
-def sequence_counts(training: DataFrame, order: int, shorter: np.ndarray | None = None) -> DataFrame:
-    """``key``, ``context`` (the key without the last word) and ``n`` of word sequences.
 
-    A sequence can only be frequent where its beginning and its rest are, so those that
-    the bitmap ``shorter`` excludes are left out.
-    """
-    shared = training.sparkSession.sparkContext.broadcast(shorter)
+def shorter(keys: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Keys without the last word: what ``longer`` started from."""
+    turned = keys ^ last.astype(np.uint64) * np.uint64(SPREAD)
+    return turned >> np.uint64(TURN) | turned << np.uint64(64 - TURN)
+
+
+class _Block:
+    """The words of a packed block, and the sequences of each length in them."""
+
+    def __init__(self, row: dict[str, pa.Scalar]):
+        self.words = _numbers(row["hashes"])[_numbers(row["places"], np.uint32)]
+        self.sizes = np.array(row["sizes"].as_py())
+        self.training = np.repeat(~np.array(row["held"].as_py(), bool), self.sizes)
+        self.depth = np.arange(len(self.words)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+
+    def sequences(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the sequences of ``order`` words, and the place of each one's last word."""
+        keys, last = self.words, _last_part(self.words)
+        for k in range(1, order):
+            keys = longer(keys[:-1], last[k:])
+        ends = np.flatnonzero(self.depth >= order - 1)
+        return keys[ends - (order - 1)], ends
+
+
+def _by_part(keys: np.ndarray, step: int) -> Iterator[tuple[int, slice]]:
+    """The key ranges that sorted ``keys`` fall in, and where each one's keys lie."""
+    parts, starts = np.unique(keys // np.uint64(step), return_index=True)
+    for part, start, stop in zip(parts.tolist(), starts, [*starts[1:], len(keys)]):
+        yield part, slice(start, stop)
 
+
+def requests(blocks: DataFrame, order: int, step: int) -> DataFrame:
+    """Distinct sequences of each block with their counts in training texts, by owning part."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, known = _Hashes(), shared.value
         for batch in batches:
-            for words, text in hashed(batch.column(0), hashes):
-                keys, context = words, np.zeros(len(words), np.int64)
-                for k in range(1, order):
-                    parts, keys = keys, longer(keys[:-1], words[k:])
-                if order > 1:
-                    there = maybe_in(known, parts)
-                    usable = there[:-1] & there[1:] & (text[:len(keys)] == text[order - 1:])
-                    keys, context = keys[usable], parts[:-1][usable]
-                keys, at, n = np.unique(keys, return_index=True, return_counts=True)
-                yield pa.record_batch([pa.array(keys), pa.array(context[at]), pa.array(n.astype(np.int64))],
-                                      ["key", "context", "n"])
-
-    return (training.select(F.col("text").cast("binary").alias("text"))
-            .mapInArrow(run, "key bigint, context bigint, n bigint")
-            .groupBy("key", "context").agg(F.sum("n").alias("n")))
-
-
-def learn(training: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT) -> tuple[DataFrame, int, int]:
-    """The model of all training texts, and their numbers of words and of distinct words.
-
-    Its rows are ``key``, ``n``, ``chance`` (log10 probability of a single word, else null)
-    and ``weight``, what the sequence adds to the log10 probability of a text.
+            for at in range(batch.num_rows):
+                row = {name: batch.column(name)[at] for name in batch.schema.names}
+                block = _Block(row)
+                keys, ends = block.sequences(order)
+                keys, first, same = np.unique(keys, return_index=True, return_inverse=True)
+                n = np.bincount(same, block.training[ends], len(keys)).astype(np.uint32)
+                last = _last_part(block.words[ends[first]])
+                rows = [(part, row["block"].as_py(), keys[own].tobytes(), last[own].tobytes(), n[own].tobytes(), None)
+                        for part, own in _by_part(keys, step)]
+                yield _batch(rows, REQUEST)
+
+    return blocks.select("block", "held", "sizes", "hashes", "places").mapInArrow(run, REQUEST)
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    fields = [field.split() for field in schema.split(", ")]
+    kinds = {"bigint": pa.int64(), "binary": pa.binary()}
+    columns = list(zip(*rows)) or [()] * len(fields)
+    return pa.record_batch([pa.array(column, kinds[kind]) for column, (_, kind) in zip(columns, fields)],
+                           [name for name, _ in fields])
+
+
+def answers(asked: DataFrame, order: int, min_count: int, step: int) -> DataFrame:
+    """For each block and part, which sequences are in the model, their counts and what is left to shorter ones.
+
+    Rows without a block tell the owners of the next shorter sequences what these spend.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        part = table["part"][0].as_py()
+        asking = table.filter(table["block"].is_valid())
+        spending = table.filter(table["block"].is_null())
+        gather = lambda rows, name, kind=np.uint64: np.concatenate(
+            [np.zeros(0, kind), *(_numbers(value, kind) for value in rows[name])])
+        every = gather(asking, "keys")
+        keys, first, same = np.unique(every, return_index=True, return_inverse=True)
+        n = np.bincount(same, gather(asking, "n", np.uint32), len(keys)).astype(np.int64)
+        found = n >= min_count
+        spent = np.bincount(np.searchsorted(keys, gather(spending, "keys")), gather(spending, "spent", np.float64),
+                            len(keys))
+        left = np.maximum(1 - spent / np.maximum(n, 1), 1e-9)
+        rows, start, distinct = [], 0, int(found.sum())
+        for block, own in zip(asking["block"].to_pylist(), asking["keys"]):
+            own = same[start:start + len(own.as_buffer()) // 8]
+            start += len(own)
+            known = own[found[own]]
+            rows.append((part, block, np.packbits(found[own]).tobytes(), n[known].tobytes(), left[known].tobytes(),
+                         distinct, None, None))
+            distinct = 0
+        if order > 1:
+            context, same = np.unique(shorter(keys, gather(asking, "last", np.uint32)[first])[found],
+                                      return_inverse=True)
+            spent = np.bincount(same, n[found] - DISCOUNT, len(context))
+            rows += [(owner, None, None, None, None, 0, context[own].tobytes(), spent[own].tobytes())
+                     for owner, own in _by_part(context, step)]
+        return pa.Table.from_batches([_batch(rows, ANSWER)])
+
+    return asked.groupBy("part").applyInArrow(run, ANSWER)
+
+
+def walk(arcs: list[list[float]], failures: list[list[float]]) -> float:
+    """log10 probability of a text, read once from left to right.
+
+    At a given place a state is known by its number of words. ``arcs[i][state]`` is the
+    weight of reading word ``i`` there, and ``failures[i][state]`` that of dropping the
+    state's first word. The state without words has an arc for every word.
     """
-    counts = write_once(sequence_counts(training, 1), "word-counts")
-    n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    chance = F.log10((F.col("n") + 0.5) / F.lit(n_tokens + 0.5 * (n_distinct + 1)))
-    # ``rest`` is the key without the first word, where the failure arc leads.
-    level = counts.select("key", "n", F.lit(0).cast("long").alias("rest"), chance.alias("p"), F.lit(0.0).alias("weight"))
-    model = []
-    for length in range(2, order + 1):
-        found = sequence_counts(training, length, bitmap(level.filter(F.col("n") >= min_count)))
-        found = write_once(found.filter(F.col("n") >= min_count), "sequence-counts")
-        free_shuffles(training.sparkSession)
-        spent = found.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("spent"))
-        left = F.greatest(1 - F.coalesce("spent", F.lit(0.0)) / F.col("n"), F.lit(1e-9))
-        states = write_once(level.join(spent, "key", "left").withColumn("left", left).select(
-            "key", "n", "rest", "p", "left", (F.col("weight") + F.log10("left")).alias("weight")), "states")
-        model.append(states)
-        context = states.select(F.col("key").alias("context"), F.col("n").alias("n_context"),
-                                F.col("rest").alias("context_rest"), "left")
-        word = F.col("key").bitwiseXOR(_turned(F.col("context")))
-        rest = word if length == 2 else _turned(F.col("context_rest")).bitwiseXOR(word)
-        p = F.log10((F.col("n") - DISCOUNT) / F.col("n_context") + F.col("left") * F.pow(F.lit(10.0), F.col("p_rest")))
-        level = write_once(
-            found.join(context, "context").withColumn("rest", rest)
-            .join(states.select(F.col("key").alias("rest"), F.col("p").alias("p_rest")), "rest")
-            .withColumn("p", p).select("key", "n", "rest", "p", (
-                F.col("p") - F.log10("left") - F.col("p_rest")).alias("weight")), "arcs")
-        free_shuffles(training.sparkSession)
-    model.append(level)
-    rows = [part.select("key", "n", (F.col("p") if k == 0 else F.lit(None).cast("double")).alias("chance"), "weight")
-            for k, part in enumerate(model)]
-    whole = rows[0]
-    for part in rows[1:]:
-        whole = whole.union(part)
-    return whole, n_tokens, n_distinct
-
-
-def score(docs: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT) -> DataFrame:
+    total, state, longest = 0.0, 0, len(arcs[0]) - 1
+    for arc, failure in zip(arcs, failures):
+        while arc[state] == NO_ARC:
+            total += failure[state]
+            state -= 1
+        total += arc[state]
+        if state < longest:
+            state += 1
+    return total
+
+
+def score(docs: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT, block_words: int = BLOCK_WORDS,
+          part_words: int = PART_WORDS) -> DataFrame:
     """Scores of all documents from a model of those that aren't held out.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 probability by single words) and ``score`` (by
-    the automaton). A null or empty text is its end alone. Without training documents
-    every token is equally unlikely.
+    the automaton). A null or empty text is its end alone. Repeated rows and rows without
+    an id are texts of their own; the latter are never held out. Without training
+    documents every token is equally unlikely. Other columns are ignored.
     """
-    model, n_tokens, n_distinct = learn(docs.filter(~held_out(docs)), order, min_count)
-    is_common = F.col("n") >= max(1.0, COMMON_SHARE * n_tokens)
-    common = model.filter(is_common).toArrow().sort_by("key")
-    values = [common["key"].to_numpy(), common["chance"].is_valid().to_numpy(),
-              common["chance"].fill_null(0.0).to_numpy(), common["weight"].to_numpy()]
-    shared = docs.sparkSession.sparkContext.broadcast((bitmap(model), *values))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    sums = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("chance", pa.float64()),
-                      ("weight", pa.float64())])
+    spark = docs.sparkSession
+    blocks = write_once(packed(docs, block_words), "text-blocks")
+    n_words, n_tokens = blocks.agg(
+        F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0)),
+        F.coalesce(F.sum("n_training"), F.lit(0))).first()
+    step = 2 ** 64 // (n_words // part_words + 2) + 1
+    answered, longer_ones = None, None
+    for length in range(order, 0, -1):
+        asked = requests(blocks, length, step)
+        if longer_ones is not None:
+            null = F.lit(None).cast("binary")
+            asked = asked.union(longer_ones.filter("block is null").select(
+                "part", "block", "keys", null, null, "spent"))
+        longer_ones = write_once(answers(asked, length, min_count if length > 1 else 1, step), "sequence-counts")
+        free_shuffles(spark)
+        own = longer_ones.filter("block is not null").select(
+            "block", F.lit(length).alias("length"), "part", "found", "n", "left")
+        answered = own if answered is None else answered.union(own)
+    n_distinct = longer_ones.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
+    total = n_tokens + 0.5 * (n_distinct + 1)
+
+    def run(texts: pa.Table, told: pa.Table) -> pa.Table:
+        known = {(row["length"], row["part"]): (row["found"], row["n"], row["left"]) for row in told.to_pylist()}
+        return pa.concat_tables(_scores({name: texts[name][at] for name in texts.column_names}, known, order, step, total)
+                                for at in range(texts.num_rows))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, (bits, known, is_word, chance, weight) = _Hashes(), shared.value
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for words, text in hashed(batch.column(2), hashes):
-                first, size = text[0], text[-1] - text[0] + 1
-                total, rare, keys = np.zeros((3, size)), [], words
-                for k in range(order):
-                    if k:
-                        keys = longer(keys[:-1], words[k:])
-                    usable = maybe_in(bits, keys) & (text[:len(keys)] == text[k:])
-                    found, owner = keys[usable], text[:len(keys)][usable] - first
-                    if len(known):
-                        place = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                        hit = known[place] == found
-                        for row, value in enumerate((is_word, chance, weight)):
-                            total[row] += np.bincount(owner[hit], value[place[hit]], size)
-                        found, owner = found[~hit], owner[~hit]
-                    rare.append((ids[first + owner], found))
-                own = slice(first, first + size)
-                texts = pa.StructArray.from_arrays(
-                    [batch.column(1)[own], pa.StructArray.from_arrays(
-                        [pa.array(np.bincount(text - first, minlength=size)), pa.array(total[0].astype(np.int64)),
-                         pa.array(total[1]), pa.array(total[2])], fields=list(sums))], ["about", "sums"])
-                # Each text's own row has a key of its own, so that these rows spread as well.
-                yield pa.record_batch([pa.array(ids[own]), pa.array(longer(ids[own], ids[own])), texts],
-                                      ["row", "key", "text"])
-                row, key = (np.concatenate(c) for c in zip(*rare))
-                yield pa.record_batch([pa.array(row), pa.array(key), pa.nulls(len(row), texts.type)],
-                                      ["row", "key", "text"])
-
-    texts = docs.select(F.monotonically_increasing_id().alias("row"),
-                        F.struct("doc_id", held_out(docs).alias("held_out")).alias("about"),
-                        F.col("text").cast("binary").alias("text"))
-    parts = texts.mapInArrow(run, (
-        f"row bigint, key bigint, text struct<about:struct<doc_id:{kind},held_out:boolean>,"
-        "sums:struct<n_tokens:bigint,n_known:bigint,chance:double,weight:double>>"))
-    rare = model.filter(~is_common).select("key", "chance", "weight")
-    wanted = lambda name: F.when(F.col("text").isNull(), F.col(name))
-    by_text = parts.join(rare, "key", "left").groupBy("row").agg(
-        F.first("text", ignorenulls=True).alias("text"), F.count(wanted("chance")).alias("n_known"),
-        F.coalesce(F.sum(wanted("chance")), F.lit(0.0)).alias("chance"),
-        F.coalesce(F.sum(wanted("weight")), F.lit(0.0)).alias("weight"))
-    sums = F.col("text.sums")
-    known = sums["n_known"] + F.col("n_known")
-    unseen = F.log10(F.lit(0.5 / (n_tokens + 0.5 * (n_distinct + 1))))
-    base = sums["chance"] + F.col("chance") + (sums["n_tokens"] - known) * unseen
-    return by_text.select(
-        "text.about.doc_id", "text.about.held_out", sums["n_tokens"].alias("n_tokens"), known.alias("n_known"),
-        F.lit(n_tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + sums["weight"] + F.col("weight")).alias("score"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    scored = blocks.drop("n_training").groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(
+        run, f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"),
+                         "base_score", "score")
+
+
+def _scores(row: dict[str, pa.Scalar], told: dict, order: int, step: int, total: float) -> pa.Table:
+    """Scores of a block's texts, from what the owners told about its sequences."""
+    block = _Block(row)
+    size = len(block.words)
+    arcs, failures = np.full((size, order), NO_ARC), np.zeros((size, order))
+    chance = known = before = None
+    for length in range(1, order + 1):
+        keys, ends = block.sequences(length)
+        keys, same = np.unique(keys, return_inverse=True)
+        n, left = np.zeros(len(keys)), np.ones(len(keys))
+        for part, own in _by_part(keys, step):
+            found, counts, shares = told[length, part]
+            found = np.unpackbits(np.frombuffer(found, np.uint8), count=own.stop - own.start).astype(bool)
+            n[own][found], left[own][found] = np.frombuffer(counts, np.int64), np.frombuffer(shares)
+        here = np.zeros(size), np.ones(size)
+        here[0][ends], here[1][ends] = n[same], left[same]
+        if length == 1:
+            known = here[0] > 0
+            chance = (here[0] + 0.5) / total
+            arcs[:, 0] = np.log10(chance)
+        else:
+            there = np.flatnonzero(here[0])
+            chance[there] = ((here[0][there] - DISCOUNT) / before[0][there - 1]
+                             + before[1][there - 1] * chance[there])
+            arcs[there, length - 1] = np.log10(chance[there])
+        if length < order:
+            failures[1:, length] = np.log10(here[1][:-1])
+        before = here
+    starts = np.cumsum(block.sizes) - block.sizes
+    scores = [walk(arcs[start:start + n].tolist(), failures[start:start + n].tolist())
+              for start, n in zip(starts, block.sizes)]
+    return pa.table({
+        "doc_id": row["ids"].values, "held_out": row["held"].values, "n_tokens": block.sizes,
+        "n_known": np.add.reduceat(known.astype(np.int64), starts), "base_score": np.add.reduceat(arcs[:, 0], starts),
+        "score": pa.array(scores, pa.float64())})

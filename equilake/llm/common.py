@@ -38,6 +38,17 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_and_free(df: DataFrame, name: str) -> DataFrame:
+    """``write_once``, after which Spark deletes the shuffle files of the write at once."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return write_once(df, name)
+    finally:
+        conf.set(setting, before)
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps.
 

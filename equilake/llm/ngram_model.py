@@ -9,6 +9,7 @@ corpus and is never in one place:
 1. Texts are packed into blocks of about ``BLOCK_WORDS`` words, each read once.
 2. Each block sends its distinct sequences to the parts that own them by key range. The
    owner sums their counts over all blocks and answers each block for its own sequences.
+   This takes ``ROUNDS`` rounds for each length, so that disk holds a share of them at a time.
 3. Each block so holds the piece of the automaton that its texts can reach. One walk from
    left to right through each text carries the state and adds up the weights.
 
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equilake.llm.common import free_shuffles, write_once
+from equilake.llm.common import write_and_free, write_once
 
 # Ship this module's code with the tasks, so Python workers need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,6 +44,7 @@ DISCOUNT = 0.75
 END = b""  # the end of a text; no word is empty
 BLOCK_WORDS = 1 << 20
 PART_WORDS = 1 << 21  # words of the corpus for each part that owns sequences
+ROUNDS = 3
 HELD_HASHES = 1 << 20
 NO_ARC = 1.0  # log10 probabilities are never positive
 TURN, SPREAD = 21, 0x9E3779B97F4A7C15
@@ -148,14 +151,19 @@ def _by_part(keys: np.ndarray, step: int) -> Iterator[tuple[int, slice]]:
         yield part, slice(start, stop)
 
 
-def requests(blocks: DataFrame, order: int, step: int) -> DataFrame:
-    """Distinct sequences of each block with their counts in training texts, by owning part."""
+def requests(blocks: DataFrame, order: int, step: int, turn: int) -> DataFrame:
+    """Distinct sequences of each block with their counts in training texts, by owning part.
+
+    Each round takes every ``ROUNDS``-th part, from ``turn`` on.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
                 row = {name: batch.column(name)[at] for name in batch.schema.names}
                 block = _Block(row)
                 keys, ends = block.sequences(order)
+                now = keys // np.uint64(step) % np.uint64(ROUNDS) == turn
+                keys, ends = keys[now], ends[now]
                 keys, first, same = np.unique(keys, return_index=True, return_inverse=True)
                 n = np.bincount(same, block.training[ends], len(keys)).astype(np.uint32)
                 last = _last_part(block.words[ends[first]])
@@ -239,25 +247,25 @@ def score(docs: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT, block
     an id are texts of their own; the latter are never held out. Without training
     documents every token is equally unlikely. Other columns are ignored.
     """
-    spark = docs.sparkSession
     blocks = write_once(packed(docs, block_words), "text-blocks")
     n_words, n_tokens = blocks.agg(
         F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0)),
         F.coalesce(F.sum("n_training"), F.lit(0))).first()
     step = 2 ** 64 // (n_words // part_words + 2) + 1
-    answered, longer_ones = None, None
+    answered, spending = [], None
     for length in range(order, 0, -1):
-        asked = requests(blocks, length, step)
-        if longer_ones is not None:
-            null = F.lit(None).cast("binary")
-            asked = asked.union(longer_ones.filter("block is null").select(
-                "part", "block", "keys", null, null, "spent"))
-        longer_ones = write_once(answers(asked, length, min_count if length > 1 else 1, step), "sequence-counts")
-        free_shuffles(spark)
-        own = longer_ones.filter("block is not null").select(
-            "block", F.lit(length).alias("length"), "part", "found", "n", "left")
-        answered = own if answered is None else answered.union(own)
-    n_distinct = longer_ones.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
+        rounds = []
+        for turn in range(ROUNDS):
+            asked = requests(blocks, length, step, turn)
+            if spending is not None:
+                asked = asked.union(spending.filter(F.col("part") % ROUNDS == turn))
+            rounds.append(write_and_free(answers(asked, length, min_count if length > 1 else 1, step), "sequences"))
+        found = reduce(DataFrame.union, rounds)
+        nothing = F.lit(None).cast("binary")
+        spending = found.filter("block is null").select("part", "block", "keys", nothing, nothing, "spent")
+        answered.append(found.filter("block is not null").select(
+            "block", F.lit(length).alias("length"), "part", "found", "n", "left"))
+    n_distinct = found.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
     total = n_tokens + 0.5 * (n_distinct + 1)
 
     def run(texts: pa.Table, told: pa.Table) -> pa.Table:
@@ -266,7 +274,8 @@ def score(docs: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT, block
                                 for at in range(texts.num_rows))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = blocks.drop("n_training").groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(
+    scored = blocks.drop("n_training").groupBy("block").cogroup(
+        reduce(DataFrame.union, answered).groupBy("block")).applyInArrow(
         run, f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")

@@ -182,9 +182,10 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
                            [name for name, _ in fields])
 
 
-def answers(asked: DataFrame, order: int, min_count: int, step: int) -> DataFrame:
+def answers(asked: DataFrame, order: int, min_count: int, step: int, is_state: bool) -> DataFrame:
     """For each block and part, which sequences are in the model, their counts and what is left to shorter ones.
 
+    Counts take as few bytes as they need. The longest sequences are no states and leave nothing.
     Rows without a block tell the owners of the next shorter sequences what these spend.
     """
     def run(table: pa.Table) -> pa.Table:
@@ -205,8 +206,9 @@ def answers(asked: DataFrame, order: int, min_count: int, step: int) -> DataFram
             own = same[start:start + len(own.as_buffer()) // 8]
             start += len(own)
             known = own[found[own]]
-            rows.append((part, block, np.packbits(found[own]).tobytes(), n[known].tobytes(), left[known].tobytes(),
-                         distinct, None, None))
+            counts = n[known].astype(np.min_scalar_type(n[known].max(initial=0)))
+            rows.append((part, block, np.packbits(found[own]).tobytes(), counts.tobytes(),
+                         left[known].tobytes() if is_state else None, distinct, None, None))
             distinct = 0
         if order > 1:
             context, same = np.unique(shorter(keys, gather(asking, "last", np.uint32)[first])[found],
@@ -259,7 +261,8 @@ def score(docs: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT, block
             asked = requests(blocks, length, step, turn)
             if spending is not None:
                 asked = asked.union(spending.filter(F.col("part") % ROUNDS == turn))
-            rounds.append(write_and_free(answers(asked, length, min_count if length > 1 else 1, step), "sequences"))
+            rounds.append(write_and_free(answers(
+                asked, length, min_count if length > 1 else 1, step, length < max(order, 2)), "sequences"))
         found = reduce(DataFrame.union, rounds)
         nothing = F.lit(None).cast("binary")
         spending = found.filter("block is null").select("part", "block", "keys", nothing, nothing, "spent")
@@ -294,7 +297,9 @@ def _scores(row: dict[str, pa.Scalar], told: dict, order: int, step: int, total:
         for part, own in _by_part(keys, step):
             found, counts, shares = told[length, part]
             found = np.unpackbits(np.frombuffer(found, np.uint8), count=own.stop - own.start).astype(bool)
-            n[own][found], left[own][found] = np.frombuffer(counts, np.int64), np.frombuffer(shares)
+            if found.any():
+                n[own][found] = np.frombuffer(counts, f"u{len(counts) // found.sum()}")
+                left[own][found] = 1.0 if shares is None else np.frombuffer(shares)
         here = np.zeros(size), np.ones(size)
         here[0][ends], here[1][ends] = n[same], left[same]
         if length == 1:

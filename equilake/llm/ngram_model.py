@@ -29,6 +29,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,10 +43,10 @@ ORDER = 3
 MIN_COUNT = 2
 DISCOUNT = 0.75
 END = b""  # the end of a text; no word is empty
-BLOCK_WORDS = 1 << 20
-PART_WORDS = 1 << 21  # words of the corpus for each part that owns sequences
+BLOCK_WORDS = 1 << 19
+PART_WORDS = 1 << 20  # words of the corpus for each part that owns sequences
 ROUNDS = 3
-HELD_HASHES = 1 << 20
+HELD_HASHES = 1 << 18
 NO_ARC = 1.0  # log10 probabilities are never positive
 TURN, SPREAD = 21, 0x9E3779B97F4A7C15
 
@@ -89,7 +90,7 @@ def packed(docs: DataFrame, block_words: int) -> DataFrame:
             as_list = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             return pa.record_batch(
                 [pa.array([number]), as_list(ids), as_list(held), as_list(pa.array(sizes)), pa.array([training]),
-                 pa.array([distinct.tobytes()]), pa.array([places.astype(np.uint32).tobytes()])],
+                 pa.array([_pack(distinct)]), pa.array([_pack(places.astype(np.uint32))])],
                 ["block", "ids", "held", "sizes", "n_training", "hashes", "places"])
 
         for batch in batches:
@@ -107,8 +108,15 @@ def packed(docs: DataFrame, block_words: int) -> DataFrame:
     return docs.select("doc_id", held_out(docs).alias("held"), F.col("text").cast("binary")).mapInArrow(run, schema)
 
 
-def _numbers(value: pa.Scalar, kind=np.uint64) -> np.ndarray:
-    return np.frombuffer(value.as_py() or b"", kind)
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: all first bytes, then all second ones and so on, as these are alike."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
+
+
+def _numbers(value: bytes, kind=np.uint64) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    data = np.frombuffer(zstandard.decompress(value), np.uint8)
+    return data.reshape(size, len(data) // size).T.copy().view(kind).reshape(-1)
 
 
 def _last_part(words: np.ndarray) -> np.ndarray:
@@ -130,7 +138,7 @@ class _Block:
     """The words of a packed block, and the sequences of each length in them."""
 
     def __init__(self, row: dict[str, pa.Scalar]):
-        self.words = _numbers(row["hashes"])[_numbers(row["places"], np.uint32)]
+        self.words = _numbers(row["hashes"].as_py())[_numbers(row["places"].as_py(), np.uint32)]
         self.sizes = np.array(row["sizes"].as_py())
         self.training = np.repeat(~np.array(row["held"].as_py(), bool), self.sizes)
         self.depth = np.arange(len(self.words)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
@@ -167,7 +175,7 @@ def requests(blocks: DataFrame, order: int, step: int, turn: int) -> DataFrame:
                 keys, first, same = np.unique(keys, return_index=True, return_inverse=True)
                 n = np.bincount(same, block.training[ends], len(keys)).astype(np.uint32)
                 last = _last_part(block.words[ends[first]])
-                rows = [(part, row["block"].as_py(), keys[own].tobytes(), last[own].tobytes(), n[own].tobytes(), None)
+                rows = [(part, row["block"].as_py(), _pack(keys[own]), _pack(last[own]), _pack(n[own]), None)
                         for part, own in _by_part(keys, step)]
                 yield _batch(rows, REQUEST)
 
@@ -185,36 +193,35 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 def answers(asked: DataFrame, order: int, min_count: int, step: int, is_state: bool) -> DataFrame:
     """For each block and part, which sequences are in the model, their counts and what is left to shorter ones.
 
-    Counts take as few bytes as they need. The longest sequences are no states and leave nothing.
+    The longest sequences are no states and leave nothing.
     Rows without a block tell the owners of the next shorter sequences what these spend.
     """
     def run(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
         asking = table.filter(table["block"].is_valid())
         spending = table.filter(table["block"].is_null())
-        gather = lambda rows, name, kind=np.uint64: np.concatenate(
-            [np.zeros(0, kind), *(_numbers(value, kind) for value in rows[name])])
+        gather = lambda rows, name, kind=np.uint64: [np.zeros(0, kind), *(
+            _numbers(value.as_py(), kind) for value in rows[name])]
         every = gather(asking, "keys")
-        keys, first, same = np.unique(every, return_index=True, return_inverse=True)
-        n = np.bincount(same, gather(asking, "n", np.uint32), len(keys)).astype(np.int64)
+        ends = np.cumsum([len(keys) for keys in every])
+        keys, first, same = np.unique(np.concatenate(every), return_index=True, return_inverse=True)
+        n = np.bincount(same, np.concatenate(gather(asking, "n", np.uint32)), len(keys)).astype(np.int64)
         found = n >= min_count
-        spent = np.bincount(np.searchsorted(keys, gather(spending, "keys")), gather(spending, "spent", np.float64),
-                            len(keys))
+        spent = np.bincount(np.searchsorted(keys, np.concatenate(gather(spending, "keys"))),
+                            np.concatenate(gather(spending, "spent", np.float64)), len(keys))
         left = np.maximum(1 - spent / np.maximum(n, 1), 1e-9)
-        rows, start, distinct = [], 0, int(found.sum())
-        for block, own in zip(asking["block"].to_pylist(), asking["keys"]):
-            own = same[start:start + len(own.as_buffer()) // 8]
-            start += len(own)
+        rows, distinct = [], int(found.sum())
+        for block, start, end in zip(asking["block"].to_pylist(), ends, ends[1:]):
+            own = same[start:end]
             known = own[found[own]]
-            counts = n[known].astype(np.min_scalar_type(n[known].max(initial=0)))
-            rows.append((part, block, np.packbits(found[own]).tobytes(), counts.tobytes(),
-                         left[known].tobytes() if is_state else None, distinct, None, None))
+            rows.append((part, block, np.packbits(found[own]).tobytes(), _pack(n[known]),
+                         _pack(left[known]) if is_state else None, distinct, None, None))
             distinct = 0
         if order > 1:
-            context, same = np.unique(shorter(keys, gather(asking, "last", np.uint32)[first])[found],
-                                      return_inverse=True)
+            last = np.concatenate(gather(asking, "last", np.uint32))[first]
+            context, same = np.unique(shorter(keys, last)[found], return_inverse=True)
             spent = np.bincount(same, n[found] - DISCOUNT, len(context))
-            rows += [(owner, None, None, None, None, 0, context[own].tobytes(), spent[own].tobytes())
+            rows += [(owner, None, None, None, None, 0, _pack(context[own]), _pack(spent[own]))
                      for owner, own in _by_part(context, step)]
         return pa.Table.from_batches([_batch(rows, ANSWER)])
 
@@ -297,9 +304,8 @@ def _scores(row: dict[str, pa.Scalar], told: dict, order: int, step: int, total:
         for part, own in _by_part(keys, step):
             found, counts, shares = told[length, part]
             found = np.unpackbits(np.frombuffer(found, np.uint8), count=own.stop - own.start).astype(bool)
-            if found.any():
-                n[own][found] = np.frombuffer(counts, f"u{len(counts) // found.sum()}")
-                left[own][found] = 1.0 if shares is None else np.frombuffer(shares)
+            n[own][found] = _numbers(counts, np.int64)
+            left[own][found] = 1.0 if shares is None else _numbers(shares, np.float64)
         here = np.zeros(size), np.ones(size)
         here[0][ends], here[1][ends] = n[same], left[same]
         if length == 1:

@@ -11,7 +11,8 @@ corpus and is never in one place:
    owner sums their counts over all blocks and answers each block for its own sequences.
    This takes ``ROUNDS`` rounds for each length, so that disk holds a share of them at a time.
 3. Each block so holds the piece of the automaton that its texts can reach. One walk from
-   left to right through each text carries the state and adds up the weights.
+   left to right through each text carries the state and adds up the weights. Blocks take
+   turns as well.
 
 Probabilities are interpolated: each seen continuation gives up ``DISCOUNT`` counts, and
 what a state doesn't spend on its continuations goes to the state behind its failure arc.
@@ -51,7 +52,7 @@ NO_ARC = 1.0  # log10 probabilities are never positive
 TURN, SPREAD = 21, 0x9E3779B97F4A7C15
 
 REQUEST = "part bigint, block bigint, keys binary, last binary, n binary, spent binary"
-ANSWER = "part bigint, block bigint, found binary, n binary, left binary, distinct bigint, keys binary, spent binary"
+ANSWER = "part bigint, block bigint, found binary, n binary, continued binary, distinct bigint, keys binary, spent binary"
 
 
 def held_out(docs: DataFrame):
@@ -134,6 +135,17 @@ def shorter(keys: np.ndarray, last: np.ndarray) -> np.ndarray:
     return turned >> np.uint64(TURN) | turned << np.uint64(64 - TURN)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, a place of each, and each place's number among them."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    same = np.empty(len(keys), np.int64)
+    same[order] = np.cumsum(new) - 1
+    return keys[new], order[new], same
+
+
 class _Block:
     """The words of a packed block, and the sequences of each length in them."""
 
@@ -172,7 +184,7 @@ def requests(blocks: DataFrame, order: int, step: int, turn: int) -> DataFrame:
                 keys, ends = block.sequences(order)
                 now = keys // np.uint64(step) % np.uint64(ROUNDS) == turn
                 keys, ends = keys[now], ends[now]
-                keys, first, same = np.unique(keys, return_index=True, return_inverse=True)
+                keys, first, same = _distinct(keys)
                 n = np.bincount(same, block.training[ends], len(keys)).astype(np.uint32)
                 last = _last_part(block.words[ends[first]])
                 rows = [(part, row["block"].as_py(), _pack(keys[own]), _pack(last[own]), _pack(n[own]), None)
@@ -191,9 +203,9 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 
 
 def answers(asked: DataFrame, order: int, min_count: int, step: int, is_state: bool) -> DataFrame:
-    """For each block and part, which sequences are in the model, their counts and what is left to shorter ones.
+    """For each block and part, which sequences are in the model, their counts and what their continuations spend of these.
 
-    The longest sequences are no states and leave nothing.
+    The longest sequences are no states and have no continuations.
     Rows without a block tell the owners of the next shorter sequences what these spend.
     """
     def run(table: pa.Table) -> pa.Table:
@@ -204,18 +216,17 @@ def answers(asked: DataFrame, order: int, min_count: int, step: int, is_state: b
             _numbers(value.as_py(), kind) for value in rows[name])]
         every = gather(asking, "keys")
         ends = np.cumsum([len(keys) for keys in every])
-        keys, first, same = np.unique(np.concatenate(every), return_index=True, return_inverse=True)
+        keys, first, same = _distinct(np.concatenate(every))
         n = np.bincount(same, np.concatenate(gather(asking, "n", np.uint32)), len(keys)).astype(np.int64)
         found = n >= min_count
         spent = np.bincount(np.searchsorted(keys, np.concatenate(gather(spending, "keys"))),
                             np.concatenate(gather(spending, "spent", np.float64)), len(keys))
-        left = np.maximum(1 - spent / np.maximum(n, 1), 1e-9)
         rows, distinct = [], int(found.sum())
         for block, start, end in zip(asking["block"].to_pylist(), ends, ends[1:]):
             own = same[start:end]
             known = own[found[own]]
             rows.append((part, block, np.packbits(found[own]).tobytes(), _pack(n[known]),
-                         _pack(left[known]) if is_state else None, distinct, None, None))
+                         _pack(spent[known]) if is_state else None, distinct, None, None))
             distinct = 0
         if order > 1:
             last = np.concatenate(gather(asking, "last", np.uint32))[first]
@@ -274,19 +285,23 @@ def score(docs: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT, block
         nothing = F.lit(None).cast("binary")
         spending = found.filter("block is null").select("part", "block", "keys", nothing, nothing, "spent")
         answered.append(found.filter("block is not null").select(
-            "block", F.lit(length).alias("length"), "part", "found", "n", "left"))
+            "block", F.lit(length).alias("length"), "part", "found", "n", "continued"))
     n_distinct = found.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
     total = n_tokens + 0.5 * (n_distinct + 1)
 
     def run(texts: pa.Table, told: pa.Table) -> pa.Table:
-        known = {(row["length"], row["part"]): (row["found"], row["n"], row["left"]) for row in told.to_pylist()}
+        known = {(row["length"], row["part"]): (row["found"], row["n"], row["continued"]) for row in told.to_pylist()}
         return pa.concat_tables(_scores({name: texts[name][at] for name in texts.column_names}, known, order, step, total)
                                 for at in range(texts.num_rows))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = blocks.drop("n_training").groupBy("block").cogroup(
-        reduce(DataFrame.union, answered).groupBy("block")).applyInArrow(
-        run, f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
+    schema = f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
+    known, rounds = reduce(DataFrame.union, answered), []
+    for turn in range(ROUNDS):
+        texts, told = (table.filter(F.col("block") % ROUNDS == turn).groupBy("block")
+                       for table in (blocks.drop("n_training"), known))
+        rounds.append(write_and_free(texts.cogroup(told).applyInArrow(run, schema), "scores"))
+    scored = reduce(DataFrame.union, rounds)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")
 
@@ -299,13 +314,14 @@ def _scores(row: dict[str, pa.Scalar], told: dict, order: int, step: int, total:
     chance = known = before = None
     for length in range(1, order + 1):
         keys, ends = block.sequences(length)
-        keys, same = np.unique(keys, return_inverse=True)
+        keys, _, same = _distinct(keys)
         n, left = np.zeros(len(keys)), np.ones(len(keys))
         for part, own in _by_part(keys, step):
-            found, counts, shares = told[length, part]
+            found, counts, spent = told[length, part]
             found = np.unpackbits(np.frombuffer(found, np.uint8), count=own.stop - own.start).astype(bool)
-            n[own][found] = _numbers(counts, np.int64)
-            left[own][found] = 1.0 if shares is None else _numbers(shares, np.float64)
+            n[own][found] = counts = _numbers(counts, np.int64)
+            if spent is not None:
+                left[own][found] = np.maximum(1 - _numbers(spent, np.float64) / counts, 1e-9)
         here = np.zeros(size), np.ones(size)
         here[0][ends], here[1][ends] = n[same], left[same]
         if length == 1:

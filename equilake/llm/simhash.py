@@ -81,7 +81,8 @@ def close_pairs(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     pivots = [F.xxhash64(F.lit(k)) for k in range(N_PIVOTS)]
     table = fps.select("fp", F.array(*[F.bit_count(F.col("fp").bitwiseXOR(p)) for p in pivots]).alias("d"))
     rows = table.select("fp", "d", F.inline(_group_keys(F.col("fp"))))
-    a, b = rows.alias("a"), rows.alias("b")
+    # The table of fingerprints may be small enough to broadcast, its keys for all choices aren't.
+    a, b = rows.alias("a").hint("merge"), rows.alias("b")
     apart = [F.abs(F.col("a.d")[k] - F.col("b.d")[k]) for k in range(N_PIVOTS)]
     within_pivots = F.greatest(*apart) <= max_bits
     bits = F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp")))

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pyarrow as pa
+
 from equilake.functions import html as H
 from equilake.operators import crawl as cr
 from equilake.operators import screener as sc
@@ -209,3 +211,14 @@ def test_html_oddities():
     root = H.parse(page)
     assert H.screener_table(root) == (["Ticker", "Note"], [["AAA", "ainnerb"]])
     assert H.summary_pairs(root) == [(1, "Real\xa0Label", "1")]
+
+
+def test_pages_of_a_large_batch_are_parsed_in_small_parts():
+    n = 1000
+    html = screener_html(["Ticker", "ROA"], [["AAA", "1"]])
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(n)), "kind": ["screener"] * n, "page_offset": [1] * n, "html": [html] * n})
+    for parser, one_page in ((H.page_parser(), 1), (H.screener_cells_extractor(), 2)):
+        parts = list(parser(iter([batch])))
+        assert max(p.num_rows for p in parts) <= H.PAGES_AT_ONCE * one_page
+        assert [i for p in parts for i in p.column(p.schema.names.index("page_id")).to_pylist()] == [
+            i for i in range(n) for _ in range(one_page)]

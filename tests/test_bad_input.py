@@ -2,10 +2,12 @@
 
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from equilake.functions import html as H
+from equilake.functions import json_entries
 from equilake.functions.json_entries import json_object_entries
 from equilake.operators import crawl
 from equilake.sources.tables import RAW_PAGES
@@ -17,6 +19,13 @@ def test_cut_emoji_and_huge_numbers_are_typed(spark):
     assert [(e["text_value"], e["num_value"]) for e in entries] == [("cut \ufffd", None), (None, None), (None, 2.0)]
 
 
+def test_documents_of_a_large_batch_are_read_in_small_parts():
+    docs = pa.array([f'{{"a": {i}}}' if i % 3 else None for i in range(1000)])
+    parts = list(json_entries.json_object_entries.func(iter([docs])))
+    assert max(map(len, parts)) <= json_entries.DOCS_AT_ONCE
+    assert [e and e[0]["num_value"] for p in parts for e in p.to_pylist()] == [i if i % 3 else None for i in range(1000)]
+
+
 def test_unreadable_declaration_ends_the_page():
     assert H.summary_pairs(H.parse("<p>x</p><![foo[x]]><p>y</p>")) is not None
 

@@ -41,3 +41,9 @@ def test_a_given_batch_size_stays(spark, own_batches):
     spark.conf.set(BATCH_SETTING, "1m")
     crawl.parse_pages(spark.createDataFrame([(1, "u", 200, datetime(2025, 1, 1), date(2025, 1, 1), "")], RAW_PAGES))
     assert spark.conf.get(BATCH_SETTING) == "1m"
+
+
+def test_company_documents_are_read_once(spark):
+    info = spark.createDataFrame([("A", datetime(2025, 1, 1), '{"a": 1}')], COMPANY_INFO)
+    plan = company.latest_documents(company.parse_info(info)[0])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1

@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +34,7 @@ ESCAPE_BITS = 15  # ids that need more bits are escaped
 # Width of the fields for each selector; 60 // width ids share a word.
 WIDTHS = [1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15]
 LINES = 64  # pieces that are encoded as one text
+DOCS_AT_ONCE = 2000  # documents whose distinct pieces are looked up together
 KEPT_BYTES = 250 << 20  # of pieces and their ids that a worker remembers
 # White space that keeps a text from being cut at single spaces and line ends: any two in a
 # row, any other kind, or the mark that texts are cut at.
@@ -148,26 +149,25 @@ class Encoder:
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _pieces(self, pieces: list[str]) -> list[np.ndarray]:
-        """The ids of every piece, none of which holds a line end. They are encoded as the lines
-        of texts, which costs less than each alone."""
+    def _pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, one after the other, and how many each has. They are encoded as
+        the lines of texts, which costs less than each alone."""
         texts = ["\n".join([*pieces[at:at + LINES], ""]) for at in range(0, len(pieces), LINES)]
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
         ends = np.flatnonzero(ids == self.line_end[0])
         if len(self.line_end) == 1 and len(ends) == len(pieces):
-            return [ids[a:b] for a, b in zip([0, *(ends[:-1] + 1).tolist()], ends.tolist())]
-        return [self._encode(piece) for piece in pieces]
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        parts = [self._encode(piece) for piece in pieces]
+        return np.concatenate(parts), np.array([len(part) for part in parts])
 
     def _remember(self, new: list[str]) -> None:
-        lines = [piece for piece in new if "\n" not in piece]
-        found = dict(zip(lines, self._pieces(lines))) if lines else {}
-        parts = [found[piece] if piece in found else self._encode(piece) for piece in new]
+        ids, sizes = self._pieces(new)
         n, at = len(self.numbers), int(self.ends[len(self.numbers)])
-        ends = at + np.cumsum([len(part) for part in parts])
+        ends = at + np.cumsum(sizes)
         self.ids, self.ends = _with_room(self.ids, int(ends[-1])), _with_room(self.ends, n + len(new) + 1)
         self.uses = _with_room(self.uses, n + len(new))
-        self.ids[at:ends[-1]] = np.concatenate(parts)
+        self.ids[at:ends[-1]] = ids
         self.ends[n + 1:n + 1 + len(new)] = ends
         self.numbers.update(zip(new, range(n, n + len(new))))
         self.held += sum(map(_held, new))
@@ -176,13 +176,17 @@ class Encoder:
         marked = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n\0")
         pieces = pc.split_pattern(marked, "\0")
         coded = pieces.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         if self.held > KEPT_BYTES:
             self._forget_rare()
-        new = [piece for piece in distinct if piece not in self.numbers]
-        if new:
-            self._remember(new)
-        number = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))
+        if "\n" not in self.numbers:  # the only piece that can't be encoded as a line
+            self._remember(["\n"])
+        known = len(self.numbers)
+        number = np.fromiter(map(self.numbers.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            self._remember(distinct[new].tolist())
+            number[new] = np.arange(known, known + len(new))
         self.uses[number] += 1
         number = number[coded.indices.to_numpy()]
         sizes = self.ends[number + 1] - self.ends[number]
@@ -244,8 +248,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 ("part", pa.int32()), ("first", pa.int64()), ("doc_ids", pa.list_(batch.schema.field(1).type)),
                 ("lengths", pa.list_(pa.int32())), ("words", pa.binary()), ("escapes", pa.binary()),
                 ("block_words", pa.list_(pa.int32())), ("block_escapes", pa.list_(pa.int32()))])
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, DOCS_AT_ONCE):
+                rows = batch.slice(at, DOCS_AT_ONCE)
                 part = rows.column(0)[0].as_py()
                 for doc, ids in zip(rows.column(1).to_pylist(), encoder.encode(rows.column(2))):
                     held.append((doc, ids))

@@ -51,6 +51,14 @@ def test_a_full_memory_changes_no_ids(monkeypatch):
     assert found == plain(texts) and encoder.held < 200_000
 
 
+def test_line_ends_that_were_forgotten_are_found_again(monkeypatch):
+    monkeypatch.setattr(token_files, "KEPT_BYTES", 5_000)
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    texts = [words(i, 30) + "\nend" * (i % 5 == 0) for i in range(60)]
+    assert [ids.tolist() for t in texts for ids in encoder.encode(pa.array([t]))] == plain(texts)
+
+
 def test_no_documents_give_no_tokens(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert token_files.token_index(token_files.write_tokens(none, TOKENIZER)).count() == 0

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,14 +45,3 @@ def write_and_free(df: DataFrame, name: str) -> DataFrame:
         return write_once(df, name)
     finally:
         conf.set(setting, before)
-
-
-def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps.
-
-    Spark removes them once the driver has collected the plans that own them,
-    which may take long while the driver is idle; jobs of many large steps call
-    this between steps so that disk use stays that of one step.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equilake.llm.common import free_shuffles, write_once
+from equilake.llm.common import write_and_free
 
 LENGTH = 100
 PERIOD = 57
@@ -53,17 +53,25 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class Fingerprints:
-    """Fingerprints of all strings of ``length`` bytes in a stretch of bytes."""
+    """Fingerprints of all strings of ``length`` bytes in a stretch of bytes, or of those that start at given places."""
 
     def __init__(self, length: int):
         self.length = length
         self.up = _powers(_BASE, STRETCH + length)
         self.down = _powers(pow(_BASE, -1, 2**64), STRETCH + length)
-
-    def __call__(self, data: np.ndarray) -> np.ndarray:
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[data] * self.up[:len(data)], out=sums[1:])
-        marks = (sums[self.length:] - sums[:-self.length]) * self.down[:len(data) - self.length + 1]
+        self.room, self.sums = np.zeros((2, STRETCH + 1), np.uint64)  # used again for every stretch
+
+    def __call__(self, data: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+        n = len(data)
+        values, sums = self.room[:n], self.sums[:n + 1]
+        np.take(_VALUES, data, out=values, mode="clip")
+        values *= self.up[:n]
+        np.cumsum(values, out=sums[1:])
+        if at is None:
+            marks = np.subtract(sums[self.length:], sums[:-self.length], out=self.room[:n - self.length + 1])
+            marks *= self.down[:len(marks)]
+        else:
+            marks = (sums[at + self.length] - sums[at]) * self.down[at]
         return (marks ^ (marks >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -74,8 +82,8 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple
     """
     held, size = [], 0
     for batch in batches:
-        for doc, first, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-            data = np.frombuffer(text.as_buffer() or b"", np.uint8)
+        for doc, first, text in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
+            data = np.frombuffer(text, np.uint8)
             for at in range(0, len(data) - length + 1, STRETCH - length + 1):
                 piece = data[at:at + STRETCH]
                 if size + len(piece) > STRETCH:
@@ -95,20 +103,38 @@ def _joined(held: list) -> tuple[np.ndarray, ...]:
 
 
 def _in_order(keys: np.ndarray, *minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of ``keys``, equal ones by ``minor``, and which equal the one before."""
+    """The order of ``keys``, the first of equal ones being the least by ``minor``, and which equal the one before."""
     order = np.argsort(keys)
     again = np.append(False, keys[order][1:] == keys[order][:-1]) if len(keys) else np.zeros(0, bool)
     tied = np.flatnonzero(again | np.append(again[1:], False))
-    ties = order[tied]
-    order[tied] = ties[np.lexsort((*(m[ties] for m in reversed(minor)), keys[ties]))]
+    if len(tied):
+        ties, starts = order[tied], np.flatnonzero(~again[tied])
+        group = np.cumsum(~again[tied]) - 1
+        least = np.ones(len(tied), bool)
+        for values in minor:
+            values = np.where(least, values[ties], np.iinfo(values.dtype).max)
+            least &= values == np.minimum.reduceat(values, starts)[group]
+        least = np.flatnonzero(least)
+        least = least[np.append(True, np.diff(group[least]) > 0)]
+        order[tied[starts]], order[tied[least]] = ties[least], ties[starts]
     return order, again
 
 
+def _sorted(docs: np.ndarray, places: np.ndarray, parts: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and places in order, those of each part together."""
+    # One number for both sorts much faster: places have 32 bits, and so few documents are numbered.
+    known = np.unique(docs)
+    order = np.argsort(known % parts, kind="stable")
+    number = np.empty(len(known), np.int64)
+    number[order] = np.arange(len(known))
+    both = np.sort(number[np.searchsorted(known, docs)] << 32 | places)
+    return known[order][both >> 32], both & 0xFFFFFFFF
+
+
 def _marks(docs: np.ndarray, places: np.ndarray, parts: int) -> dict[str, list]:
     """Places as one row for each part of the documents, in order."""
+    docs, places = _sorted(docs, places, parts)
     part = docs % parts
-    order = np.lexsort((places, docs, part))
-    docs, places, part = docs[order], places[order], part[order]
     cuts = np.flatnonzero(np.diff(part)) + 1
     rows = [(int(p[0]), d.tobytes(), a.tobytes()) for p, d, a in
             zip(np.split(part, cuts), np.split(docs, cuts), np.split(places, cuts)) if len(p)]
@@ -118,10 +144,8 @@ def _marks(docs: np.ndarray, places: np.ndarray, parts: int) -> dict[str, list]:
 
 def _unpacked(marks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Documents and places of packed rows, in order."""
-    doc, place = (np.concatenate([np.zeros(0, np.int64)] + [np.frombuffer(x.as_buffer(), np.int64) for x in marks[c]])
-                  for c in ("docs", "places"))
-    order = np.lexsort((place, doc))
-    return doc[order], place[order]
+    return _sorted(*(np.concatenate([np.zeros(0, np.int64)] + [np.frombuffer(x.as_buffer(), np.int64) for x in marks[c]])
+                     for c in ("docs", "places")))
 
 
 _SUFFIXES = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary()), ("places", pa.binary()),
@@ -134,23 +158,30 @@ def suffixes(texts: DataFrame, length: int, turn: int, rounds: int, buckets: int
 
     ``settled`` rows hold places that are known to repeat.
     """
-    picked = np.isin(np.arange(PERIOD), COVER)
+    picked = np.flatnonzero(np.isin(np.arange(STRETCH + PERIOD) % PERIOD, COVER)) if cover else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints = Fingerprints(length)
+        # The low half of a key decides about its round, the whole key about its bucket.
+        least, most = (np.uint32(min((k << 32) // rounds, 2**32 - 1)) for k in (turn, turn + 1))
         for data, starts, docs, offsets in _stretches(batches, length):
-            keys = prints(data)
-            chosen = keys % np.uint64(rounds) == turn
-            for end in starts[1:]:  # strings over the end of a text are none
-                chosen[end - length + 1:end] = False
-            at = np.flatnonzero(chosen)
-            piece = np.searchsorted(starts, at, side="right") - 1
-            place = at - starts[piece] + offsets[piece]
+            ends = np.append(starts[1:], len(data))
+            at = None
             if cover:
-                here = picked[place % PERIOD]
-                at, piece, place = at[here], piece[here], place[here]
-            order, again = _in_order(keys[at], at)
-            keys, doc, place = keys[at][order], docs[piece][order], place[order]
+                skip = offsets % PERIOD
+                first, last = np.searchsorted(picked, skip), np.searchsorted(picked, skip + ends - starts - length + 1)
+                at = np.concatenate([picked[i:j] + d for i, j, d in zip(first, last, starts - skip)])
+            keys = prints(data, at)
+            low = keys.astype(np.uint32)
+            chosen = (low >= least) & ((low < most) | (turn == rounds - 1))
+            if not cover:
+                for end in ends[:-1]:  # strings over the end of a text are none
+                    chosen[end - length + 1:end] = False
+            chosen = np.flatnonzero(chosen)
+            keys, at = keys[chosen], at[chosen] if cover else chosen
+            piece = np.repeat(np.arange(len(starts)), np.diff(np.searchsorted(at, np.append(starts, len(data)))))
+            order, again = _in_order(keys, at)
+            keys, doc, place = keys[order], docs[piece][order], (at + (offsets - starts)[piece])[order]
             known = again | np.append(again[1:], False) if cover else again
             if known.any():
                 yield pa.RecordBatch.from_pydict({
@@ -199,9 +230,8 @@ def _in_rounds(texts: DataFrame, length: int, rounds: int, parts: int, cover: bo
     """Repeated places, found one round of buckets after the other."""
     found, buckets = None, max(1, parts // 2)  # a round has a fraction of all suffixes
     for turn in range(rounds):
-        marks = write_once(repeated(suffixes(texts, length, turn, rounds, buckets, cover), parts, cover), "repeats")
+        marks = write_and_free(repeated(suffixes(texts, length, turn, rounds, buckets, cover), parts, cover), "repeats")
         found = marks if found is None else found.union(marks)
-        free_shuffles(texts.sparkSession)
     return found
 
 
@@ -255,9 +285,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         yield doc, len(text), len(text) - len(kept), len(starts), hashlib.sha256(kept).hexdigest()
 
     ranked = _in_rounds(texts, LENGTH - PERIOD + 1, COVER_ROUNDS, parts, cover=True)
-    candidates = write_once(_with_marks(texts, ranked, parts, near_repeats, "doc_id bigint, at bigint, text binary"),
-                            "candidates")
-    free_shuffles(spark)
+    candidates = write_and_free(_with_marks(texts, ranked, parts, near_repeats, "doc_id bigint, at bigint, text binary"),
+                                "candidates")
     found = _in_rounds(candidates, LENGTH, ROUNDS, parts, cover=False)
     return _with_marks(texts, found, parts, what_is_left,
                        "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")

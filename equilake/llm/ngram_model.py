@@ -10,9 +10,9 @@ corpus and is never in one place:
 2. Each block sends its distinct sequences to the parts that own them by key range. The
    owner sums their counts over all blocks and answers each block for its own sequences.
    This takes ``ROUNDS`` rounds for each length, so that disk holds a share of them at a time.
-3. Each block so holds the piece of the automaton that its texts can reach. One walk from
-   left to right through each text carries the state and adds up the weights. Blocks take
-   turns as well.
+3. Each block so holds the piece of the automaton that its texts can reach, and reads its
+   texts with it. The state before a word is the longest sequence of the model that ends
+   there, so all words of a block are read at once. Blocks take turns as well.
 
 Probabilities are interpolated: each seen continuation gives up ``DISCOUNT`` counts, and
 what a state doesn't spend on its continuations goes to the state behind its failure arc.
@@ -26,9 +26,11 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext, cloudpickle
@@ -43,11 +45,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ORDER = 3
 MIN_COUNT = 2
 DISCOUNT = 0.75
-END = b""  # the end of a text; no word is empty
+END = ""  # the end of a text; no word is empty
 BLOCK_WORDS = 1 << 19
 PART_WORDS = 1 << 20  # words of the corpus for each part that owns sequences
 ROUNDS = 3
-HELD_HASHES = 1 << 18
+TEXT_BYTES = 1 << 20  # of texts that are cut into words together
 NO_ARC = 1.0  # log10 probabilities are never positive
 TURN, SPREAD = 21, 0x9E3779B97F4A7C15
 
@@ -60,17 +62,23 @@ def held_out(docs: DataFrame):
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
 
 
-def tokens(text: bytes | None) -> list[bytes]:
-    """Words with A-Z in lower case, then the end."""
-    return [*(text or b"").lower().split(), END]
+def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of all texts, one after the other, and how many each text has.
+
+    These are its words with A-Z in lower case, then the end.
+    """
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string()).fill_null("")))
+    ended = pc.if_else(pc.equal(texts, ""), END, pc.binary_join_element_wise(texts, END, " "))
+    words = pc.ascii_split_whitespace(ended)
+    return words.flatten(), pc.list_value_length(words).to_numpy().astype(np.int64)
 
 
-class _Hashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > HELD_HASHES:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows whose texts have about ``TEXT_BYTES`` together."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy().astype(np.int64)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // TEXT_BYTES)) + 1
+    for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+        yield batch.slice(start, stop - start)
 
 
 def packed(docs: DataFrame, block_words: int) -> DataFrame:
@@ -79,32 +87,38 @@ def packed(docs: DataFrame, block_words: int) -> DataFrame:
     schema = (f"block bigint, ids array<{kind}>, held array<boolean>, sizes array<bigint>, n_training bigint, "
               "hashes binary, places binary")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, number = _Hashes(), TaskContext.get().partitionId() << 32
-        about, words, n = [], [], 0
-
-        def block() -> pa.RecordBatch:
-            distinct, places = np.unique(np.concatenate(words), return_inverse=True)
-            ids, held = (pa.concat_arrays(column) for column in zip(*about))
-            sizes = np.array([len(w) for w in words])
-            training = int(sizes[~held.to_numpy(zero_copy_only=False)].sum())
-            as_list = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-            return pa.record_batch(
-                [pa.array([number]), as_list(ids), as_list(held), as_list(pa.array(sizes)), pa.array([training]),
-                 pa.array([_pack(distinct)]), pa.array([_pack(places.astype(np.uint32))])],
-                ["block", "ids", "held", "sizes", "n_training", "hashes", "places"])
+    def block(number: int, about: list[pa.RecordBatch], words: list[pa.Array], sizes: np.ndarray) -> pa.RecordBatch:
+        coded = pa.concat_arrays(words).dictionary_encode()
+        known = coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known))
+        distinct, places = np.unique(hashes, return_inverse=True)
+        places = places.astype(np.uint32)[coded.indices.to_numpy()]
+        ids, held = (pa.concat_arrays(column) for column in zip(*(rows.columns[:2] for rows in about)))
+        training = int(sizes[~held.to_numpy(zero_copy_only=False)].sum())
+        as_list = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        return pa.record_batch(
+            [pa.array([number]), as_list(ids), as_list(held), as_list(pa.array(sizes)), pa.array([training]),
+             pa.array([_pack(distinct)]), pa.array([_pack(places)])],
+            ["block", "ids", "held", "sizes", "n_training", "hashes", "places"])
 
-        for batch in batches:
-            for row, text in enumerate(batch.column(2)):
-                found = tokens(text.as_py())
-                about.append((batch.column(0)[row:row + 1], batch.column(1)[row:row + 1]))
-                words.append(np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found)))
-                n += len(found)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, about, words, sizes, n = TaskContext.get().partitionId() << 32, [], [], [], 0
+        for rows in chain.from_iterable(map(_slices, batches)):
+            found, counts = tokens(rows.column(2))
+            start = done = 0
+            while start < len(counts):  # up to the text that fills the block
+                upto = np.cumsum(counts[start:])
+                stop = start + min(int(np.searchsorted(upto, block_words - n)) + 1, len(upto))
+                size = int(upto[stop - start - 1])
+                about.append(rows.slice(start, stop - start))
+                words.append(found.slice(done, size))
+                sizes.append(counts[start:stop])
+                start, done, n = stop, done + size, n + size
                 if n >= block_words:
-                    yield block()
-                    about, words, n, number = [], [], 0, number + 1
+                    yield block(number, about, words, np.concatenate(sizes))
+                    number, about, words, sizes, n = number + 1, [], [], [], 0
         if words:
-            yield block()
+            yield block(number, about, words, np.concatenate(sizes))
 
     return docs.select("doc_id", held_out(docs).alias("held"), F.col("text").cast("binary")).mapInArrow(run, schema)
 
@@ -239,22 +253,26 @@ def answers(asked: DataFrame, order: int, min_count: int, step: int, is_state: b
     return asked.groupBy("part").applyInArrow(run, ANSWER)
 
 
-def walk(arcs: list[list[float]], failures: list[list[float]]) -> float:
-    """log10 probability of a text, read once from left to right.
+def walk(arcs: np.ndarray, failures: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """log10 probability of each word of a block's texts, which begin at ``starts``.
 
-    At a given place a state is known by its number of words. ``arcs[i][state]`` is the
-    weight of reading word ``i`` there, and ``failures[i][state]`` that of dropping the
+    At a given place a state is known by its number of words. ``arcs[i, state]`` is the
+    weight of reading word ``i`` there, and ``failures[i, state]`` that of dropping the
     state's first word. The state without words has an arc for every word.
+
+    A sequence is only in the model with all shorter ones that end or begin as it does. So
+    the arcs of the word before tell the state that a text is in, and no text is read in turn.
     """
-    total, state, longest = 0.0, 0, len(arcs[0]) - 1
-    for arc, failure in zip(arcs, failures):
-        while arc[state] == NO_ARC:
-            total += failure[state]
-            state -= 1
-        total += arc[state]
-        if state < longest:
-            state += 1
-    return total
+    places, longest = np.arange(len(arcs)), arcs.shape[1] - 1
+    read = np.logical_and.accumulate(arcs != NO_ARC, axis=1).sum(axis=1)
+    state = np.minimum(np.append(0, read[:-1]), longest)
+    state[starts] = 0
+    total = np.zeros(len(arcs))
+    for _ in range(longest):
+        stuck = np.flatnonzero(arcs[places, state] == NO_ARC)
+        total[stuck] += failures[stuck, state[stuck]]
+        state[stuck] -= 1
+    return total + arcs[places, state]
 
 
 def score(docs: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT, block_words: int = BLOCK_WORDS,
@@ -337,9 +355,7 @@ def _scores(row: dict[str, pa.Scalar], told: dict, order: int, step: int, total:
             failures[1:, length] = np.log10(here[1][:-1])
         before = here
     starts = np.cumsum(block.sizes) - block.sizes
-    scores = [walk(arcs[start:start + n].tolist(), failures[start:start + n].tolist())
-              for start, n in zip(starts, block.sizes)]
     return pa.table({
         "doc_id": row["ids"].values, "held_out": row["held"].values, "n_tokens": block.sizes,
         "n_known": np.add.reduceat(known.astype(np.int64), starts), "base_score": np.add.reduceat(arcs[:, 0], starts),
-        "score": pa.array(scores, pa.float64())})
+        "score": np.add.reduceat(walk(arcs, failures, starts), starts)})

@@ -35,7 +35,7 @@ ESCAPE_BITS = 15  # ids that need more bits are escaped
 WIDTHS = [1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15]
 LINES = 64  # pieces that are encoded as one text
 DOCS_AT_ONCE = 2000  # documents whose distinct pieces are looked up together
-KEPT_BYTES = 250 << 20  # of pieces and their ids that a worker remembers
+KEPT_BYTES = 100 << 20  # of pieces and their ids that a worker remembers
 # White space that keeps a text from being cut at single spaces and line ends: any two in a
 # row, any other kind, or the mark that texts are cut at.
 _OTHER_SPACE = r"\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
